@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riftlake import schemas
 from riftlake.operators import preview, stats
@@ -23,13 +24,18 @@ from riftlake.plans import mastery as mastery_plans
 from riftlake.plans import matches as match_plans
 from riftlake.plans import players as player_plans
 from riftlake.plans import quality as quality_plans
+from riftlake.plans import replay as replay_plans
 from riftlake.plans import timelines as timeline_plans
 from riftlake.plans import silver as silver_plans
 from riftlake.plans import warehouse as warehouse_plans
 from riftlake.session import workspace
 from riftlake.sources import tables
 from riftlake.sources.jdbc import embedded_warehouse_url, read_jdbc, write_jdbc
-from riftlake.sources.tables import scan_table, write_table
+from riftlake.operators.merge import merge_insert_by_key, merge_insert_guarded
+from riftlake.sources.json import (CORRUPT_COLUMN, scan_json_inferred, scan_json_schema, scan_json_tree,
+                                   scan_partition_columns)
+from riftlake.sources.tables import scan_table, write_parquet_once, write_table
+from riftlake.streaming.match_stream import as_glob, run_match_stream
 
 
 @dataclass(frozen=True)
@@ -213,7 +219,7 @@ def gold_match_append_new(spark: SparkSession, silver: DataFrame, gold_path: str
 def gold_summoner_from_silver(spark: SparkSession, silver_path: str, gold_path: str,
                               partition_by: Sequence[str] = ("puuid",)) -> DataFrame:
     """Builds the gold player table from the silver player table and returns it."""
-    silver = spark.read.parquet(silver_path)
+    silver = scan_table(spark, silver_path, schema=schemas.SILVER_SUMMONER)
     return _publish(gold_plans.gold_summoner(silver), gold_path, partition_by)
 
 
@@ -457,3 +463,107 @@ def bronze_summoner_validation(spark: SparkSession, bronze_dir: str, lake_dir: s
     write_table(valid, lake.path("bronze/summoners/validated"), partition_by)
     table = _publish(quarantined, lake.path("quarantine/summoner/detail"), partition_by)
     return table.select(F.col("summoner_detail.puuid").alias("puuid"), "extracted_at", "reason")
+
+
+# Merges, replays and incremental loads.
+
+def merge_summoner_rows(spark: SparkSession, rows: DataFrame, silver_path: str, skip_unchanged: bool = False,
+                        partition_by: Sequence[str] = ("puuid",)) -> DataFrame:
+    """Guarded insert of silver player rows (not reduced per account) into an existing
+    silver player table; returns the table read back."""
+    schema = rows.schema
+    merge_insert_guarded(spark, rows, silver_path, ["summonerId"], silver_plans.GAMES_PLAYED,
+                         partition_by=partition_by, skip_unchanged=skip_unchanged)
+    return scan_table(spark, silver_path, schema=schema)
+
+
+def merge_match_documents(spark: SparkSession, rows: DataFrame, target_path: str,
+                          partition_by: Sequence[str] = ("extracted_at",)) -> DataFrame:
+    """Insert-only merge of silver match rows by match id; returns the table's flat columns."""
+    schema = rows.schema
+    merge_insert_by_key(spark, rows, target_path, ["match"], partition_by)
+    return _summary(scan_table(spark, target_path, schema=schema), schemas.SILVER_MATCH_FLAT)
+
+
+def summoner_detail_daily_replay(spark: SparkSession, bronze_dir: str, lake_dir: str | None = None,
+                                 partition_by: Sequence[str] = ("puuid",)) -> DataFrame:
+    """Rebuilds the silver player table as if its job had run once per collection day, in
+    one pass (see `riftlake.plans.replay`); writes and returns it."""
+    lake = open_lake(spark, lake_dir, "daily-replay")
+    rebuilt = replay_plans.replay_daily_merges(_snapshots(spark, bronze_dir))
+    return _publish(rebuilt, lake.silver_summoner, partition_by)
+
+
+def stream_match_detail(spark: SparkSession, bronze_dir: str, lake_dir: str | None = None,
+                        partition_by: Sequence[str] = ("extracted_at",)) -> DataFrame:
+    """Ingests the bronze match documents as a file stream until no unread file remains;
+    returns the stream table's flat columns."""
+    lake = open_lake(spark, lake_dir, "match-stream")
+    target = lake.path("silver/stream/match/detail")
+    source = as_glob(f"{bronze_dir.rstrip('/')}/match_details.parquet")
+    run_match_stream(spark, source, target, lake.path("checkpoints/match-stream"), partition_by=partition_by)
+    return _summary(scan_table(spark, target, schema=schemas.SILVER_MATCH), schemas.SILVER_MATCH_FLAT)
+
+
+def refresh_lakehouse(spark: SparkSession, bronze_dir: str, lake_dir: str | None = None,
+                      now: dt.datetime | str | None = None, warehouse_url: str | None = None) -> DataFrame:
+    """The whole refresh as one application: the four silver jobs, then the two gold jobs
+    over the written silver tables, then both warehouse tables.
+
+    Each layer starts only after the previous one is fully written, so a failure leaves
+    the later layers as they were. Returns the summary columns of the warehouse match table.
+    """
+    lake = open_lake(spark, lake_dir, "lakehouse", warehouse_url)
+    silver_summoner_detail(spark, bronze_dir, lake.root, now=now)
+    silver_summoner_matches(spark, bronze_dir, lake.root)
+    silver_match_detail(spark, bronze_dir, lake.root)
+    silver_mastery(spark, bronze_dir, lake.root)
+
+    gold_players = gold_summoner_from_silver(spark, lake.silver_summoner, lake.gold_summoner)
+    silver_matches = scan_table(spark, lake.silver_match, schema=schemas.SILVER_MATCH)
+    gold_matches = write_gold_match(spark, silver_matches, lake.gold_match)
+
+    publish_summoner_detail(spark, gold_players, lake.jdbc_url)
+    return _summary(publish_match_detail(spark, gold_matches, lake.jdbc_url), schemas.WAREHOUSE_MATCH_SUMMARY)
+
+
+# File formats.
+
+def match_documents_from_json(spark: SparkSession, path: str) -> DataFrame:
+    """Match documents read from JSON lines under the declared schema (unknown fields are
+    ignored), as the silver match table's flat columns."""
+    docs = scan_json_schema(spark, path, schemas.MATCH_DOCUMENT)
+    return _summary(silver_plans.silver_match_detail(docs), schemas.SILVER_MATCH_FLAT)
+
+
+def snapshots_from_json(spark: SparkSession, path: str) -> DataFrame:
+    """Snapshot documents from JSON lines with an inferred schema; malformed lines are kept
+    with their text in `_corrupt_record`."""
+    docs = scan_json_inferred(spark, path)
+    return docs.select("summoner_detail", "summoner_data", "matches", "extracted_at", CORRUPT_COLUMN)
+
+
+def match_ids_from_day_folders(spark: SparkSession, path: str) -> DataFrame:
+    """Match documents stored in `extracted_at=<day>` folders: match, game id and the day
+    recovered from the folder as a date."""
+    docs = scan_partition_columns(spark, path, schemas.MATCH_DOCUMENT)
+    return docs.select("match", F.col("info.gameId").alias("gameId"), "extracted_at")
+
+
+def summoner_profile_extract(spark: SparkSession, bronze_root: str, target: str) -> DataFrame:
+    """Reads every JSON document below `bronze_root`, whatever its kind, keeps the nested
+    profile struct (null for other kinds) and writes it as nested Parquet to a new path.
+    Returns the written table."""
+    profile_schema = T.StructType([T.StructField("summoner_detail", schemas.SUMMONER_DETAIL)])
+    profiles = silver_plans.summoner_profile(scan_json_tree(spark, bronze_root, profile_schema))
+    write_parquet_once(profiles, target)
+    return spark.read.schema(profile_schema).parquet(target)
+
+
+def write_profiles_once(spark: SparkSession, bronze_dir: str, target: str) -> DataFrame:
+    """Writes the profile struct of every snapshot to a new Parquet path, refusing to
+    overwrite; returns the written table."""
+    profiles = silver_plans.summoner_profile(_snapshots(spark, bronze_dir))
+    schema = profiles.schema
+    write_parquet_once(profiles, target)
+    return spark.read.schema(schema).parquet(target)

@@ -238,3 +238,18 @@ WAREHOUSE_MATCH_SUMMARY = (
     "tower_kills", "tower_first", "gameCreation", "gameDuration", "gameEndTimestamp", "gameId",
     "gameStartTimestamp", "kills", "participantId", "puuid", "teamId", "win", "match", "extracted_at",
 )
+
+# The silver player table.
+SILVER_SUMMONER = T.StructType([
+    *[SUMMONER_DETAIL[name] for name in ("accountId", "puuid", "profileIconId", "revisionDate", "summonerLevel")],
+    *SUMMONER_DATA.fields,
+    T.StructField("extracted_at", T.DateType()),
+    T.StructField("ingested_at", T.TimestampType()),
+])
+
+# The silver match table: the fields of a match's info, then its id and fetch day.
+SILVER_MATCH = T.StructType([
+    *MATCH_INFO.fields,
+    T.StructField("match", T.StringType()),
+    T.StructField("extracted_at", T.DateType()),
+])
