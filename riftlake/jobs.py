@@ -429,11 +429,12 @@ def table_partition_stats(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, bronze_dir: str, n: int = 20) -> DataFrame:
-    """The `n` silver match rows with the latest creation time."""
+    """The `n` silver match rows with the latest creation time (ties go to the greatest
+    match id, then the latest fetch day)."""
     silver = silver_plans.silver_match_detail(_documents(spark, bronze_dir))
-    timed = silver.where(F.col("gameCreation").isNotNull())
-    return preview.preview_rows(timed, n, [F.col("gameCreation").desc()]).select(
-        "match", "gameCreation", "gameMode", "extracted_at")
+    timed = silver.where(F.col("gameCreation").isNotNull()).select("match", "gameCreation", "gameMode", "extracted_at")
+    newest_first = [F.col(c).desc_nulls_last() for c in ("gameCreation", "match", "extracted_at", "gameMode")]
+    return preview.preview_rows(timed, n, newest_first)
 
 
 def bronze_match_validation(spark: SparkSession, bronze_dir: str, lake_dir: str | None = None,
@@ -567,3 +568,21 @@ def write_profiles_once(spark: SparkSession, bronze_dir: str, target: str) -> Da
     schema = profiles.schema
     write_parquet_once(profiles, target)
     return spark.read.schema(schema).parquet(target)
+
+
+# Reference SQL (DuckDB dialect) of the jobs above whose code has no plan module, for tests.
+
+TABLE_PARTITION_STATS_SQL = """
+SELECT extracted_at, count(*)::BIGINT AS rows, min(info.gameCreation) AS min_gameCreation,
+       max(info.gameCreation) AS max_gameCreation,
+       count(*) FILTER (WHERE info.gameEndTimestamp IS NULL)::BIGINT AS null_gameEndTimestamp,
+       min(match) AS min_match, max(match) AS max_match
+FROM match_details GROUP BY extracted_at
+"""
+
+PREVIEW_ROWS_SQL = """
+SELECT match, info.gameCreation AS gameCreation, info.gameMode AS gameMode, extracted_at FROM match_details
+WHERE info.gameCreation IS NOT NULL
+ORDER BY gameCreation DESC, match DESC NULLS LAST, extracted_at DESC NULLS LAST, gameMode DESC NULLS LAST
+LIMIT 20
+"""

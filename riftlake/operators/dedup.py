@@ -45,8 +45,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
 
     Terms compare left to right and a null term ranks below any value, so `greatest_first`
     terms need no wrapping. Rows tied on every term leave the choice to Spark; append a
-    tie-break term (such as a hash of the row) when the survivor must not depend on input
-    order. Columns keep their names and order.
+    tie-break term (such as the remaining columns) when the survivor must not depend on input
+    order (see `then_greatest`). Columns keep their names and order.
     """
     keys = list(keys)
     values = [c for c in df.columns if c not in keys]
@@ -68,6 +68,10 @@ def row_number_by_recency(df: DataFrame, keys: Sequence[str], order_by: str,
     return df.withColumn(name, F.row_number().over(window))
 
 
-def row_hash(*columns: str | Column) -> Column:
-    """A 64-bit hash of the given columns, used to break ties deterministically."""
-    return F.xxhash64(*columns)
+def then_greatest(*columns: str) -> list[Column]:
+    """Tie-break terms: the greatest value of each column in turn, nulls last.
+
+    Ordering by the row's own values (rather than by a hash) makes the survivor a
+    documented function of the data that any SQL engine can reproduce.
+    """
+    return [greatest_first(c) for c in columns]

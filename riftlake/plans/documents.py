@@ -59,3 +59,37 @@ def listed_ids(snapshots: DataFrame, *extra: str | Column) -> DataFrame:
     rows = snapshots.select(F.col("summoner_detail.puuid").alias("puuid"), "extracted_at", *extra,
                             F.explode("matches").alias("match"))
     return rows.where(F.col("match").isNotNull())
+
+
+# Reference SQL (DuckDB dialect, over the bronze collections registered under their table
+# names) for the shared views above. Reports compose their own reference SQL from these.
+
+# One fetched document per match, the latest one.
+KEPT_MATCHES_SQL = """
+kept AS (
+    SELECT match, info FROM (
+        SELECT match, info,
+               row_number() OVER (PARTITION BY match ORDER BY extracted_at DESC NULLS LAST) AS rn
+        FROM match_details WHERE info IS NOT NULL)
+    WHERE rn = 1)"""
+
+# Every participant of each kept match, with the match's game fields.
+KEPT_PARTICIPANTS_SQL = KEPT_MATCHES_SQL + """,
+parts AS (
+    SELECT match, info.gameCreation AS gameCreation, info.gameMode AS gameMode,
+           unnest(info.participants) AS p
+    FROM kept)"""
+
+# Distinct puuid of all snapshots.
+TRACKED_SQL = """
+tracked AS (
+    SELECT DISTINCT summoner_detail.puuid AS puuid FROM summoner_snapshots
+    WHERE summoner_detail.puuid IS NOT NULL)"""
+
+# Non-null listed match ids with the listing snapshot's puuid and day.
+LISTED_SQL = """
+listed AS (
+    SELECT puuid, extracted_at, match FROM (
+        SELECT summoner_detail.puuid AS puuid, extracted_at, unnest(matches) AS match
+        FROM summoner_snapshots)
+    WHERE match IS NOT NULL)"""

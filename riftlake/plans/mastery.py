@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riftlake.operators.dedup import greatest_first, latest_per_key, row_hash
+from riftlake.operators.dedup import greatest_first, latest_per_key, then_greatest
 
 
 def mastery_latest_per_champion(mastery: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def mastery_latest_per_champion(mastery: DataFrame) -> DataFrame:
         "puuid", "championId", "extracted_at", "championLevel", "championPoints", "lastPlayTime")
     return latest_per_key(rows, ["puuid", "championId"], [
         greatest_first("extracted_at"), greatest_first("championPoints"),
-        row_hash("championLevel", "lastPlayTime"),
+        *then_greatest("championLevel", "lastPlayTime"),
     ])
 
 
@@ -36,3 +36,29 @@ def mastery_untracked_players(mastery: DataFrame, snapshots: DataFrame) -> DataF
     per_id = (mastery.where(F.col("summonerId").isNotNull()).groupBy("summonerId")
               .agg(F.count(F.lit(1)).alias("mastery_rows"), F.count_distinct("extracted_at").alias("days")))
     return per_id.join(known, "summonerId", "left_anti")
+
+
+# Reference SQL (DuckDB dialect) of the reports above, for tests.
+
+MASTERY_LATEST_PER_CHAMPION_SQL = """
+SELECT puuid, championId, extracted_at, championLevel, championPoints, lastPlayTime FROM (
+    SELECT *, row_number() OVER (PARTITION BY puuid, championId ORDER BY extracted_at DESC NULLS LAST,
+        championPoints DESC NULLS LAST, championLevel DESC NULLS LAST, lastPlayTime DESC NULLS LAST) AS rn
+    FROM champion_mastery WHERE puuid IS NOT NULL)
+WHERE rn = 1
+"""
+
+MASTERY_CHAMPION_TOTALS_SQL = f"""
+WITH latest AS ({MASTERY_LATEST_PER_CHAMPION_SQL})
+SELECT championId, count(*)::BIGINT AS players, sum(championPoints)::BIGINT AS total_points,
+       max(championLevel) AS max_level
+FROM latest GROUP BY championId
+"""
+
+MASTERY_UNTRACKED_PLAYERS_SQL = """
+SELECT summonerId, count(*)::BIGINT AS mastery_rows, count(DISTINCT extracted_at)::BIGINT AS days
+FROM champion_mastery
+WHERE summonerId IS NOT NULL
+  AND summonerId NOT IN (SELECT summoner_detail.id FROM summoner_snapshots WHERE summoner_detail.id IS NOT NULL)
+GROUP BY summonerId
+"""

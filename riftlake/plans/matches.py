@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riftlake import schemas
 from riftlake.functions.scalar import epoch_ms_to_date, game_patch, seconds_to_minutes
-from riftlake.plans.documents import fetched_matches, match_participants
+from riftlake.plans.documents import KEPT_MATCHES_SQL, KEPT_PARTICIPANTS_SQL, fetched_matches, match_participants
 
 # Relative standard deviation of the distinct-count sketches. At 2% the 95% interval of the
 # estimate stays within 5% of the true count.
@@ -104,3 +104,63 @@ def fetch_lag_by_day(documents: DataFrame) -> DataFrame:
                       F.min("info.gameCreation").alias("gameCreation")))
     lags = per_match.select(F.date_diff("first_day", epoch_ms_to_date("gameCreation")).alias("lag_days"))
     return lags.groupBy("lag_days").agg(F.count(F.lit(1)).alias("matches"))
+
+
+# Reference SQL (DuckDB dialect) of the exact reports above, for tests.
+
+CHAMPION_WIN_RATES_SQL = f"""
+WITH {KEPT_PARTICIPANTS_SQL}
+SELECT p.championName AS championName, gameMode,
+       count(*)::BIGINT AS games,
+       count(*) FILTER (WHERE p.win)::BIGINT AS wins,
+       (count(*) FILTER (WHERE p.win))::DOUBLE / count(*) AS win_rate
+FROM parts
+WHERE p.championName IS NOT NULL AND p.win IS NOT NULL
+GROUP BY 1, 2
+"""
+
+MATCH_TEAM_OBJECTIVES_SQL = f"""
+WITH {KEPT_MATCHES_SQL},
+teams AS (SELECT match, unnest(info.teams) AS t FROM kept)
+SELECT match, t.teamId AS teamId, t.win AS win,
+       {", ".join(f"t.objectives.{o}.kills AS {o}_kills, t.objectives.{o}.first AS {o}_first"
+                  for o in schemas.ALL_OBJECTIVES)}
+FROM teams
+"""
+
+OBJECTIVE_FIRST_WIN_RATE_SQL = f"""
+WITH {KEPT_MATCHES_SQL},
+teams AS (SELECT unnest(info.teams) AS t FROM kept),
+flags AS (
+    {" UNION ALL ".join(f"SELECT '{o}' AS objective, t.objectives.{o}.first AS f, t.win AS w FROM teams"
+                        for o in schemas.ALL_OBJECTIVES)}),
+names AS (SELECT unnest([{", ".join(f"'{o}'" for o in schemas.ALL_OBJECTIVES)}]) AS objective)
+SELECT n.objective,
+       count(*) FILTER (WHERE f)::BIGINT AS firsts,
+       count(*) FILTER (WHERE f AND w)::BIGINT AS first_and_won,
+       CASE WHEN count(*) FILTER (WHERE f) > 0
+            THEN (count(*) FILTER (WHERE f AND w))::DOUBLE / count(*) FILTER (WHERE f) END AS rate
+FROM names n LEFT JOIN flags ON flags.objective = n.objective
+GROUP BY n.objective
+"""
+
+GAME_DURATION_BY_PATCH_SQL = f"""
+WITH {KEPT_MATCHES_SQL},
+games AS (
+    SELECT CASE WHEN info.gameVersion IS NOT NULL
+                THEN array_to_string(string_split(info.gameVersion, '.')[1:2], '.') END AS patch,
+           info.gameMode AS gameMode, info.gameDuration AS gameDuration
+    FROM kept)
+SELECT patch, gameMode, count(*)::BIGINT AS matches, avg(gameDuration / 60.0) AS avg_minutes,
+       count(*) FILTER (WHERE gameDuration < {REMAKE_SECONDS})::BIGINT AS remakes
+FROM games GROUP BY 1, 2
+"""
+
+FETCH_LAG_BY_DAY_SQL = """
+WITH per_match AS (
+    SELECT match, min(extracted_at) AS first_day, min(info.gameCreation) AS gameCreation
+    FROM match_details WHERE info IS NOT NULL AND extracted_at IS NOT NULL GROUP BY match)
+SELECT (first_day - CAST(make_timestamp(gameCreation * 1000) AS DATE))::INTEGER AS lag_days,
+       count(*)::BIGINT AS matches
+FROM per_match GROUP BY 1
+"""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riftlake.operators.dedup import greatest_first, latest_per_key, row_hash
-from riftlake.plans.documents import fetched_matches, listed_ids, match_participants, tracked_players
+from riftlake.operators.dedup import greatest_first, latest_per_key, then_greatest
+from riftlake.plans.documents import (KEPT_MATCHES_SQL, KEPT_PARTICIPANTS_SQL, LISTED_SQL, TRACKED_SQL, fetched_matches,
+                                      listed_ids, match_participants, tracked_players)
 from riftlake.plans.matches import DISTINCT_RSD
 
 
@@ -27,7 +28,7 @@ def latest_summoner_state(snapshots: DataFrame) -> DataFrame:
     )
     return latest_per_key(rows, ["puuid"], [
         greatest_first("extracted_at"), greatest_first("revisionDate"),
-        row_hash("summonerLevel", "leaguePoints", "wins", "losses", "rank"),
+        *then_greatest("summonerLevel", "leaguePoints", "wins", "losses", "rank"),
     ])
 
 
@@ -41,7 +42,7 @@ def player_daily_snapshot(snapshots: DataFrame) -> DataFrame:
         F.col("summoner_data.losses").alias("losses"),
     )
     return latest_per_key(rows, ["puuid", "extracted_at"], [
-        greatest_first("revisionDate"), row_hash("leaguePoints", "wins", "losses"),
+        greatest_first("revisionDate"), *then_greatest("leaguePoints", "wins", "losses"),
     ])
 
 
@@ -201,3 +202,150 @@ def approx_distinct_matches_per_player(snapshots: DataFrame) -> DataFrame:
     """Approximate distinct match ids each player's snapshots have listed."""
     return listed_ids(snapshots).groupBy("puuid").agg(
         F.approx_count_distinct("match", DISTINCT_RSD).alias("matches"))
+
+
+# Reference SQL (DuckDB dialect) of the exact reports above, for tests.
+
+LATEST_SUMMONER_STATE_SQL = """
+WITH rows AS (
+    SELECT summoner_detail.puuid AS puuid, extracted_at, summoner_detail.revisionDate AS revisionDate,
+           summoner_detail.summonerLevel AS summonerLevel, summoner_data.leaguePoints AS leaguePoints,
+           summoner_data.wins AS wins, summoner_data.losses AS losses, summoner_data.rank AS rank
+    FROM summoner_snapshots WHERE extracted_at IS NOT NULL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY puuid ORDER BY extracted_at DESC, revisionDate DESC NULLS LAST,
+        summonerLevel DESC NULLS LAST, leaguePoints DESC NULLS LAST, wins DESC NULLS LAST,
+        losses DESC NULLS LAST, rank DESC NULLS LAST) AS rn
+    FROM rows)
+SELECT puuid, extracted_at, revisionDate, summonerLevel, leaguePoints, wins, losses, rank
+FROM ranked WHERE rn = 1
+"""
+
+PLAYER_DAILY_SNAPSHOT_SQL = """
+WITH rows AS (
+    SELECT summoner_detail.puuid AS puuid, extracted_at, summoner_detail.revisionDate AS revisionDate,
+           summoner_data.leaguePoints AS leaguePoints, summoner_data.wins AS wins,
+           summoner_data.losses AS losses
+    FROM summoner_snapshots WHERE extracted_at IS NOT NULL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY puuid, extracted_at ORDER BY revisionDate DESC NULLS LAST,
+        leaguePoints DESC NULLS LAST, wins DESC NULLS LAST, losses DESC NULLS LAST) AS rn
+    FROM rows)
+SELECT puuid, extracted_at, revisionDate, leaguePoints, wins, losses FROM ranked WHERE rn = 1
+"""
+
+LADDER_PROGRESS_SQL = """
+WITH rows AS (
+    SELECT summoner_detail.puuid AS puuid, extracted_at, summoner_data.wins AS wins,
+           summoner_data.losses AS losses
+    FROM summoner_snapshots
+    WHERE extracted_at IS NOT NULL AND summoner_data IS NOT NULL
+      AND summoner_data.wins IS NOT NULL AND summoner_data.losses IS NOT NULL),
+ranked AS (
+    SELECT *,
+        row_number() OVER (PARTITION BY puuid ORDER BY extracted_at, wins + losses, wins) AS first_rn,
+        row_number() OVER (PARTITION BY puuid ORDER BY extracted_at DESC, wins + losses DESC, wins DESC) AS last_rn,
+        min(extracted_at) OVER (PARTITION BY puuid) AS first_day,
+        max(extracted_at) OVER (PARTITION BY puuid) AS last_day
+    FROM rows)
+SELECT f.puuid, f.first_day, f.last_day, l.wins - f.wins AS wins_gained, l.losses - f.losses AS losses_gained
+FROM ranked f JOIN ranked l ON f.puuid IS NOT DISTINCT FROM l.puuid
+WHERE f.first_rn = 1 AND l.last_rn = 1
+"""
+
+PLAYER_MATCH_HISTORY_SQL = f"""
+WITH {KEPT_PARTICIPANTS_SQL}, {LISTED_SQL},
+pairs AS (SELECT DISTINCT puuid, match FROM listed)
+SELECT pairs.puuid, parts.match, gameCreation, gameMode, p.championName AS championName,
+       p.teamPosition AS teamPosition, p.kills AS kills, p.deaths AS deaths, p.assists AS assists,
+       p.goldEarned AS goldEarned, p.win AS win
+FROM parts JOIN pairs ON parts.match = pairs.match AND p.puuid = pairs.puuid
+"""
+
+PLAYER_CHAMPION_SUMMARY_SQL = f"""
+WITH {KEPT_PARTICIPANTS_SQL}, {TRACKED_SQL}
+SELECT p.puuid AS puuid, p.championId AS championId, count(*)::BIGINT AS games,
+       count(*) FILTER (WHERE p.win)::BIGINT AS wins, avg(p.kills) AS avg_kills,
+       avg(p.deaths) AS avg_deaths, avg(p.assists) AS avg_assists
+FROM parts WHERE p.puuid IN (SELECT puuid FROM tracked)
+GROUP BY 1, 2
+"""
+
+PLAYER_LANE_PROFILE_SQL = f"""
+WITH {KEPT_PARTICIPANTS_SQL}, {TRACKED_SQL},
+per_position AS (
+    SELECT p.puuid AS puuid, p.teamPosition AS teamPosition, count(*)::BIGINT AS games
+    FROM parts WHERE p.puuid IN (SELECT puuid FROM tracked) GROUP BY 1, 2)
+SELECT puuid, teamPosition, games, games::DOUBLE / sum(games) OVER (PARTITION BY puuid) AS share
+FROM per_position
+"""
+
+DUO_PARTNERS_SQL = f"""
+WITH {KEPT_MATCHES_SQL}, {TRACKED_SQL},
+slots AS (
+    SELECT match, p.teamId AS teamId, p.puuid AS puuid, p.win AS win
+    FROM (SELECT match, unnest(info.participants) AS p FROM kept)),
+players AS (
+    SELECT match, teamId, puuid, bool_or(win) AS won FROM slots
+    WHERE puuid IN (SELECT puuid FROM tracked) GROUP BY match, teamId, puuid)
+SELECT a.puuid AS player_a, b.puuid AS player_b, count(*)::BIGINT AS games,
+       count(*) FILTER (WHERE a.won OR b.won)::BIGINT AS wins
+FROM players a JOIN players b
+  ON a.match = b.match AND a.teamId IS NOT DISTINCT FROM b.teamId AND a.puuid < b.puuid
+GROUP BY 1, 2
+"""
+
+PLAYER_RECENT_FORM_SQL = f"""
+WITH {KEPT_MATCHES_SQL},
+slots AS (
+    SELECT match, p.puuid AS puuid, p.win AS win, slot FROM (
+        SELECT match, unnest(info.participants) AS p,
+               unnest(generate_series(0, len(info.participants) - 1)) AS slot
+        FROM kept)),
+first_result AS (
+    SELECT match, puuid, win AS won FROM (
+        SELECT *, row_number() OVER (PARTITION BY match, puuid ORDER BY slot) AS rn
+        FROM slots WHERE puuid IS NOT NULL)
+    WHERE rn = 1),
+snaps AS (
+    SELECT row_number() OVER () AS sid, summoner_detail.puuid AS puuid, extracted_at, matches
+    FROM summoner_snapshots WHERE extracted_at IS NOT NULL AND matches IS NOT NULL),
+entries AS (
+    SELECT sid, unnest(list_distinct(list_filter(matches, lambda x: x IS NOT NULL))) AS match FROM snaps)
+SELECT s.puuid, s.extracted_at, count(e.match)::BIGINT AS listed, count(k.match)::BIGINT AS fetched,
+       count(*) FILTER (WHERE k.match IS NOT NULL AND r.won = true)::BIGINT AS wins,
+       count(*) FILTER (WHERE k.match IS NOT NULL AND r.won = false)::BIGINT AS losses
+FROM snaps s
+LEFT JOIN entries e ON e.sid = s.sid
+LEFT JOIN kept k ON k.match = e.match
+LEFT JOIN first_result r ON r.match = e.match AND r.puuid = s.puuid
+GROUP BY s.sid, s.puuid, s.extracted_at
+"""
+
+TRACKED_PLAYER_FETCH_COVERAGE_SQL = f"""
+WITH {TRACKED_SQL}, {LISTED_SQL},
+pairs AS (SELECT DISTINCT puuid, match FROM listed),
+docs AS (SELECT DISTINCT match FROM match_details WHERE match IS NOT NULL),
+per_player AS (
+    SELECT pairs.puuid, count(*) AS listed, count(docs.match) AS fetched
+    FROM pairs LEFT JOIN docs ON docs.match = pairs.match GROUP BY pairs.puuid)
+SELECT t.puuid, coalesce(listed, 0)::BIGINT AS listed, coalesce(fetched, 0)::BIGINT AS fetched,
+       CASE WHEN coalesce(listed, 0) > 0 THEN fetched::DOUBLE / listed END AS coverage
+FROM tracked t LEFT JOIN per_player pp ON pp.puuid = t.puuid
+"""
+
+SUMMONER_NAME_CHANGES_SQL = """
+WITH names AS (
+    SELECT summoner_detail.puuid AS puuid, extracted_at,
+           unnest([summoner_detail.name, summoner_data.summonerName]) AS name
+    FROM summoner_snapshots)
+SELECT puuid, count(DISTINCT name)::BIGINT AS names, min(extracted_at) AS first_day,
+       max(extracted_at) AS last_day
+FROM names GROUP BY puuid HAVING count(DISTINCT name) >= 2
+"""
+
+LISTED_MATCH_IDS_SQL = f"""
+WITH {LISTED_SQL}
+SELECT match, min(extracted_at) AS first_listed, count(DISTINCT puuid)::BIGINT AS players
+FROM listed GROUP BY match
+"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riftlake.plans.documents import fetched_matches, listed_ids
+from riftlake.plans.documents import KEPT_MATCHES_SQL, LISTED_SQL, fetched_matches, listed_ids
 
 # Prefix of match ids on the collected server.
 MATCH_ID_PREFIX = "BR1_"
@@ -107,7 +107,7 @@ def orphan_match_documents(snapshots: DataFrame, documents: DataFrame) -> DataFr
 
 def match_roster_conflicts(documents: DataFrame) -> DataFrame:
     """Kept matches whose roster is not ten players, repeats a player, or puts a player on
-    a team the document does not have."""
+    a team the document does not have (a participant without a team id is not counted)."""
     kept = fetched_matches(documents, [
         F.col("info.participants.puuid").alias("puuids"),
         F.col("info.participants.teamId").alias("team_of"),
@@ -118,7 +118,74 @@ def match_roster_conflicts(documents: DataFrame) -> DataFrame:
         "match",
         F.coalesce(F.size("puuids"), F.lit(0)).cast("int").alias("participants"),
         (F.size(F.array_distinct(known_puuids)) < F.size(known_puuids)).alias("repeated_player"),
-        F.coalesce(F.exists("team_of", lambda t: ~F.array_contains(F.col("team_ids"), t)), F.lit(False))
-        .alias("orphan_team"),
+        F.coalesce(F.exists("team_of", lambda t: t.isNotNull() & ~F.exists(
+            F.coalesce("team_ids", F.array()), lambda x: x.eqNullSafe(t))), F.lit(False)).alias("orphan_team"),
     ).withColumn("repeated_player", F.coalesce("repeated_player", F.lit(False)))
     return checked.where((F.col("participants") != ROSTER_SIZE) | F.col("repeated_player") | F.col("orphan_team"))
+
+
+# Reference SQL (DuckDB dialect) of the reports above, for tests.
+
+BRONZE_MATCH_VALIDATION_SQL = f"""
+SELECT * FROM (
+    SELECT match, extracted_at,
+           CASE WHEN info IS NULL THEN 'null_info'
+                WHEN coalesce(len(info.participants), 0) = 0 THEN 'no_participants'
+                WHEN match IS DISTINCT FROM ('{MATCH_ID_PREFIX}' || CAST(info.gameId AS VARCHAR)) THEN 'id_mismatch'
+                WHEN extracted_at IS NULL THEN 'no_day' END AS reason
+    FROM match_details)
+WHERE reason IS NOT NULL
+"""
+
+BRONZE_SUMMONER_VALIDATION_SQL = """
+SELECT * FROM (
+    SELECT summoner_detail.puuid AS puuid, extracted_at,
+           CASE WHEN summoner_data IS NULL THEN 'no_ladder_entry'
+                WHEN summoner_data.wins IS NULL OR summoner_data.losses IS NULL THEN 'no_games'
+                WHEN summoner_data.summonerId IS DISTINCT FROM summoner_detail.id THEN 'id_mismatch'
+                WHEN extracted_at IS NULL THEN 'no_day' END AS reason
+    FROM summoner_snapshots)
+WHERE reason IS NOT NULL
+"""
+
+DUPLICATE_DOCUMENT_REPORT_SQL = """
+SELECT match, extracted_at, count(*)::BIGINT AS copies,
+       (count(info) = 0 OR (count(info) = count(*) AND count(DISTINCT info) = 1)) AS identical
+FROM match_details GROUP BY match, extracted_at HAVING count(*) > 1
+"""
+
+MATCH_REDELIVERY_REPORT_SQL = """
+SELECT match, count(DISTINCT extracted_at)::BIGINT AS days, count(*)::BIGINT AS documents,
+       min(extracted_at) AS first_day, max(extracted_at) AS last_day
+FROM match_details WHERE extracted_at IS NOT NULL
+GROUP BY match HAVING count(DISTINCT extracted_at) >= 2
+"""
+
+UNTRACKED_MATCH_IDS_SQL = f"""
+WITH {LISTED_SQL}
+SELECT match, count(*)::BIGINT AS listings, min(extracted_at) AS first_listed
+FROM listed
+WHERE match NOT IN (SELECT match FROM match_details WHERE match IS NOT NULL)
+GROUP BY match
+"""
+
+ORPHAN_MATCH_DOCUMENTS_SQL = f"""
+WITH {LISTED_SQL}
+SELECT match, count(*)::BIGINT AS documents FROM match_details
+WHERE match IS NOT NULL AND match NOT IN (SELECT match FROM listed)
+GROUP BY match
+"""
+
+MATCH_ROSTER_CONFLICTS_SQL = f"""
+WITH {KEPT_MATCHES_SQL},
+checked AS (
+    SELECT match,
+           coalesce(len(info.participants), 0)::INTEGER AS participants,
+           coalesce(len(list_distinct(list_transform(info.participants, lambda p: p.puuid)))
+                    < len(list_filter(list_transform(info.participants, lambda p: p.puuid), lambda x: x IS NOT NULL)),
+                    false) AS repeated_player,
+           coalesce(len(list_filter(info.participants, lambda p: p.teamId IS NOT NULL AND NOT list_contains(
+               coalesce(list_transform(info.teams, lambda t: t.teamId), []), p.teamId))) > 0, false) AS orphan_team
+    FROM kept)
+SELECT * FROM checked WHERE participants <> {ROSTER_SIZE} OR repeated_player OR orphan_team
+"""

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riftlake.operators.dedup import greatest_first, latest_per_key, row_hash
+from riftlake.operators.dedup import greatest_first, latest_per_key, then_greatest
 from riftlake.plans.silver import silver_summoner_rows
 
 
@@ -28,10 +28,9 @@ def daily_candidates(snapshots: DataFrame) -> DataFrame:
     rows = silver_summoner_rows(snapshots.where(F.col("extracted_at").isNotNull()))
     day_end = F.timestamp_seconds(F.unix_date(F.date_add("extracted_at", 1)).cast("long") * 86_400)
     stamped = rows.withColumn("ingested_at", day_end)
+    rest = [c for c in stamped.columns if c not in ("accountId", "extracted_at", "revisionDate")]
     return latest_per_key(stamped, ["accountId", "extracted_at"], [
-        greatest_first("revisionDate"),
-        row_hash(*[c for c in stamped.columns if c not in ("accountId", "extracted_at")]),
-    ])
+        greatest_first("revisionDate"), *then_greatest(*rest)])
 
 
 def replay_daily_merges(snapshots: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riftlake import schemas
 from riftlake.functions.nested import explode_values, select_numeric_key
 from riftlake.functions.scalar import stamp_time
-from riftlake.operators.dedup import greatest_first, latest_per_key, row_hash
+from riftlake.operators.dedup import greatest_first, latest_per_key, then_greatest
 from riftlake.operators.joins import join_known_keys
 from riftlake.operators.merge import load_or_merge, merge_insert_guarded
 
@@ -40,14 +40,12 @@ def silver_summoner_rows(snapshots: DataFrame, now: dt.datetime | str | None = N
 def newest_snapshot_per_account(rows: DataFrame) -> DataFrame:
     """One silver row per account from its newest collection day (undated rows rank last).
 
-    Among rows of that day, the latest profile revision wins, then a hash of the row, so
-    the survivor does not depend on how the input is split.
+    Among rows of that day, the latest profile revision wins, then the greatest values of
+    the remaining columns in order, so the survivor does not depend on how the input is split.
     """
+    rest = [c for c in rows.columns if c not in ("accountId", "extracted_at", "revisionDate")]
     return latest_per_key(rows, ["accountId"], [
-        greatest_first("extracted_at"),
-        greatest_first("revisionDate"),
-        row_hash(*[c for c in rows.columns if c != "accountId"]),
-    ])
+        greatest_first("extracted_at"), greatest_first("revisionDate"), *then_greatest(*rest)])
 
 
 def silver_summoner_candidates(snapshots: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
@@ -118,3 +116,58 @@ def timeline_participant_frames(timelines: DataFrame, participant: str = "1") ->
 
 
 SILVER_MATCH_INFO_COLUMNS = tuple(f.name for f in schemas.MATCH_INFO.fields)
+
+
+# Reference SQL (DuckDB dialect) of the silver transforms, for tests.
+
+SILVER_MATCH_FLAT_SQL = f"""
+SELECT {", ".join(f"info.{name} AS {name}" for name in schemas.GAME_FIELDS)}, info.platformId AS platformId,
+       match, extracted_at
+FROM match_details
+"""
+
+SILVER_SUMMONER_MATCHES_SQL = """
+SELECT unnest(matches) AS matches, summoner_detail.puuid AS puuid, extracted_at FROM summoner_snapshots
+"""
+
+SILVER_MASTERY_SQL = """
+SELECT m.*, m.summonerId AS id FROM champion_mastery m
+WHERE m.summonerId IN (SELECT summoner_detail.id FROM summoner_snapshots WHERE summoner_detail.id IS NOT NULL)
+"""
+
+SUMMONER_FLAT_HISTORY_SQL = f"""
+SELECT {", ".join(f"summoner_detail.{f.name} AS {f.name}" for f in schemas.SUMMONER_DETAIL.fields)},
+       {", ".join(f"summoner_data.{f.name} AS {f.name}" for f in schemas.SUMMONER_DATA.fields)},
+       extracted_at
+FROM summoner_snapshots
+"""
+
+TIMELINE_INFO_SQL = """
+SELECT info.frameInterval AS frameInterval, info.gameId AS gameId, match, extracted_at FROM match_timelines
+"""
+
+TIMELINE_PARTICIPANT_FRAMES_SQL = """
+SELECT match, extracted_at, list_transform(info.frames, lambda f: f.participantFrames."1") AS frames_1
+FROM match_timelines
+"""
+
+SUMMONER_PROFILES_SQL = "SELECT summoner_detail FROM summoner_snapshots"
+
+
+def silver_summoner_rows_sql(where: str, clock: str) -> str:
+    """Reference SQL of `silver_summoner_rows` over the snapshots matching `where`."""
+    detail = ", ".join(f"summoner_detail.{name} AS {name}" for name in PROFILE_FIELDS)
+    data = ", ".join(f"summoner_data.{f.name} AS {f.name}" for f in schemas.SUMMONER_DATA.fields)
+    return (f"SELECT {detail}, {data}, extracted_at, TIMESTAMP '{clock}' AS ingested_at "
+            f"FROM summoner_snapshots WHERE {where}")
+
+
+def silver_summoner_candidates_sql(where: str, clock: str) -> str:
+    """Reference SQL of `silver_summoner_candidates`: the newest row per account."""
+    rest = [c for c in schemas.SILVER_SUMMONER_COLUMNS if c not in ("accountId", "extracted_at", "revisionDate")]
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["extracted_at", "revisionDate", *rest])
+    columns = ", ".join(schemas.SILVER_SUMMONER_COLUMNS)
+    return f"""SELECT {columns} FROM (
+        SELECT *, row_number() OVER (PARTITION BY accountId ORDER BY {order}) AS rn
+        FROM ({silver_summoner_rows_sql(where, clock)}))
+    WHERE rn = 1"""

@@ -52,3 +52,38 @@ def timeline_participant_curves(timelines: DataFrame) -> DataFrame:
     rows = frames.select("match", F.col("__f.timestamp").alias("timestamp"),
                          F.explode(F.filter(slots, lambda s: s["__present"])).alias("__s"))
     return rows.select("match", "timestamp", "__s.participant", *[f"__s.{name}" for name in CURVE_FIELDS])
+
+
+# Reference SQL (DuckDB dialect) of the reports above, for tests.
+
+KEPT_TIMELINES_SQL = """
+kept AS (
+    SELECT match, info FROM (
+        SELECT match, info,
+               row_number() OVER (PARTITION BY match ORDER BY extracted_at DESC NULLS LAST) AS rn
+        FROM match_timelines WHERE info IS NOT NULL)
+    WHERE rn = 1),
+frames AS (SELECT match, unnest(info.frames) AS f FROM kept)"""
+
+
+def _side_sql(slots: tuple[str, ...]) -> str:
+    values = ", ".join(f'f.participantFrames."{slot}".totalGold' for slot in slots)
+    return f"CAST(list_sum(list_filter([{values}], lambda x: x IS NOT NULL)) AS BIGINT)"
+
+
+TIMELINE_GOLD_DIFF_SQL = f"""
+WITH {KEPT_TIMELINES_SQL},
+sides AS (
+    SELECT match, f.timestamp AS timestamp, {_side_sql(TEAM_100_SLOTS)} AS gold_100,
+           {_side_sql(TEAM_200_SLOTS)} AS gold_200
+    FROM frames WHERE f.timestamp IS NOT NULL)
+SELECT match, timestamp, gold_100, gold_200, gold_100 - gold_200 AS gold_diff FROM sides
+"""
+
+TIMELINE_PARTICIPANT_CURVES_SQL = f"""
+WITH {KEPT_TIMELINES_SQL}
+""" + "\nUNION ALL\n".join(
+    f"""SELECT match, f.timestamp AS timestamp, CAST({slot} AS INTEGER) AS participant,
+       {", ".join(f'f.participantFrames."{slot}".{name} AS {name}' for name in CURVE_FIELDS)}
+FROM frames WHERE f.participantFrames."{slot}" IS NOT NULL"""
+    for slot in schemas.PARTICIPANT_SLOTS)
