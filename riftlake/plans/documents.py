@@ -12,15 +12,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riftlake.operators.dedup import greatest_first, latest_per_key
+from riftlake import schemas
+from riftlake.operators.dedup import greatest_first, latest_per_key, then_greatest
+
+
+# Scalar fields that order the fetched documents of one match after the fetch day, so every
+# report keeps the same document the gold match table keeps.
+DOCUMENT_ORDER_FIELDS = (*schemas.GAME_FIELDS, "platformId")
 
 
 def fetched_matches(documents: DataFrame, columns: Sequence[Column]) -> DataFrame:
     """One row per match with a fetched document (non-null `info`), with `match` and the
-    given columns, taken from the match's latest fetched document."""
-    projected = documents.where(F.col("info").isNotNull()).select("match", "extracted_at", *columns)
-    kept = latest_per_key(projected, ["match"], [greatest_first("extracted_at")])
-    return kept.drop("extracted_at")
+    given columns, taken from the match's latest fetched document (then the greatest game
+    fields, as the gold match table chooses)."""
+    order = [F.col(f"info.{name}").alias(f"__order_{name}") for name in DOCUMENT_ORDER_FIELDS]
+    projected = documents.where(F.col("info").isNotNull()).select("match", "extracted_at", *order, *columns)
+    kept = latest_per_key(projected, ["match"], [
+        greatest_first("extracted_at"), *then_greatest(*[f"__order_{name}" for name in DOCUMENT_ORDER_FIELDS])])
+    return kept.drop("extracted_at", *[f"__order_{name}" for name in DOCUMENT_ORDER_FIELDS])
 
 
 def participant_arrays(fields: Sequence[str]) -> list[Column]:
@@ -64,12 +73,13 @@ def listed_ids(snapshots: DataFrame, *extra: str | Column) -> DataFrame:
 # Reference SQL (DuckDB dialect, over the bronze collections registered under their table
 # names) for the shared views above. Reports compose their own reference SQL from these.
 
-# One fetched document per match, the latest one.
-KEPT_MATCHES_SQL = """
+# One fetched document per match: the latest one, then the greatest game fields.
+KEPT_MATCHES_SQL = f"""
 kept AS (
     SELECT match, info FROM (
         SELECT match, info,
-               row_number() OVER (PARTITION BY match ORDER BY extracted_at DESC NULLS LAST) AS rn
+               row_number() OVER (PARTITION BY match ORDER BY extracted_at DESC NULLS LAST,
+                   {", ".join(f"info.{name} DESC NULLS LAST" for name in DOCUMENT_ORDER_FIELDS)}) AS rn
         FROM match_details WHERE info IS NOT NULL)
     WHERE rn = 1)"""
 

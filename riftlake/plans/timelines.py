@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riftlake import schemas
-from riftlake.operators.dedup import greatest_first, latest_per_key
+from riftlake.operators.dedup import greatest_first, latest_per_key, then_greatest
 
 # Participant slots of each team in a timeline frame.
 TEAM_100_SLOTS = ("1", "2", "3", "4", "5")
@@ -17,9 +17,14 @@ CURVE_FIELDS = ("totalGold", "xp", "level", "minionsKilled")
 
 
 def kept_timelines(timelines: DataFrame, columns: list[Column]) -> DataFrame:
-    """One timeline per match with non-null `info`, with the given columns (copies are equal)."""
-    projected = timelines.where(F.col("info").isNotNull()).select("match", "extracted_at", *columns)
-    return latest_per_key(projected, ["match"], [greatest_first("extracted_at")]).drop("extracted_at")
+    """One timeline per match with non-null `info`, with the given columns: the latest
+    fetched, then the greatest game id, interval and frame count."""
+    projected = timelines.where(F.col("info").isNotNull()).select(
+        "match", "extracted_at", F.col("info.gameId").alias("__game"),
+        F.col("info.frameInterval").alias("__interval"), F.size("info.frames").alias("__frames"), *columns)
+    kept = latest_per_key(projected, ["match"], [greatest_first("extracted_at"),
+                                                 *then_greatest("__game", "__interval", "__frames")])
+    return kept.drop("extracted_at", "__game", "__interval", "__frames")
 
 
 def _side_total(frame: Column, slots: tuple[str, ...]) -> Column:
@@ -60,7 +65,9 @@ KEPT_TIMELINES_SQL = """
 kept AS (
     SELECT match, info FROM (
         SELECT match, info,
-               row_number() OVER (PARTITION BY match ORDER BY extracted_at DESC NULLS LAST) AS rn
+               row_number() OVER (PARTITION BY match ORDER BY extracted_at DESC NULLS LAST,
+                   info.gameId DESC NULLS LAST, info.frameInterval DESC NULLS LAST,
+                   len(info.frames) DESC NULLS LAST) AS rn
         FROM match_timelines WHERE info IS NOT NULL)
     WHERE rn = 1),
 frames AS (SELECT match, unnest(info.frames) AS f FROM kept)"""
