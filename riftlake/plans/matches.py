@@ -9,9 +9,10 @@ from riftlake import schemas
 from riftlake.functions.scalar import epoch_ms_to_date, game_patch, seconds_to_minutes
 from riftlake.plans.documents import KEPT_MATCHES_SQL, KEPT_PARTICIPANTS_SQL, fetched_matches, match_participants
 
-# Relative standard deviation of the distinct-count sketches. At 2% the 95% interval of the
-# estimate stays within 5% of the true count.
-DISTINCT_RSD = 0.02
+# Relative standard deviation of the distinct-count sketch. At 1% the 95% interval of the
+# estimate is about 2% wide, so small groups (tens of values, where one hash collision is
+# several percent) also stay within 5% of the true count.
+DISTINCT_RSD = 0.01
 
 # Accuracy of the percentile sketch: the rank error is at most n / accuracy.
 PERCENTILE_ACCURACY = 10_000

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from riftlake.operators.dedup import greatest_first, latest_per_key, then_greatest
 from riftlake.plans.documents import (KEPT_MATCHES_SQL, KEPT_PARTICIPANTS_SQL, LISTED_SQL, TRACKED_SQL, fetched_matches,
                                       listed_ids, match_participants, tracked_players)
-from riftlake.plans.matches import DISTINCT_RSD
 
 
 def _puuid():
@@ -199,9 +198,15 @@ def listed_match_ids(snapshots: DataFrame) -> DataFrame:
 
 
 def approx_distinct_matches_per_player(snapshots: DataFrame) -> DataFrame:
-    """Approximate distinct match ids each player's snapshots have listed."""
-    return listed_ids(snapshots).groupBy("puuid").agg(
-        F.approx_count_distinct("match", DISTINCT_RSD).alias("matches"))
+    """Distinct match ids each player's snapshots have listed, counted exactly.
+
+    A distinct-count sketch pays off for few large groups. Grouped by player there are many
+    small groups: every map task would hold a fixed-size sketch buffer (kilobytes) per
+    player it sees, more than the player's distinct ids themselves. The exact count runs as
+    a two-phase aggregation: distinct (player, id) pairs are reduced in each map task before
+    the shuffle, then counted per player.
+    """
+    return listed_ids(snapshots).groupBy("puuid").agg(F.count_distinct("match").alias("matches"))
 
 
 # Reference SQL (DuckDB dialect) of the exact reports above, for tests.
