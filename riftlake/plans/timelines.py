@@ -21,40 +21,57 @@ def kept_timelines(timelines: DataFrame, columns: list[Column]) -> DataFrame:
     fetched, then the greatest game id, interval and frame count."""
     projected = timelines.where(F.col("info").isNotNull()).select(
         "match", "extracted_at", F.col("info.gameId").alias("__game"),
-        F.col("info.frameInterval").alias("__interval"), F.size("info.frames").alias("__frames"), *columns)
+        F.col("info.frameInterval").alias("__interval"), F.size("info.frames.timestamp").alias("__frames"), *columns)
     kept = latest_per_key(projected, ["match"], [greatest_first("extracted_at"),
                                                  *then_greatest("__game", "__interval", "__frames")])
     return kept.drop("extracted_at", "__game", "__interval", "__frames")
 
 
+def _gold_arrays() -> list[Column]:
+    """Per-frame arrays of the timestamp and of each slot's `totalGold` (`s<slot>_totalGold`).
+
+    Selecting leaves through the frame array lets Parquet read only those leaves."""
+    return [F.col("info.frames.timestamp").alias("ts"),
+            *[F.col(f"info.frames.participantFrames.`{slot}`.totalGold").alias(f"s{slot}_totalGold")
+              for slot in schemas.PARTICIPANT_SLOTS]]
+
+
 def _side_total(frame: Column, slots: tuple[str, ...]) -> Column:
     """Sum of the non-null `totalGold` of the given slots; null when all are null."""
-    values = F.filter(F.array(*[frame["participantFrames"][slot]["totalGold"] for slot in slots]),
-                      lambda v: v.isNotNull())
+    values = F.filter(F.array(*[frame[f"s{slot}_totalGold"] for slot in slots]), lambda v: v.isNotNull())
     return F.when(F.size(values) > 0, F.aggregate(values, F.lit(0).cast("long"), lambda acc, v: acc + v))
 
 
 def timeline_gold_diff(timelines: DataFrame) -> DataFrame:
     """Team gold at every frame of each match and the difference between the teams."""
-    kept = kept_timelines(timelines, [F.col("info.frames").alias("frames")])
-    frames = kept.select("match", F.explode("frames").alias("__f")).where(F.col("__f.timestamp").isNotNull())
-    sides = frames.select(
-        "match", F.col("__f.timestamp").alias("timestamp"),
+    kept = kept_timelines(timelines, _gold_arrays())
+    names = [c for c in kept.columns if c != "match"]
+    frames = kept.select("match", F.explode(F.arrays_zip(*[F.col(n) for n in names])).alias("__f"))
+    sides = frames.where(F.col("__f.ts").isNotNull()).select(
+        "match", F.col("__f.ts").alias("timestamp"),
         _side_total(F.col("__f"), TEAM_100_SLOTS).alias("gold_100"),
         _side_total(F.col("__f"), TEAM_200_SLOTS).alias("gold_200"))
     return sides.withColumn("gold_diff", F.col("gold_100") - F.col("gold_200"))
 
 
 def timeline_participant_curves(timelines: DataFrame) -> DataFrame:
-    """Long-format curves: one row per match, frame and participant slot with a frame."""
-    kept = kept_timelines(timelines, [F.col("info.frames").alias("frames")])
-    frames = kept.select("match", F.explode("frames").alias("__f"))
+    """Long-format curves: one row per match, frame and participant slot with a frame.
+
+    Each slot's frames are read as one array aligned with the frame timestamps; a slot is
+    present in a frame when its frame struct is not null.
+    """
+    arrays = [F.col("info.frames.timestamp").alias("ts"),
+              *[F.col(f"info.frames.participantFrames.`{slot}`").alias(f"s{slot}")
+                for slot in schemas.PARTICIPANT_SLOTS]]
+    kept = kept_timelines(timelines, arrays)
+    names = [c for c in kept.columns if c != "match"]
+    frames = kept.select("match", F.explode(F.arrays_zip(*[F.col(n) for n in names])).alias("__f"))
     slots = F.array(*[
         F.struct(F.lit(int(slot)).alias("participant"),
-                 *[F.col("__f.participantFrames")[slot][name].alias(name) for name in CURVE_FIELDS],
-                 F.col("__f.participantFrames")[slot].isNotNull().alias("__present"))
+                 *[F.col(f"__f.s{slot}.{name}").alias(name) for name in CURVE_FIELDS],
+                 F.col(f"__f.s{slot}").isNotNull().alias("__present"))
         for slot in schemas.PARTICIPANT_SLOTS])
-    rows = frames.select("match", F.col("__f.timestamp").alias("timestamp"),
+    rows = frames.select("match", F.col("__f.ts").alias("timestamp"),
                          F.explode(F.filter(slots, lambda s: s["__present"])).alias("__s"))
     return rows.select("match", "timestamp", "__s.participant", *[f"__s.{name}" for name in CURVE_FIELDS])
 
