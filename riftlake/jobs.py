@@ -537,11 +537,19 @@ def match_documents_from_json(spark: SparkSession, path: str) -> DataFrame:
     return _summary(silver_plans.silver_match_detail(docs), schemas.SILVER_MATCH_FLAT)
 
 
-def snapshots_from_json(spark: SparkSession, path: str) -> DataFrame:
-    """Snapshot documents from JSON lines with an inferred schema; malformed lines are kept
-    with their text in `_corrupt_record`."""
+def snapshots_from_json(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
+    """Lands snapshot documents from JSON lines, with an inferred schema, as a Parquet table.
+
+    Malformed lines are kept with their text in `_corrupt_record` (a null column when every
+    line parsed). The parsed rows are written to `target` (default: a fresh folder under the
+    checkpoint folder) and the table is returned: Spark cannot answer a query on raw JSON
+    that reads only the corrupt-record column, and the landed table can.
+    """
     docs = scan_json_inferred(spark, path)
-    return docs.select("summoner_detail", "summoner_data", "matches", "extracted_at", CORRUPT_COLUMN)
+    if CORRUPT_COLUMN not in docs.columns:
+        docs = docs.withColumn(CORRUPT_COLUMN, F.lit(None).cast("string"))
+    landed = docs.select("summoner_detail", "summoner_data", "matches", "extracted_at", CORRUPT_COLUMN)
+    return _publish(landed, target or workspace(spark, "landed-snapshots"), ())
 
 
 def match_ids_from_day_folders(spark: SparkSession, path: str) -> DataFrame:
