@@ -339,6 +339,11 @@ def champion_win_rates(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return match_plans.champion_win_rates(_documents(spark, bronze_dir))
 
 
+def champion_ban_rates(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Bans per champion and the share of matches where it was banned."""
+    return match_plans.champion_ban_rates(_documents(spark, bronze_dir))
+
+
 def objective_first_win_rate(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """How often the team that took each objective first won."""
     return match_plans.objective_first_win_rate(_documents(spark, bronze_dir))

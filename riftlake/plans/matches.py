@@ -107,6 +107,23 @@ def fetch_lag_by_day(documents: DataFrame) -> DataFrame:
     return lags.groupBy("lag_days").agg(F.count(F.lit(1)).alias("matches"))
 
 
+def champion_ban_rates(documents: DataFrame) -> DataFrame:
+    """Per banned champion: ban entries, matches where either team banned it, and the share
+    of kept matches with that ban.
+
+    A negative champion id is the collector's marker for a skipped ban and is not a ban.
+    The number of kept matches is an uncorrelated scalar subquery: Spark computes it once and
+    uses it as a value, so no join or single-task window is needed.
+    """
+    kept = fetched_matches(documents, [F.col("info.teams.bans").alias("bans")])
+    bans = (kept.select("match", F.explode(F.flatten("bans")).alias("__b"))
+            .select("match", F.col("__b.championId").alias("championId"))
+            .where(F.col("championId") >= 0))
+    matches_kept = kept.select(F.count(F.lit(1))).scalar()
+    return (bans.groupBy("championId")
+            .agg(F.count(F.lit(1)).alias("bans"), F.count_distinct("match").alias("matches_banned"))
+            .withColumn("ban_rate", F.col("matches_banned") / matches_kept))
+
 # Reference SQL (DuckDB dialect) of the exact reports above, for tests.
 
 CHAMPION_WIN_RATES_SQL = f"""
@@ -165,3 +182,14 @@ SELECT (first_day - CAST(make_timestamp(gameCreation * 1000) AS DATE))::INTEGER
        count(*)::BIGINT AS matches
 FROM per_match GROUP BY 1
 """
+
+CHAMPION_BAN_RATES_SQL = f"""
+WITH {KEPT_MATCHES_SQL},
+bans AS (
+    SELECT match, b.championId AS championId FROM (
+        SELECT match, unnest(flatten(list_transform(info.teams, lambda t: t.bans))) AS b FROM kept)
+    WHERE b.championId >= 0)
+SELECT championId, count(*)::BIGINT AS bans, count(DISTINCT match)::BIGINT AS matches_banned,
+       count(DISTINCT match)::DOUBLE / (SELECT count(*) FROM kept) AS ban_rate
+FROM bans GROUP BY championId
+"""

@@ -23,6 +23,7 @@ REPORTS = {
     "summoner_name_changes": (jobs.summoner_name_changes, players.SUMMONER_NAME_CHANGES_SQL),
     "listed_match_ids": (jobs.listed_match_ids, players.LISTED_MATCH_IDS_SQL),
     "champion_win_rates": (jobs.champion_win_rates, matches.CHAMPION_WIN_RATES_SQL),
+    "champion_ban_rates": (jobs.champion_ban_rates, matches.CHAMPION_BAN_RATES_SQL),
     "objective_first_win_rate": (jobs.objective_first_win_rate, matches.OBJECTIVE_FIRST_WIN_RATE_SQL),
     "match_team_objectives": (jobs.match_team_objectives, matches.MATCH_TEAM_OBJECTIVES_SQL),
     "game_duration_by_patch": (jobs.game_duration_by_patch, matches.GAME_DURATION_BY_PATCH_SQL),
