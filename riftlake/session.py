@@ -15,6 +15,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Adaptive coalescing merges shuffle partitions smaller than this. Partitioned writes of
+    # small tables otherwise collapse into one task that writes every folder in turn; large
+    # shuffles have partitions far above this size and are unaffected.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
 }
@@ -30,6 +34,12 @@ def build_session(app_name: str = "riftlake", master: str | None = None,
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if listing not in (conf or {}):
+        # Listing a partitioned table starts one task per folder up to this bound; tables
+        # written by day or by player have thousands of small folders, and a few tasks per
+        # core list them faster than one task each.
+        spark.conf.set(listing, str(max(16, 2 * spark.sparkContext.defaultParallelism)))
     return spark
 
 
