@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def select_nested(df: DataFrame, paths: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Lifts struct leaves to columns named after the leaf (`a.b.c` becomes `c`)."""
+def select_nested(df: DataFrame, paths: Sequence[str], expand: Sequence[str] = (),
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """Lifts struct leaves to columns named after the leaf (`a.b.c` becomes `c`), then every
+    field of each struct in `expand`, then the `keep` columns, in that order."""
     cols = [F.col(path).alias(path.split(".")[-1]) for path in paths]
-    return df.select(*cols, *keep)
+    return df.select(*cols, *[f"{name}.*" for name in expand], *keep)
 
 
 def expand_struct(df: DataFrame, structs: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -516,21 +517,40 @@ def refresh_lakehouse(spark: SparkSession, bronze_dir: str, lake_dir: str | None
     """The whole refresh as one application: the four silver jobs, then the two gold jobs
     over the written silver tables, then both warehouse tables.
 
-    Each layer starts only after the previous one is fully written, so a failure leaves
-    the later layers as they were. Returns the summary columns of the warehouse match table.
+    Jobs of one layer are independent and run as concurrent Spark jobs, so the cluster is
+    shared between them. Each layer starts only after the previous one is fully written, so
+    a failure leaves the later layers as they were. Returns the summary columns of the
+    warehouse match table.
     """
     lake = open_lake(spark, lake_dir, "lakehouse", warehouse_url)
-    silver_summoner_detail(spark, bronze_dir, lake.root, now=now)
-    silver_summoner_matches(spark, bronze_dir, lake.root)
-    silver_match_detail(spark, bronze_dir, lake.root)
-    silver_mastery(spark, bronze_dir, lake.root)
+    _run_together([
+        lambda: silver_summoner_detail(spark, bronze_dir, lake.root, now=now),
+        lambda: silver_summoner_matches(spark, bronze_dir, lake.root),
+        lambda: silver_match_detail(spark, bronze_dir, lake.root),
+        lambda: silver_mastery(spark, bronze_dir, lake.root),
+    ])
 
     gold_players = gold_summoner_from_silver(spark, lake.silver_summoner, lake.gold_summoner)
     silver_matches = scan_table(spark, lake.silver_match, schema=schemas.SILVER_MATCH)
     gold_matches = write_gold_match(spark, silver_matches, lake.gold_match)
 
-    publish_summoner_detail(spark, gold_players, lake.jdbc_url)
-    return _summary(publish_match_detail(spark, gold_matches, lake.jdbc_url), schemas.WAREHOUSE_MATCH_SUMMARY)
+    published = _run_together([
+        lambda: publish_summoner_detail(spark, gold_players, lake.jdbc_url),
+        lambda: publish_match_detail(spark, gold_matches, lake.jdbc_url),
+    ])
+    return _summary(published[1], schemas.WAREHOUSE_MATCH_SUMMARY)
+
+
+def _run_together(steps: list) -> list:
+    """Runs independent steps as concurrent Spark jobs and waits for all of them.
+
+    Results come back in order. If any step fails, its error is raised after every step
+    has finished, so the next layer never starts on a partial one.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        wait(futures)
+    return [future.result() for future in futures]
 
 
 # File formats.

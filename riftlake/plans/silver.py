@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riftlake import schemas
-from riftlake.functions.nested import explode_values, select_numeric_key
+from riftlake.functions.nested import expand_struct, explode_values, select_nested, select_numeric_key
 from riftlake.functions.scalar import stamp_time
 from riftlake.operators.dedup import greatest_first, latest_per_key, then_greatest
 from riftlake.operators.joins import join_known_keys
@@ -29,12 +29,9 @@ GAMES_PLAYED = "wins + losses"
 def silver_summoner_rows(snapshots: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
     """Every snapshot as a silver player row: five profile fields, the ladder entry, the day
     and the run's audit time. A missing ladder entry gives nulls."""
-    return snapshots.select(
-        *[F.col(f"summoner_detail.{name}").alias(name) for name in PROFILE_FIELDS],
-        "summoner_data.*",
-        "extracted_at",
-        stamp_time(now).alias("ingested_at"),
-    )
+    stamped = snapshots.withColumn("ingested_at", stamp_time(now))
+    return select_nested(stamped, [f"summoner_detail.{name}" for name in PROFILE_FIELDS],
+                         expand=["summoner_data"], keep=["extracted_at", "ingested_at"])
 
 
 def newest_snapshot_per_account(rows: DataFrame) -> DataFrame:
@@ -82,7 +79,7 @@ def silver_match_detail(documents: DataFrame) -> DataFrame:
 
     `participants` and `teams` stay nested arrays; a null `info` gives null columns.
     """
-    return documents.select("info.*", "match", "extracted_at")
+    return expand_struct(documents, ["info"], keep=["match", "extracted_at"])
 
 
 def silver_mastery(mastery: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -93,7 +90,7 @@ def silver_mastery(mastery: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def summoner_flat_history(snapshots: DataFrame) -> DataFrame:
     """Every snapshot flattened to its seventeen profile and ladder fields and the day."""
-    return snapshots.select("summoner_detail.*", "summoner_data.*", "extracted_at")
+    return expand_struct(snapshots, ["summoner_detail", "summoner_data"], keep=["extracted_at"])
 
 
 def summoner_profile(documents: DataFrame) -> DataFrame:
