@@ -14,19 +14,27 @@ def _col(column: str | Column) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def _utc_wall_time(seconds: Column) -> Column:
+    """Epoch seconds as a timestamp without time zone holding the UTC wall-clock time.
+
+    Built by adding seconds to the epoch, so the session time zone plays no part."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", seconds, epoch)
+
+
 def epoch_ms_to_text(column: str | Column) -> Column:
-    """Epoch milliseconds as `yyyy-MM-dd HH:mm:ss` in the session time zone.
+    """Epoch milliseconds as `yyyy-MM-dd HH:mm:ss` in UTC, whatever the session time zone.
 
     The milliseconds are divided by 1000 and truncated toward zero, so -1 gives
     `1970-01-01 00:00:00`; null stays null.
     """
     seconds = (_col(column) / F.lit(1000)).cast("long")
-    return F.from_unixtime(seconds, TEXT_TIME_FORMAT)
+    return F.date_format(_utc_wall_time(seconds), TEXT_TIME_FORMAT)
 
 
 def epoch_ms_to_date(column: str | Column) -> Column:
-    """Calendar day (in the session time zone) of epoch milliseconds."""
-    return F.to_date(F.timestamp_millis(_col(column)))
+    """UTC calendar day of epoch milliseconds, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(_col(column) / F.lit(86_400_000)).cast("int"))
 
 
 def seconds_to_minutes(column: str | Column) -> Column:

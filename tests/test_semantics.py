@@ -238,3 +238,16 @@ def test_validation_reasons_follow_rule_order(spark):
     docs = docs.withColumn("match", F.when(F.col("match") == "BR1_9", "BR1_8").otherwise(F.col("match")))
     got = {r.match: r.reason for r in quality.bronze_match_validation(docs).collect()}
     assert got == {"BR1_2": "null_info", "BR1_3": "no_participants", "BR1_8": "id_mismatch"}
+
+
+def test_times_do_not_depend_on_the_session_time_zone(spark):
+    df = spark.createDataFrame([(1700000000999,), (-1,), (1767225599999,)], "ms bigint")
+    from riftlake.functions.scalar import epoch_ms_to_date
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        got = [(r[0], r[1].isoformat()) for r in df.select(epoch_ms_to_text("ms"), epoch_ms_to_date("ms")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [("2023-11-14 22:13:20", "2023-11-14"), ("1970-01-01 00:00:00", "1969-12-31"),
+                   ("2025-12-31 23:59:59", "2025-12-31")]
