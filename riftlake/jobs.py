@@ -385,6 +385,11 @@ def mastery_champion_totals(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return mastery_plans.mastery_champion_totals(tables.mastery(spark, bronze_dir))
 
 
+def win_rate_by_mastery_level(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Win rate by the player's mastery level of the champion, as of the game day."""
+    return mastery_plans.win_rate_by_mastery_level(tables.mastery(spark, bronze_dir), _documents(spark, bronze_dir))
+
+
 def mastery_untracked_players(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Mastery of players no snapshot knows, which the silver mastery job drops."""
     return mastery_plans.mastery_untracked_players(tables.mastery(spark, bronze_dir), _snapshots(spark, bronze_dir))
@@ -420,6 +425,11 @@ def timeline_gold_diff(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return timeline_plans.timeline_gold_diff(tables.timelines(spark, bronze_dir))
 
 
+def gold_lead_win_rate(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """How often the team ahead in gold at 15 minutes wins, by lead size."""
+    return timeline_plans.gold_lead_win_rate(tables.timelines(spark, bronze_dir), _documents(spark, bronze_dir))
+
+
 def timeline_participant_curves(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Per-participant progress curves from timeline frames."""
     return timeline_plans.timeline_participant_curves(tables.timelines(spark, bronze_dir))

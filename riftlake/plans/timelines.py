@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riftlake import schemas
 from riftlake.operators.dedup import greatest_first, latest_per_key, then_greatest
+from riftlake.plans.documents import KEPT_MATCHES_SQL, fetched_matches
 
 # Participant slots of each team in a timeline frame.
 TEAM_100_SLOTS = ("1", "2", "3", "4", "5")
@@ -111,3 +112,51 @@ WITH {KEPT_TIMELINES_SQL}
        {", ".join(f'f.participantFrames."{slot}".{name} AS {name}' for name in CURVE_FIELDS)}
 FROM frames WHERE f.participantFrames."{slot}" IS NOT NULL"""
     for slot in schemas.PARTICIPANT_SLOTS)
+
+
+# Time into the game at which the gold lead is read, in milliseconds.
+LEAD_AT_MS = 15 * 60 * 1000
+
+# Width of the gold-lead buckets.
+LEAD_BUCKET = 1000
+
+
+def gold_lead_win_rate(timelines: DataFrame, documents: DataFrame) -> DataFrame:
+    """How often the team ahead in gold at 15 minutes wins, by size of the lead.
+
+    The lead is read at the first frame at or after 15 minutes; matches without such a
+    frame, without a lead (equal or unknown gold) or without a fetched document are left
+    out. The frame is chosen by an aggregation per match before the join, so the join sees
+    one row per match on each side.
+    """
+    frames = timeline_gold_diff(timelines).where(F.col("timestamp") >= LEAD_AT_MS)
+    leads = (frames.groupBy("match").agg(F.min_by("gold_diff", "timestamp").alias("gold_diff"))
+             .where(F.col("gold_diff").isNotNull() & (F.col("gold_diff") != 0)))
+    results = fetched_matches(documents, [F.col("info.teams").alias("teams")])
+    joined = leads.join(results, "match").select(
+        F.when(F.col("gold_diff") > 0, F.lit(100)).otherwise(F.lit(200)).alias("leader"),
+        (F.floor(F.abs(F.col("gold_diff")) / LEAD_BUCKET) * LEAD_BUCKET).cast("long").alias("lead_bucket"),
+        "teams")
+    won = F.exists("teams", lambda t: (t["teamId"] == F.col("leader")) & F.coalesce(t["win"], F.lit(False)))
+    return (joined.groupBy("lead_bucket")
+            .agg(F.count(F.lit(1)).alias("matches"), F.count_if(won).alias("leader_wins"))
+            .withColumn("win_rate", F.col("leader_wins") / F.col("matches")))
+
+
+GOLD_LEAD_WIN_RATE_SQL = f"""
+WITH diffs AS ({TIMELINE_GOLD_DIFF_SQL}),
+leads AS (
+    SELECT match, gold_diff FROM (
+        SELECT match, gold_diff, row_number() OVER (PARTITION BY match ORDER BY timestamp) AS rn
+        FROM diffs WHERE timestamp >= {LEAD_AT_MS})
+    WHERE rn = 1 AND gold_diff IS NOT NULL AND gold_diff <> 0),
+{KEPT_MATCHES_SQL.strip()},
+scored AS (
+    SELECT CAST(floor(abs(l.gold_diff) / {LEAD_BUCKET}) * {LEAD_BUCKET} AS BIGINT) AS lead_bucket,
+           len(list_filter(k.info.teams, lambda t: t.teamId = CASE WHEN l.gold_diff > 0 THEN 100 ELSE 200 END
+                                                   AND coalesce(t.win, false))) > 0 AS won
+    FROM leads l JOIN kept k ON k.match = l.match)
+SELECT lead_bucket, count(*)::BIGINT AS matches, count(*) FILTER (WHERE won)::BIGINT AS leader_wins,
+       (count(*) FILTER (WHERE won))::DOUBLE / count(*) AS win_rate
+FROM scored GROUP BY lead_bucket
+"""

@@ -24,6 +24,8 @@ REPORTS = {
     "listed_match_ids": (jobs.listed_match_ids, players.LISTED_MATCH_IDS_SQL),
     "champion_win_rates": (jobs.champion_win_rates, matches.CHAMPION_WIN_RATES_SQL),
     "champion_ban_rates": (jobs.champion_ban_rates, matches.CHAMPION_BAN_RATES_SQL),
+    "win_rate_by_mastery_level": (jobs.win_rate_by_mastery_level, mastery.WIN_RATE_BY_MASTERY_LEVEL_SQL),
+    "gold_lead_win_rate": (jobs.gold_lead_win_rate, timelines.GOLD_LEAD_WIN_RATE_SQL),
     "objective_first_win_rate": (jobs.objective_first_win_rate, matches.OBJECTIVE_FIRST_WIN_RATE_SQL),
     "match_team_objectives": (jobs.match_team_objectives, matches.MATCH_TEAM_OBJECTIVES_SQL),
     "game_duration_by_patch": (jobs.game_duration_by_patch, matches.GAME_DURATION_BY_PATCH_SQL),
@@ -79,7 +81,8 @@ def test_writer_matches_reference_sql(spark, data_root, name, scale):
     assert ok, message
 
 
-@pytest.mark.parametrize("name", ["champion_win_rates", "player_recent_form", "duo_partners", "timeline_gold_diff"])
+@pytest.mark.parametrize("name", ["champion_win_rates", "player_recent_form", "duo_partners", "timeline_gold_diff",
+                                  "win_rate_by_mastery_level", "gold_lead_win_rate"])
 def test_report_matches_reference_sql_at_sf001(spark, data_root, name):
     job, sql = REPORTS[name]
     data_dir = f"{data_root}/sf0.01"
