@@ -112,8 +112,6 @@ def timeline_participant_frames(timelines: DataFrame, participant: str = "1") ->
     return timelines.select("match", "extracted_at", frames.alias(f"frames_{participant}"))
 
 
-SILVER_MATCH_INFO_COLUMNS = tuple(f.name for f in schemas.MATCH_INFO.fields)
-
 
 # Reference SQL (DuckDB dialect) of the silver transforms, for tests.
 

@@ -16,7 +16,7 @@ from riftlake.plans import gold, players, quality, silver
 from riftlake.sources.jdbc import embedded_warehouse_url, read_jdbc, write_jdbc
 from riftlake.sources.tables import scan_table, table_exists, write_table
 from riftlake.streaming.match_stream import run_match_stream
-from tests.builders import (documents_frame, full_roster, match_document, participant, snapshot,
+from tests.builders import (documents_frame, full_roster, match_document, snapshot,
                             snapshots_frame, team)
 
 
