@@ -66,8 +66,17 @@ def bronze_summoner_validation(snapshots: DataFrame) -> DataFrame:
 
 def duplicate_document_report(documents: DataFrame) -> DataFrame:
     """Match and fetch day groups holding more than one document, and whether all copies
-    are identical (null `info` equal to null)."""
-    groups = documents.groupBy("match", "extracted_at").agg(
+    are identical (null `info` equal to null).
+
+    Copies are counted from the key columns alone; only groups with copies have their
+    documents compared, so the shuffle carries whole documents for duplicates only.
+    """
+    keys = ["match", "extracted_at"]
+    repeated = (documents.select(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+                .where(F.col("copies") > 1))
+    copies = documents.join(repeated.select(*keys), [documents[k].eqNullSafe(repeated[k]) for k in keys],
+                            "left_semi")
+    compared = copies.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count("info").alias("__fetched"),
         F.min("info").alias("__low"),
@@ -75,7 +84,7 @@ def duplicate_document_report(documents: DataFrame) -> DataFrame:
     )
     identical = (F.col("__fetched") == 0) | (
         (F.col("__fetched") == F.col("copies")) & (F.col("__low") == F.col("__high")))
-    return groups.where(F.col("copies") > 1).select("match", "extracted_at", "copies", identical.alias("identical"))
+    return compared.select(*keys, "copies", identical.alias("identical"))
 
 
 def match_redelivery_report(documents: DataFrame) -> DataFrame:
