@@ -20,19 +20,19 @@ from pyspark.sql import types as T
 
 from riftlake import schemas
 from riftlake.operators import preview, stats
+from riftlake.operators.merge import merge_insert_by_key, merge_insert_guarded
 from riftlake.plans import gold as gold_plans
 from riftlake.plans import mastery as mastery_plans
 from riftlake.plans import matches as match_plans
 from riftlake.plans import players as player_plans
 from riftlake.plans import quality as quality_plans
 from riftlake.plans import replay as replay_plans
-from riftlake.plans import timelines as timeline_plans
 from riftlake.plans import silver as silver_plans
+from riftlake.plans import timelines as timeline_plans
 from riftlake.plans import warehouse as warehouse_plans
 from riftlake.session import workspace
 from riftlake.sources import tables
 from riftlake.sources.jdbc import embedded_warehouse_url, read_jdbc, write_jdbc
-from riftlake.operators.merge import merge_insert_by_key, merge_insert_guarded
 from riftlake.sources.json import (CORRUPT_COLUMN, scan_json_inferred, scan_json_schema, scan_json_tree,
                                    scan_partition_columns)
 from riftlake.sources.tables import scan_table, write_parquet_once, write_table
@@ -528,9 +528,11 @@ def refresh_lakehouse(spark: SparkSession, bronze_dir: str, lake_dir: str | None
     over the written silver tables, then both warehouse tables.
 
     Jobs of one layer are independent and run as concurrent Spark jobs, so the cluster is
-    shared between them. Each layer starts only after the previous one is fully written, so
-    a failure leaves the later layers as they were. Returns the summary columns of the
-    warehouse match table.
+    shared between them. The silver jobs each scan the snapshot collection, but each reads a
+    different set of nested columns (profile and ladder fields, match lists, summoner ids),
+    so together they read about what one scan of all columns would. Each layer starts only
+    after the previous one is fully written, so a failure leaves the later layers as they
+    were. Returns the summary columns of the warehouse match table.
     """
     lake = open_lake(spark, lake_dir, "lakehouse", warehouse_url)
     _run_together([
