@@ -251,3 +251,16 @@ def test_times_do_not_depend_on_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [("2023-11-14 22:13:20", "2023-11-14"), ("1970-01-01 00:00:00", "1969-12-31"),
                    ("2025-12-31 23:59:59", "2025-12-31")]
+
+
+def test_stream_in_bounded_batches_inserts_each_match_once(spark, scratch):
+    source, target, ckpt = f"{scratch}/bronze", f"{scratch}/stream", f"{scratch}/ckpt"
+    for day in ("2026-01-03", "2026-01-01", "2026-01-02"):
+        documents_frame(spark, [match_document("BR1_1", day, full_roster(), []),
+                                match_document(f"BR1_{day[-1]}0", day, full_roster(), [])]).coalesce(1).write.mode(
+            "append").parquet(source)
+    run_match_stream(spark, source, target, ckpt, max_files_per_trigger=1)
+    rows = spark.read.parquet(target).collect()
+    assert sorted(r.match for r in rows) == ["BR1_1", "BR1_10", "BR1_20", "BR1_30"]
+    batches = [name for name in os.listdir(f"{ckpt}/commits") if not name.startswith(".")]
+    assert len(batches) == 3
