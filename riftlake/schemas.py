@@ -21,7 +21,7 @@ SUMMONER_DETAIL = T.StructType([
     T.StructField("summonerLevel", T.LongType()),
 ])
 
-# Ladder entry of a player, as collected from the league endpoint.
+# Ladder entry of a player, as collected from the ranked-ladder endpoint.
 SUMMONER_DATA = T.StructType([
     T.StructField("freshBlood", T.BooleanType()),
     T.StructField("hotStreak", T.BooleanType()),
