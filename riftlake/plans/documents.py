@@ -21,6 +21,19 @@ from riftlake.operators.dedup import greatest_first, latest_per_key, then_greate
 DOCUMENT_ORDER_FIELDS = (*schemas.GAME_FIELDS, "platformId")
 
 
+def fetched_documents_from_silver(silver: DataFrame) -> DataFrame:
+    """The fetched documents of the silver match table, back in document shape (`info`,
+    `match`, `extracted_at`), so the reports over fetched matches can read the silver table
+    instead of bronze. A row is fetched when any info column is set. Reading
+    `info.participants.kills` through the rebuilt struct still reads only that leaf."""
+    names = [f.name for f in schemas.MATCH_INFO.fields]
+    # An array is null exactly when the array of one of its leaves is, and testing the leaf
+    # keeps the scan pruned to the leaves a report reads.
+    probes = {"participants": "participants.participantId", "teams": "teams.teamId"}
+    fetched = silver.where(F.greatest(*[F.col(probes.get(name, name)).isNotNull() for name in names]))
+    return fetched.select(F.struct(*[F.col(name) for name in names]).alias("info"), "match", "extracted_at")
+
+
 def fetched_matches(documents: DataFrame, columns: Sequence[Column]) -> DataFrame:
     """One row per match with a fetched document (non-null `info`), with `match` and the
     given columns, taken from the match's latest fetched document (then the greatest game

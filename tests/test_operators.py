@@ -94,3 +94,15 @@ def test_declared_participant_schema_is_sorted_and_complete():
     names = [f.name for f in schemas.PARTICIPANT.fields]
     assert names == sorted(names) and len(names) == 121
     assert len(schemas.PARTICIPANT_SCALARS) == 119 and len(schemas.GOLD_MATCH_COLUMNS) == 144
+
+
+def test_reports_read_the_silver_table_like_bronze(spark, data_root):
+    from riftlake.plans import matches, silver
+    from riftlake.plans.documents import fetched_documents_from_silver
+    from riftlake.sources import tables
+    from tests.oracle import normalized
+
+    bronze = tables.match_documents(spark, f"{data_root}/odd")
+    via_silver = fetched_documents_from_silver(silver.silver_match_detail(bronze))
+    for report in (matches.champion_win_rates, matches.objective_first_win_rate, matches.game_duration_by_patch):
+        assert normalized(report(via_silver).collect()) == normalized(report(bronze).collect())

@@ -42,3 +42,18 @@ def test_nested_columns_are_pruned_at_the_scan(spark, data_root):
 def test_preview_is_a_top_k_not_a_global_sort(spark, data_root):
     plan = _plan(jobs.preview_rows(spark, f"{data_root}/sf0.001"))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_reports_over_the_silver_table_read_only_needed_leaves(spark, data_root, scratch):
+    from riftlake import schemas
+    from riftlake.plans import matches, silver
+    from riftlake.plans.documents import fetched_documents_from_silver
+    from riftlake.sources import tables
+    from riftlake.sources.tables import scan_table
+
+    silver.silver_match_detail(tables.match_documents(spark, f"{data_root}/sf0.001")).write.parquet(
+        f"{scratch}/silver")
+    table = scan_table(spark, f"{scratch}/silver", schema=schemas.SILVER_MATCH)
+    plan = _plan(matches.champion_win_rates(fetched_documents_from_silver(table)))
+    text = " ".join(line for line in plan.splitlines() if "ReadSchema" in line)
+    assert "championName" in text and "goldSpent" not in text and "objectives" not in text
