@@ -138,7 +138,9 @@ def player_recent_form(snapshots: DataFrame, documents: DataFrame) -> DataFrame:
 
     Identical snapshots (same player, day and distinct list) are computed once and their
     row repeated, so a player collected many times a day costs one evaluation per list.
-    A listed match counts as won or lost from the first slot the player fills in it.
+    Each listed id is joined once to its kept match, which carries the roster's ids and
+    results as arrays. The player's first slot in that roster decides won or lost, read
+    in place without exploding the roster.
     """
     distinct_ids = F.array_sort(F.array_distinct(F.filter("matches", lambda x: x.isNotNull())))
     lists = (snapshots
@@ -147,12 +149,12 @@ def player_recent_form(snapshots: DataFrame, documents: DataFrame) -> DataFrame:
              .groupBy("puuid", "extracted_at", "ids").agg(F.count(F.lit(1)).alias("copies")))
     entries = lists.select("puuid", "extracted_at", "ids", "copies", F.explode_outer("ids").alias("match"))
 
-    kept = fetched_matches(documents, []).withColumn("fetched", F.lit(True))
-    slots = match_participants(documents, ["puuid", "win"], with_slot=True)
-    first_result = (slots.where(F.col("puuid").isNotNull()).groupBy("match", "puuid")
-                    .agg(F.min_by("win", "slot").alias("won")))
-    scored = (entries.join(kept, "match", "left")
-              .join(first_result, ["match", "puuid"], "left"))
+    kept = fetched_matches(documents, [F.col("info.participants.puuid").alias("slot_puuid"),
+                                       F.col("info.participants.win").alias("slot_win")])
+    scored = entries.join(kept.withColumn("fetched", F.lit(True)), "match", "left")
+    slots = F.arrays_zip("slot_puuid", "slot_win")
+    first_slot = F.try_element_at(F.filter(slots, lambda s: s["slot_puuid"] == F.col("puuid")), F.lit(1))
+    scored = scored.withColumn("won", first_slot["slot_win"])
     counts = scored.groupBy("puuid", "extracted_at", "ids", "copies").agg(
         F.count("match").alias("listed"),
         F.count_if(F.col("fetched")).alias("fetched"),
