@@ -285,6 +285,11 @@ def player_daily_snapshot(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return player_plans.player_daily_snapshot(_snapshots(spark, bronze_dir))
 
 
+def ladder_daily_change(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Day-over-day ladder movement of each player."""
+    return player_plans.ladder_daily_change(_snapshots(spark, bronze_dir))
+
+
 def ladder_progress(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Games won and lost by each player between its first and last collection."""
     return player_plans.ladder_progress(_snapshots(spark, bronze_dir))

@@ -45,6 +45,24 @@ def player_daily_snapshot(snapshots: DataFrame) -> DataFrame:
     ])
 
 
+def ladder_daily_change(snapshots: DataFrame) -> DataFrame:
+    """Day-over-day ladder movement of each player: league points, wins and losses against
+    the player's previous collection day, and the days between the two.
+
+    Built on one snapshot per player and day, so the window per player holds one row per
+    collection day however many snapshots a day has. A player's first day has null changes.
+    """
+    daily = player_daily_snapshot(snapshots)
+    previous = Window.partitionBy("puuid").orderBy("extracted_at")
+    return daily.select(
+        "puuid", "extracted_at", "leaguePoints",
+        (F.col("leaguePoints") - F.lag("leaguePoints").over(previous)).alias("points_change"),
+        (F.col("wins") - F.lag("wins").over(previous)).alias("wins_change"),
+        (F.col("losses") - F.lag("losses").over(previous)).alias("losses_change"),
+        F.date_diff("extracted_at", F.lag("extracted_at").over(previous)).alias("days_since_previous"),
+    )
+
+
 def ladder_progress(snapshots: DataFrame) -> DataFrame:
     """Wins and losses gained by each player between its first and last collection.
 
@@ -356,3 +374,14 @@ WITH {LISTED_SQL}
 SELECT match, min(extracted_at) AS first_listed, count(DISTINCT puuid)::BIGINT AS players
 FROM listed GROUP BY match
 """
+
+LADDER_DAILY_CHANGE_SQL = f"""
+WITH daily AS ({PLAYER_DAILY_SNAPSHOT_SQL})
+SELECT puuid, extracted_at, leaguePoints,
+       leaguePoints - lag(leaguePoints) OVER w AS points_change,
+       wins - lag(wins) OVER w AS wins_change,
+       losses - lag(losses) OVER w AS losses_change,
+       CAST(extracted_at - lag(extracted_at) OVER w AS INTEGER) AS days_since_previous
+FROM daily
+WINDOW w AS (PARTITION BY puuid ORDER BY extracted_at)
+"""

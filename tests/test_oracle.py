@@ -14,6 +14,7 @@ REPORTS = {
     "latest_summoner_state": (jobs.latest_summoner_state, players.LATEST_SUMMONER_STATE_SQL),
     "player_daily_snapshot": (jobs.player_daily_snapshot, players.PLAYER_DAILY_SNAPSHOT_SQL),
     "ladder_progress": (jobs.ladder_progress, players.LADDER_PROGRESS_SQL),
+    "ladder_daily_change": (jobs.ladder_daily_change, players.LADDER_DAILY_CHANGE_SQL),
     "player_match_history": (jobs.player_match_history, players.PLAYER_MATCH_HISTORY_SQL),
     "player_champion_summary": (jobs.player_champion_summary, players.PLAYER_CHAMPION_SUMMARY_SQL),
     "player_lane_profile": (jobs.player_lane_profile, players.PLAYER_LANE_PROFILE_SQL),

@@ -19,7 +19,7 @@ REPORTS = [
     jobs.match_redelivery_report, jobs.untracked_match_ids, jobs.orphan_match_documents,
     jobs.match_roster_conflicts, jobs.timeline_gold_diff, jobs.timeline_participant_curves,
     jobs.table_partition_stats, jobs.preview_rows, jobs.timeline_participant_frames,
-    jobs.win_rate_by_mastery_level, jobs.gold_lead_win_rate,
+    jobs.win_rate_by_mastery_level, jobs.gold_lead_win_rate, jobs.ladder_daily_change,
 ]
 
 
