@@ -86,10 +86,10 @@ def open_lake(spark: SparkSession, lake_dir: str | None, name: str, warehouse_ur
     return Lake(lake_dir or workspace(spark, name), warehouse_url)
 
 
-def _publish(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+def _publish(df: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True) -> DataFrame:
     """Writes `df` as a table replacing `path` and returns the table read back."""
     schema = df.schema
-    write_table(df, path, partition_by)
+    write_table(df, path, partition_by, rebalance=rebalance)
     return scan_table(df.sparkSession, path, schema=schema)
 
 
@@ -168,7 +168,8 @@ def _silver_matches(spark: SparkSession, bronze_dir: str) -> DataFrame:
 def write_gold_match(spark: SparkSession, silver: DataFrame, gold_path: str, teams: str = "all",
                      per_day: bool = False, partition_by: Sequence[str] = ("extracted_at",)) -> DataFrame:
     """Replaces the gold match table built from silver match rows; returns all 144 columns."""
-    return _publish(gold_plans.gold_match(silver, teams=teams, per_day=per_day), gold_path, partition_by)
+    rows = gold_plans.gold_match(silver, teams=teams, per_day=per_day, rebalance_on=partition_by)
+    return _publish(rows, gold_path, partition_by, rebalance=False)
 
 
 def _gold_match_job(spark: SparkSession, bronze_dir: str, lake_dir: str | None, teams: str, per_day: bool,
@@ -207,13 +208,13 @@ def gold_match_append_new(spark: SparkSession, silver: DataFrame, gold_path: str
     if tables.table_exists(spark, gold_path):
         existing = spark.read.parquet(gold_path).select("match")
         fresh = gold_plans.new_match_documents(silver, existing)
-        rows = gold_plans.gold_match(fresh)
+        rows = gold_plans.gold_match(fresh, rebalance_on=partition_by)
         schema = rows.schema
-        write_table(rows, gold_path, partition_by, mode="append")
+        write_table(rows, gold_path, partition_by, mode="append", rebalance=False)
     else:
-        rows = gold_plans.gold_match(silver)
+        rows = gold_plans.gold_match(silver, rebalance_on=partition_by)
         schema = rows.schema
-        write_table(rows, gold_path, partition_by)
+        write_table(rows, gold_path, partition_by, rebalance=False)
     return scan_table(spark, gold_path, schema=schema)
 
 

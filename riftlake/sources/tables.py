@@ -70,15 +70,16 @@ def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
-                mode: str = "overwrite") -> None:
+                mode: str = "overwrite", rebalance: bool = True) -> None:
     """Writes a lake table, replacing it by default.
 
     Rows are rebalanced on the partition columns first, so that each partition folder gets
     few files; adaptive execution splits a hot partition value over several tasks instead
-    of sending all of its rows to one.
+    of sending all of its rows to one. Pass `rebalance=False` when the rows were already
+    rebalanced on those columns earlier in the plan.
     """
     partition_by = list(partition_by)
-    if partition_by:
+    if partition_by and rebalance:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format(fmt)
     if partition_by:

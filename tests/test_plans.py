@@ -57,3 +57,16 @@ def test_reports_over_the_silver_table_read_only_needed_leaves(spark, data_root,
     plan = _plan(matches.champion_win_rates(fetched_documents_from_silver(table)))
     text = " ".join(line for line in plan.splitlines() if "ReadSchema" in line)
     assert "championName" in text and "goldSpent" not in text and "objectives" not in text
+
+
+def test_gold_match_shuffles_documents_not_crossed_rows(spark, data_root):
+    from riftlake.plans import gold, silver
+    from riftlake.sources import tables
+
+    silver_rows = silver.silver_match_detail(tables.match_documents(spark, f"{data_root}/sf0.001"))
+    plan = _plan(gold.gold_match(silver_rows, rebalance_on=["extracted_at"])).split("\n\n(1)")[0]
+    lines = [line.strip(" +-:") for line in plan.splitlines()]
+    exchanges = [i for i, line in enumerate(lines) if line.startswith("Exchange")]
+    generates = [i for i, line in enumerate(lines) if line.startswith("Generate")]
+    assert len(exchanges) == 2
+    assert max(generates) < min(exchanges)
