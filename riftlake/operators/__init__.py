@@ -1,0 +1 @@
+"""Reusable relational operators: keyed deduplication, joins, insert-only merges, statistics."""

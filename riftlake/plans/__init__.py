@@ -1,0 +1 @@
+"""DataFrame plans of the lake: silver, gold and warehouse transforms and the reports."""

@@ -1,0 +1 @@
+"""Incremental ingest of bronze documents with Structured Streaming."""
