@@ -106,3 +106,11 @@ def test_reports_read_the_silver_table_like_bronze(spark, data_root):
     via_silver = fetched_documents_from_silver(silver.silver_match_detail(bronze))
     for report in (matches.champion_win_rates, matches.objective_first_win_rate, matches.game_duration_by_patch):
         assert normalized(report(via_silver).collect()) == normalized(report(bronze).collect())
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch):
+    from riftlake.__main__ import _jobs, main
+
+    assert {"refresh_lakehouse", "champion_win_rates", "gold_match"} <= set(_jobs())
+    assert main(["champion_win_rates", f"{data_root}/sf0.001", "--output", f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").columns == ["championName", "gameMode", "games", "wins", "win_rate"]
