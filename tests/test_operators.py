@@ -114,3 +114,11 @@ def test_command_line_runs_a_job(spark, data_root, scratch):
     assert {"refresh_lakehouse", "champion_win_rates", "gold_match"} <= set(_jobs())
     assert main(["champion_win_rates", f"{data_root}/sf0.001", "--output", f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").columns == ["championName", "gameMode", "games", "wins", "win_rate"]
+
+
+def test_work_folders_live_under_the_checkpoint_root_and_are_fresh(spark):
+    from riftlake.session import checkpoint_root, workspace
+
+    root = checkpoint_root(spark)
+    first, second = workspace(spark, "job"), workspace(spark, "job")
+    assert first.startswith(f"{root}/riftlake/job-") and first != second
