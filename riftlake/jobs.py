@@ -548,9 +548,11 @@ def refresh_lakehouse(spark: SparkSession, bronze_dir: str, lake_dir: str | None
         lambda: silver_mastery(spark, bronze_dir, lake.root),
     ])
 
-    gold_players = gold_summoner_from_silver(spark, lake.silver_summoner, lake.gold_summoner)
     silver_matches = scan_table(spark, lake.silver_match, schema=schemas.SILVER_MATCH)
-    gold_matches = write_gold_match(spark, silver_matches, lake.gold_match)
+    gold_players, gold_matches = _run_together([
+        lambda: gold_summoner_from_silver(spark, lake.silver_summoner, lake.gold_summoner),
+        lambda: write_gold_match(spark, silver_matches, lake.gold_match),
+    ])
 
     published = _run_together([
         lambda: publish_summoner_detail(spark, gold_players, lake.jdbc_url),
