@@ -41,6 +41,11 @@ def embedded_warehouse_url(folder: str) -> str:
     """JDBC URL of an embedded Derby database stored in `folder`.
 
     Embedded Derby runs inside the driver's JVM and opens no port; it suits single-machine
-    runs. A cluster publishes to a warehouse server by passing its URL instead.
+    runs on a local folder (a `file:` URI is accepted). A cluster publishes to a warehouse
+    server by passing its URL instead.
     """
+    for prefix in ("file://", "file:"):
+        if folder.startswith(prefix):
+            folder = folder[len(prefix):]
+            break
     return f"jdbc:derby:{folder};create=true"
