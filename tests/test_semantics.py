@@ -264,3 +264,15 @@ def test_stream_in_bounded_batches_inserts_each_match_once(spark, scratch):
     assert sorted(r.match for r in rows) == ["BR1_1", "BR1_10", "BR1_20", "BR1_30"]
     batches = [name for name in os.listdir(f"{ckpt}/commits") if not name.startswith(".")]
     assert len(batches) == 3
+
+
+def test_failed_silver_step_leaves_later_layers_untouched(spark, data_root, scratch):
+    bronze, lake_dir = f"{scratch}/bronze", f"{scratch}/lake"
+    for name in ("summoner_snapshots", "match_details"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{bronze}/{name}.parquet")
+    with pytest.raises(AnalysisException):
+        jobs.refresh_lakehouse(spark, bronze, lake_dir)
+    lake = jobs.Lake(lake_dir)
+    assert os.path.exists(lake.silver_match)
+    assert not os.path.exists(lake.gold_match) and not os.path.exists(lake.gold_summoner)
+    assert not os.path.exists(lake.path("warehouse"))
