@@ -346,6 +346,11 @@ def champion_win_rates(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return match_plans.champion_win_rates(_documents(spark, bronze_dir))
 
 
+def champion_pick_rates(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Picks per champion and mode and the share of that mode's matches with the pick."""
+    return match_plans.champion_pick_rates(_documents(spark, bronze_dir))
+
+
 def champion_ban_rates(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Bans per champion and the share of matches where it was banned."""
     return match_plans.champion_ban_rates(_documents(spark, bronze_dir))

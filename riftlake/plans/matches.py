@@ -124,6 +124,24 @@ def champion_ban_rates(documents: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("bans"), F.count_distinct("match").alias("matches_banned"))
             .withColumn("ban_rate", F.col("matches_banned") / matches_kept))
 
+def champion_pick_rates(documents: DataFrame) -> DataFrame:
+    """Per champion and game mode: picks, matches where the champion was picked, and the
+    share of that mode's kept matches with the pick.
+
+    Participants with a null champion name are not picks. The matches of each mode are
+    counted separately and joined on the mode, a table of a few rows.
+    """
+    players = match_participants(documents, ["championName"], [F.col("info.gameMode").alias("gameMode")])
+    picks = (players.where(F.col("championName").isNotNull())
+             .groupBy("championName", "gameMode")
+             .agg(F.count(F.lit(1)).alias("picks"), F.count_distinct("match").alias("matches_picked")))
+    per_mode = (fetched_matches(documents, [F.col("info.gameMode").alias("gameMode")])
+                .groupBy("gameMode").agg(F.count(F.lit(1)).alias("__mode_matches")))
+    joined = picks.join(per_mode, picks["gameMode"].eqNullSafe(per_mode["gameMode"]))
+    return joined.select("championName", picks["gameMode"], "picks", "matches_picked",
+                         (F.col("matches_picked") / F.col("__mode_matches")).alias("pick_rate"))
+
+
 # Reference SQL (DuckDB dialect) of the exact reports above, for tests.
 
 CHAMPION_WIN_RATES_SQL = f"""
@@ -193,3 +211,14 @@ SELECT championId, count(*)::BIGINT AS bans, count(DISTINCT match)::BIGINT AS ma
        count(DISTINCT match)::DOUBLE / (SELECT count(*) FROM kept) AS ban_rate
 FROM bans GROUP BY championId
 """
+
+CHAMPION_PICK_RATES_SQL = f"""
+WITH {KEPT_PARTICIPANTS_SQL},
+per_mode AS (SELECT info.gameMode AS gameMode, count(*) AS mode_matches FROM kept GROUP BY 1),
+picks AS (
+    SELECT p.championName AS championName, gameMode, count(*)::BIGINT AS picks,
+           count(DISTINCT match)::BIGINT AS matches_picked
+    FROM parts WHERE p.championName IS NOT NULL GROUP BY 1, 2)
+SELECT championName, picks.gameMode, picks, matches_picked, matches_picked::DOUBLE / mode_matches AS pick_rate
+FROM picks JOIN per_mode ON picks.gameMode IS NOT DISTINCT FROM per_mode.gameMode
+"""

@@ -25,6 +25,7 @@ REPORTS = {
     "listed_match_ids": (jobs.listed_match_ids, players.LISTED_MATCH_IDS_SQL),
     "champion_win_rates": (jobs.champion_win_rates, matches.CHAMPION_WIN_RATES_SQL),
     "champion_ban_rates": (jobs.champion_ban_rates, matches.CHAMPION_BAN_RATES_SQL),
+    "champion_pick_rates": (jobs.champion_pick_rates, matches.CHAMPION_PICK_RATES_SQL),
     "win_rate_by_mastery_level": (jobs.win_rate_by_mastery_level, mastery.WIN_RATE_BY_MASTERY_LEVEL_SQL),
     "gold_lead_win_rate": (jobs.gold_lead_win_rate, timelines.GOLD_LEAD_WIN_RATE_SQL),
     "objective_first_win_rate": (jobs.objective_first_win_rate, matches.OBJECTIVE_FIRST_WIN_RATE_SQL),

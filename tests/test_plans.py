@@ -12,7 +12,7 @@ REPORTS = [
     jobs.latest_summoner_state, jobs.player_daily_snapshot, jobs.ladder_progress, jobs.player_match_history,
     jobs.player_champion_summary, jobs.player_lane_profile, jobs.duo_partners, jobs.player_recent_form,
     jobs.tracked_player_fetch_coverage, jobs.summoner_name_changes, jobs.listed_match_ids,
-    jobs.approx_distinct_matches_per_player, jobs.champion_win_rates, jobs.champion_ban_rates, jobs.objective_first_win_rate,
+    jobs.approx_distinct_matches_per_player, jobs.champion_win_rates, jobs.champion_ban_rates, jobs.champion_pick_rates, jobs.objective_first_win_rate,
     jobs.match_team_objectives, jobs.game_duration_by_patch, jobs.approx_distinct_players_per_day,
     jobs.approx_game_duration_quantiles, jobs.fetch_lag_by_day, jobs.mastery_latest_per_champion,
     jobs.mastery_champion_totals, jobs.mastery_untracked_players, jobs.duplicate_document_report,
