@@ -31,6 +31,7 @@ def _jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the arguments, runs the job and writes or shows its result."""
     available = _jobs()
     parser = argparse.ArgumentParser(prog="python -m riftlake", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(available))

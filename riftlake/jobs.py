@@ -79,10 +79,12 @@ class Lake:
 
     @property
     def jdbc_url(self) -> str:
+        """The warehouse URL given, else an embedded warehouse inside the lake folder."""
         return self.warehouse_url or embedded_warehouse_url(self.path("warehouse"))
 
 
 def open_lake(spark: SparkSession, lake_dir: str | None, name: str, warehouse_url: str | None = None) -> Lake:
+    """The lake at `lake_dir`, or at a fresh work folder named after `name` when it is None."""
     return Lake(lake_dir or workspace(spark, name), warehouse_url)
 
 

@@ -21,18 +21,22 @@ def read_bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The `summoner_snapshots` collection under `root`."""
     return read_bronze(spark, root, "summoner_snapshots")
 
 
 def match_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The `match_details` collection under `root`."""
     return read_bronze(spark, root, "match_details")
 
 
 def mastery(spark: SparkSession, root: str) -> DataFrame:
+    """The `champion_mastery` collection under `root`."""
     return read_bronze(spark, root, "champion_mastery")
 
 
 def timelines(spark: SparkSession, root: str) -> DataFrame:
+    """The `match_timelines` collection under `root`."""
     return read_bronze(spark, root, "match_timelines")
 
 
