@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -457,6 +457,24 @@ def table_partition_stats(spark: SparkSession, bronze_dir: str) -> DataFrame:
              "min_match", "max_match")
 
 
+def match_file_stats(spark: SparkSession, bronze_dir: str, lake_dir: str | None = None,
+                     partition_by: Sequence[str] = ("extracted_at",)) -> DataFrame:
+    """Writes the silver match table and returns per-file column statistics, as a table log
+    records them for data skipping: rows, min and max creation time and match id, and rows
+    without an end time. Files are labelled by fetch day and their ordinal within the day
+    (by file name), not by their storage path."""
+    lake = open_lake(spark, lake_dir, "match-file-stats")
+    silver = silver_plans.silver_match_detail(_documents(spark, bronze_dir))
+    write_table(silver.select(*schemas.SILVER_MATCH_FLAT), lake.silver_match, partition_by)
+    per_file = stats.file_stats(spark, lake.silver_match, ["gameCreation", "match"], ["gameEndTimestamp"])
+    with_day = per_file.withColumn("extracted_at", F.to_date(F.regexp_extract(
+        "file_path", "extracted_at=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), "yyyy-MM-dd"))
+    name = F.regexp_extract("file_path", "([^/]+)$", 1)
+    ordinal = F.row_number().over(Window.partitionBy("extracted_at").orderBy(name))
+    return with_day.select("extracted_at", ordinal.alias("file"), "rows", "min_gameCreation", "max_gameCreation",
+                           "null_gameEndTimestamp", "min_match", "max_match")
+
+
 def preview_rows(spark: SparkSession, bronze_dir: str, n: int = 20) -> DataFrame:
     """The `n` silver match rows with the latest creation time (ties go to the greatest
     match id, then the latest fetch day)."""

@@ -276,3 +276,15 @@ def test_failed_silver_step_leaves_later_layers_untouched(spark, data_root, scra
     assert os.path.exists(lake.silver_match)
     assert not os.path.exists(lake.gold_match) and not os.path.exists(lake.gold_summoner)
     assert not os.path.exists(lake.path("warehouse"))
+
+
+def test_file_statistics_add_up_to_the_partition_statistics(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    files = jobs.match_file_stats(spark, data_dir)
+    per_day = files.groupBy("extracted_at").agg(
+        F.sum("rows").alias("rows"), F.min("min_gameCreation").alias("min_gameCreation"),
+        F.max("max_gameCreation").alias("max_gameCreation"),
+        F.sum("null_gameEndTimestamp").alias("null_gameEndTimestamp"),
+        F.min("min_match").alias("min_match"), F.max("max_match").alias("max_match"))
+    expected = jobs.table_partition_stats(spark, data_dir)
+    assert sorted(map(tuple, per_day.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
