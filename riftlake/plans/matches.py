@@ -76,7 +76,12 @@ def game_duration_by_patch(documents: DataFrame) -> DataFrame:
 
 
 def approx_distinct_players_per_day(documents: DataFrame) -> DataFrame:
-    """Approximate distinct players per UTC day of game creation (HyperLogLog++ sketch)."""
+    """Approximate distinct players per UTC day of game creation (HyperLogLog++ sketch).
+
+    At 1% relative standard deviation about 95% of days are within 2% of the true count, and
+    small days can be off by a hash collision (one player). Each map task keeps one sketch
+    per day, so the shuffle carries a few kilobytes per day however many players there are.
+    """
     players = match_participants(documents, ["puuid"], [F.col("info.gameCreation").alias("gameCreation")])
     dated = players.where(F.col("puuid").isNotNull()).withColumn("day", epoch_ms_to_date("gameCreation"))
     return (dated.where(F.col("day").isNotNull()).groupBy("day")
