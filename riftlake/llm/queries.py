@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from riftlake.llm.decontaminate import contamination_report
 from riftlake.llm.exact_dedup import exact_duplicates
 from riftlake.llm.license_scan import license_report
+from riftlake.llm.packing import pack
 from riftlake.llm.secret_scan import secret_report
+from riftlake.llm.token_counts import section_token_counts
+from riftlake.llm.token_files import read_token_files, write_token_files
+from riftlake.llm.tokens import tokenizer_path
+from riftlake.session import workspace
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -36,3 +41,20 @@ def contamination(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group of equal texts: the one with the largest id."""
     return exact_duplicates(read(spark, folder, "documents"))
+
+
+def section_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens in every line of every document."""
+    return section_token_counts(read(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in training sequences of 4,096 tokens."""
+    return pack(read(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents as token files in a new work folder and reads them back."""
+    files = workspace(spark, "token-files")
+    write_token_files(read(spark, folder, "documents"), files, tokenizer_path("byte_bpe_50k.json"))
+    return read_token_files(spark, files)
