@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riftlake.llm.cutting_stock import pack_histogram
 from riftlake.llm.ranking import numbered
-from riftlake.llm.tokens import WORD_PIECES, PieceEncoder
+from riftlake.llm.tokens import WORD_PIECES, piece_encoder
 from riftlake.session import workspace
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -22,7 +22,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, i
                   text_col: str = "text") -> DataFrame:
     """Encodes every document, ends it with `end_id` and cuts it after every `capacity` ids."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(tokenizer, WORD_PIECES)
+        encoder = piece_encoder(tokenizer, WORD_PIECES)
         for batch in batches:
             rows = []
             for number, text in zip(batch["id"], batch["text"]):

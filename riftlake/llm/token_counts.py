@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riftlake.llm.tokens import BYTE_LEVEL_PIECES, PieceEncoder, byte_lengths
+from riftlake.llm.tokens import BYTE_LEVEL_PIECES, byte_lengths, piece_encoder
 
 RULES = ("most", "first")
 COUNTS = "doc_id long, field string, section int, start long, end long, n_tokens long, n_crossing long"
@@ -55,7 +55,7 @@ def section_token_counts(docs: DataFrame, tokenizer: str, fields: Sequence[str]
     names = list(fields)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(tokenizer, BYTE_LEVEL_PIECES)
+        encoder = piece_encoder(tokenizer, BYTE_LEVEL_PIECES)
         lengths = byte_lengths(encoder.tokenizer)
         for batch in batches:
             parts = []

@@ -24,7 +24,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riftlake.llm.tokens import BYTE_LEVEL_PIECES, PieceEncoder
+from riftlake.llm.tokens import BYTE_LEVEL_PIECES, piece_encoder
 
 HEAD, CHECK = struct.Struct("<QI"), struct.Struct("<I")
 NULL_ID = -2 ** 63
@@ -79,7 +79,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     `tokenizer` is a file that every executor can read. Returns the index.
     """
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(tokenizer, BYTE_LEVEL_PIECES)
+        encoder = piece_encoder(tokenizer, BYTE_LEVEL_PIECES)
         width = 2 if max(encoder.tokenizer.get_vocab_size() - 1, end_id) < 2 ** 16 else 4
         system, root = open_folder(folder)
         name = f"{uuid.uuid4().hex}.tokens"

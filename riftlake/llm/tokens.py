@@ -1,10 +1,10 @@
-"""Token ids of whole texts, encoding each distinct word once per batch."""
+"""Token ids of whole texts, encoding each distinct word once."""
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -12,12 +12,16 @@ from tokenizers import Tokenizer
 # White space as Unicode defines it; the split patterns of the tokenizers use the same.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
+# A word of letters that take one character in any normal form, before a space, a sign or the end.
+# Tokenizers always divide the text there; an apostrophe is left out, as it can start a token.
+PLAIN = rf"[A-Za-zÀ-ÖØ-öø-ÿ]++(?=[{SPACE}!-&(-/:-@\[-`{{-~]|\Z)"
+
 # Pieces that a byte-level vocabulary never joins: a word with the space before it, all but the
 # last character of a run of white space, and what is left of the run.
-BYTE_LEVEL_PIECES = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]"
+BYTE_LEVEL_PIECES = rf" ?{PLAIN}| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]"
 
-# For vocabularies that drop white space, words are all there is.
-WORD_PIECES = rf"[^{SPACE}]+"
+# For lower-case vocabularies that drop white space, words are all there is.
+WORD_PIECES = rf"{PLAIN}|[^{SPACE}]+"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -25,7 +29,15 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class PieceEncoder:
+def byte_characters() -> dict[int, str]:
+    """The character that byte-level vocabularies write for each byte: itself if it is visible, else
+    the next free one from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(256 + place) for place, byte in enumerate(hidden)}
+
+
+class PieceEncoder(dict):
     """Encodes texts as a `tokenizers` file does, without its special tokens.
 
     Natural text repeats its words, so each distinct piece is encoded once and looked up from then
@@ -34,30 +46,36 @@ class PieceEncoder:
     """
 
     def __init__(self, path: str, pieces: str, most_pieces: int = 400_000):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.tokenize = self.tokenizer.model.tokenize
         self.find_pieces = re.compile(pieces).findall
+        self.byte_level = pieces == BYTE_LEVEL_PIECES
+        self.characters = byte_characters()
         self.most_pieces = most_pieces
-        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of `text` as unsigned 32-bit little-endian integers."""
-        return np.frombuffer(self.encode_bytes(text), dtype="<u4")
-
-    def encode_bytes(self, text: str) -> bytes:
-        pieces = self.find_pieces(text)
-        self._learn(pieces)
-        return b"".join(map(self.known.__getitem__, pieces))
-
-    def _learn(self, pieces: Sequence[str]) -> None:
-        new = [piece for piece in set(pieces) if piece not in self.known]
-        if len(self.known) + len(new) > self.most_pieces:
-            self.known.clear()
-            new = list(set(pieces))
-        for begin in range(0, len(new), 10_000):
-            part = new[begin:begin + 10_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
+        return np.frombuffer(b"".join(map(self.__getitem__, self.find_pieces(text))), dtype="<u4")
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece.lstrip(" ").isalpha() and max(piece) <= "ÿ":
+            # One word with one spelling: the vocabulary's merges are all that is left to do.
+            word = piece if self.byte_level else piece.lower()
+            ids = [token.id for token in self.tokenize(word.encode().decode("latin-1").translate(self.characters))]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        if len(self) >= self.most_pieces:
+            self.clear()
+        self[piece] = data = np.array(ids, dtype="<u4").tobytes()
+        return data
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(path: str, pieces: str) -> PieceEncoder:
+    """The encoder of this process, kept from task to task with the pieces it knows."""
+    return PieceEncoder(path, pieces)
 
 
 def byte_lengths(tokenizer: Tokenizer) -> np.ndarray:
