@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riftlake.llm.decontaminate import contamination_report
 from riftlake.llm.exact_dedup import exact_duplicates
+from riftlake.llm.language_id import identify_languages
 from riftlake.llm.license_scan import license_report
 from riftlake.llm.packing import pack
 from riftlake.llm.secret_scan import secret_report
@@ -58,3 +59,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     files = workspace(spark, "token-files")
     write_token_files(read(spark, folder, "documents"), files, tokenizer_path("byte_bpe_50k.json"))
     return read_token_files(spark, files)
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones that are not held out."""
+    return identify_languages(read(spark, folder, "documents"))
