@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 # ASCII bytes other than letters become spaces; bytes of other characters stay.
@@ -25,3 +27,15 @@ def byte_grams(data: np.ndarray, longest: int, bits: int) -> np.ndarray:
         code = (code[:len(data) - length + 1] << np.uint64(8)) | data[length - 1:]
         parts.append(((code + np.uint64(length << 56)) * MIX >> np.uint64(64 - bits)).astype(np.int64))
     return np.concatenate(parts) if parts else np.empty(0, dtype=np.int64)
+
+
+def slot_counts(texts: Iterable[np.ndarray], bits: int) -> np.ndarray:
+    """How often each slot occurs in all of `texts`, counted a million slots at a time."""
+    total, waiting, size = np.zeros(1 << bits, dtype=np.int64), [], 0
+    for slots in texts:
+        waiting.append(slots)
+        size += len(slots)
+        if size >= 1_000_000:
+            total += np.bincount(np.concatenate(waiting), minlength=1 << bits)
+            waiting, size = [], 0
+    return total + np.bincount(np.concatenate(waiting), minlength=1 << bits) if waiting else total
