@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riftlake.llm.ngrams import byte_grams, letter_bytes
+from riftlake.llm.ngrams import byte_grams, letter_bytes, slot_counts
 
 UNKNOWN = "und"
 LONGEST, BITS = 3, 15  # byte n-grams up to this length, hashed to this many bits
@@ -31,6 +31,8 @@ class LanguageModel:
 def codewords(classes: int, longest: int = 63, seed: int = 0) -> np.ndarray:
     """A codeword per class. Up to six classes get every possible split into two sides, which keeps
     all codewords equally far apart; more get the best of several random codes."""
+    if classes < 2:
+        return np.ones((classes, 0), dtype=np.int8)  # nothing to tell apart
     if classes <= 6:
         splits = [(1, *rest) for rest in itertools.product((1, -1), repeat=classes - 1) if -1 in rest]
         return np.array(splits, dtype=np.int8).reshape(-1, classes).T
@@ -68,9 +70,9 @@ def gram_counts(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                total = totals.setdefault(lang, np.zeros(1 << BITS, dtype=np.int64))
-                total += np.bincount(byte_grams(letter_bytes(text), LONGEST, BITS), minlength=1 << BITS)
+            for lang, texts in batch.groupby("lang")["text"]:
+                grams = (byte_grams(letter_bytes(text), LONGEST, BITS) for text in texts)
+                totals[lang] = totals.get(lang, 0) + slot_counts(grams, BITS)
         for lang, total in totals.items():
             used = np.flatnonzero(total)
             yield pd.DataFrame({"lang": lang, "slot": used, "n": total[used]})

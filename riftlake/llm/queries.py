@@ -12,7 +12,9 @@ from riftlake.llm.decontaminate import contamination_report
 from riftlake.llm.exact_dedup import exact_duplicates
 from riftlake.llm.language_id import identify_languages
 from riftlake.llm.license_scan import license_report
+from riftlake.llm.ngram_jaccard import Similarity, near_duplicates
 from riftlake.llm.packing import pack
+from riftlake.llm.quality_sampling import sample_by_importance
 from riftlake.llm.secret_scan import secret_report
 from riftlake.llm.token_counts import section_token_counts
 from riftlake.llm.token_files import read_token_files, write_token_files
@@ -64,3 +66,15 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the labelled ones that are not held out."""
     return identify_languages(read(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles are at least 90 % similar."""
+    return near_duplicates(read(spark, folder, "documents"), Similarity(words=3, percent=90))
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents sampled to resemble those labelled as good and not toxic."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    good = labels.where("quality = 1 AND toxic = 0").select("doc_id")
+    return sample_by_importance(docs, docs.join(good, "doc_id", "left_semi"))
