@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riftlake.llm.ngrams import MIX, slot_counts
+from riftlake.session import workspace
 
 BITS = 16  # n-grams are hashed to this many bits
 
@@ -67,7 +68,10 @@ def sample_by_importance(docs: DataFrame, target: DataFrame, share: float = 0.8,
     temperature = 0.02  # spread of the noise, in log weight per n-gram
     weighed = (texts.select("id", weigh("text").alias("w")).select("id", "w.*")
                .withColumn("sample_key", F.col("log_weight") - temperature * F.log(-F.log(uniform))))
-    return top_share(weighed, "sample_key", share).withColumnRenamed("id", id_col)
+    # Written once, since finding the cut reads the keys several times.
+    path = f"{workspace(docs.sparkSession, 'quality')}/weights"
+    weighed.write.parquet(path)
+    return top_share(docs.sparkSession.read.parquet(path), "sample_key", share).withColumnRenamed("id", id_col)
 
 
 def top_share(rows: DataFrame, key: str, share: float, slices: int = 4096) -> DataFrame:
