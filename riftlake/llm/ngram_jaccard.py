@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riftlake.llm.components import connected_components
@@ -135,67 +135,77 @@ def shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInPandas(build, SETS)
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of `pairs` (`a`, `b`) whose whole sets are similar enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    common = F.size(F.array_intersect("left", "right"))
-    union = F.size("left") + F.size("right") - common
-    return pairs.join(left, "a").join(right, "b").where(common * 100 >= union * percent).select("a", "b")
+def enough_shared_keys(size_a: Column, size_b: Column, shared: Column, similarity: Similarity, boundary: int) -> Column:
+    """Whether two sets that share so many keys can be linked.
 
+    Linked sets have a least number of common n-grams. A set lists more of its rarest n-grams than it
+    may have of its own, and both sides order them alike, so the surplus is listed by both.
+    """
+    percent = F.lit(similarity.percent)
+    common = F.ceil(percent * (size_a + size_b) / (100 + similarity.percent))
 
-def near_duplicate_links(texts: DataFrame, lists: DataFrame, similarity: Similarity, folder: str,
-                         turns: int = 2) -> DataFrame | None:
-    """Components of the sets in `lists` (`key`, `id`, `size`), or None when no list has two sets.
+    def surplus(size: Column) -> Column:
+        return common - F.ceil(percent * size / 100) + 1
+
+    least = F.when(F.least(size_a, size_b) > boundary, F.least(surplus(size_a), surplus(size_b))).otherwise(1)
+    close = F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent
+    return close & (shared >= least)
 
-    A list of m similar sets holds m * m pairs, but m - 1 links join them. So each list first compares
-    its members with one of them only, a different one each turn. Members that are still in
-    different components after that are compared pair by pair, which leaves no link out.
-    """
-    spark = texts.sparkSession
-    if lists.isEmpty():
-        return None
-    # Whole sets are needed only for documents that share a list.
-    wanted = lists.select("id").distinct()
-    shingler_words = similarity.words
+
+def verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity, path: str) -> DataFrame:
+    """Those of `pairs` (`a`, `b`) whose whole sets are similar enough. Written under `path`."""
+    spark, words = texts.sparkSession, similarity.words
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler(shingler_words)
+        shingler = Shingler(words)
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "shingles": [shingler(t).view(np.int64) for t in batch["text"]]})
 
-    (texts.join(wanted, "id", "left_semi").mapInPandas(build, "id long, shingles array<long>")
-     .dropDuplicates(["id"]).write.parquet(f"{folder}/sets"))
-    sets = spark.read.parquet(f"{folder}/sets")
-
-    components, edges = None, None
-    for turn in range(turns + 1):
-        open_lists = lists.withColumn("component", F.col("id"))
-        if components is not None:
-            open_lists = (lists.join(components, F.col("id") == F.col("node"), "left")
-                          .select("key", "id", "size", F.coalesce("component", "id").alias("component")))
-        by_key = Window.partitionBy("key")
-        open_lists = (open_lists.withColumn("low", F.min("component").over(by_key))
-                      .withColumn("high", F.max("component").over(by_key)).where("low < high"))
-        if turn < turns:
-            rank = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-            order = F.struct(rank.alias("rank"), "id", "size", "component")
-            pairs = (open_lists.withColumn("first", F.min(order).over(by_key))
-                     .select("id", "size", "component", F.col("first.id").alias("other"),
-                             F.col("first.size").alias("other_size"), F.col("first.component").alias("other_component")))
-        else:
-            other = open_lists.select("key", F.col("id").alias("other"), F.col("size").alias("other_size"),
-                                      F.col("component").alias("other_component"))
-            pairs = open_lists.join(other, "key").where("id < other")
-        close = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * similarity.percent
-        pairs = (pairs.where((F.col("component") != F.col("other_component")) & close)
-                 .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-        linked(pairs, sets, similarity.percent).write.parquet(f"{folder}/links-{turn}")
-        found = spark.read.parquet(f"{folder}/links-{turn}")
-        if not found.isEmpty():
-            edges = found if edges is None else edges.union(found)
-            components = connected_components(edges, f"{folder}/components-{turn}")
-    return components
+    pairs.write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
+    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    texts.join(wanted, "id", "left_semi").mapInPandas(build, "id long, shingles array<long>").write.parquet(f"{path}/sets")
+    sets = spark.read.parquet(f"{path}/sets")
+    common = F.size(F.array_intersect("left", "right"))
+    union = F.size("left") + F.size("right") - common
+    (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+     .where(common * 100 >= union * similarity.percent).select("a", "b").write.parquet(f"{path}/links"))
+    return spark.read.parquet(f"{path}/links")
+
+
+def link_components(texts: DataFrame, sets: DataFrame, lists: DataFrame, similarity: Similarity,
+                    folder: str) -> DataFrame:
+    """Components (`node`, `component`) of all links between sets in `lists` (`key`, `id`, `size`).
+
+    A list of m similar sets holds m * m pairs, but m - 1 links join them. So each list first compares
+    its members with two of them only. Members that are still in different components after that
+    are compared pair by pair, which leaves no link out.
+    """
+    boundary, by_key = similarity.boundary(), Window.partitionBy("key")
+    firsts = lists
+    for turn, rank in enumerate((F.col("id"), F.xxhash64("id"))):
+        firsts = firsts.withColumn(f"first{turn}", F.min(F.struct(rank.alias("rank"), "id")).over(by_key)["id"])
+    pairs = (firsts.select("id", F.explode(F.array("first0", "first1")).alias("other")).where("id != other")
+             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    listed = sets.select("id", "size", "keys")
+    shared = F.size(F.array_intersect("keys_a", "keys_b"))
+    pairs = (pairs.join(listed.toDF("a", "size_a", "keys_a"), "a").join(listed.toDF("b", "size_b", "keys_b"), "b")
+             .where(enough_shared_keys(F.col("size_a"), F.col("size_b"), shared, similarity, boundary)).select("a", "b"))
+    links = verified(pairs, texts, similarity, f"{folder}/first")
+    components = connected_components(links, f"{folder}/first/components")
+
+    rest = (lists.join(components, F.col("id") == F.col("node"), "left")
+            .select("key", "id", "size", F.coalesce("component", "id").alias("component"))
+            .withColumn("low", F.min("component").over(by_key)).withColumn("high", F.max("component").over(by_key))
+            .where("low < high").drop("low", "high"))
+    pairs = (rest.toDF("key", "a", "size_a", "component_a").join(rest.toDF("key", "b", "size_b", "component_b"), "key")
+             .where((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
+                    & enough_shared_keys(F.col("size_a"), F.col("size_b"), F.lit(2 ** 40), similarity, boundary))
+             .groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("shared"))
+             .where(enough_shared_keys(F.col("size_a"), F.col("size_b"), F.col("shared"), similarity, boundary))
+             .select("a", "b"))
+    more = verified(pairs, texts, similarity, f"{folder}/rest")
+    return components if more.isEmpty() else connected_components(links.union(more), f"{folder}/rest/components")
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id",
@@ -219,15 +229,14 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_c
     copies = members.where("id != first").select("id")
     entries = (without_ids(sets.where("id IS NOT NULL"), copies, "id")
                .select("id", "size", F.explode("keys").alias("key")))
-    by_key = Window.partitionBy("key")
-    (entries.withColumn("low", F.min("id").over(by_key)).withColumn("high", F.max("id").over(by_key))
-     .where("low < high").select("key", "id", "size").write.parquet(f"{folder}/lists"))
-    components = near_duplicate_links(texts, spark.read.parquet(f"{folder}/lists"), similarity, folder)
-    if components is None:
-        found = members.withColumn("component_id", F.col("first"))
-    else:
-        found = (members.join(components, F.col("first") == F.col("node"), "left")
-                 .withColumn("component_id", F.coalesce("component", "first")))
+    # An entry stays if the next smaller or next larger set of its list is close enough in size.
+    in_order = Window.partitionBy("key").orderBy("size", "id")
+    near = ((F.lag("size").over(in_order) * 100 >= F.col("size") * similarity.percent)
+            | (F.col("size") * 100 >= F.lead("size").over(in_order) * similarity.percent))
+    entries.withColumn("near", near).where("near").drop("near").select("key", "id", "size").write.parquet(f"{folder}/lists")
+    components = link_components(texts, sets, spark.read.parquet(f"{folder}/lists"), similarity, folder)
+    found = (members.join(components, F.col("first") == F.col("node"), "left")
+             .withColumn("component_id", F.coalesce("component", "first")))
     component = F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id")
     return found.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), component)
 
