@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 
 from riftlake import jobs
@@ -38,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("bronze_dir")
     parser.add_argument("--lake", dest="lake_dir")
     parser.add_argument("--warehouse-url")
+    parser.add_argument("--warehouse-options", help="file of user, password and driver, as a JSON object")
     parser.add_argument("--now", help="audit time of the run, as ISO text in UTC")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20)
@@ -49,6 +51,9 @@ def main(argv: list[str] | None = None) -> int:
     accepted = inspect.signature(fn).parameters
     options = {key: value for key, value in (("lake_dir", args.lake_dir), ("warehouse_url", args.warehouse_url),
                                             ("now", args.now)) if value is not None and key in accepted}
+    if args.warehouse_options and "warehouse_options" in accepted:
+        with open(args.warehouse_options) as file:  # a file, so that no password shows in a process list
+            options["warehouse_options"] = json.load(file)
     result = fn(spark, args.bronze_dir, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

@@ -7,8 +7,6 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TEXT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 
 def _col(column: str | Column) -> Column:
     return F.col(column) if isinstance(column, str) else column
@@ -29,7 +27,8 @@ def epoch_ms_to_text(column: str | Column) -> Column:
     `1970-01-01 00:00:00`; null stays null.
     """
     seconds = (_col(column) / F.lit(1000)).cast("long")
-    return F.date_format(_utc_wall_time(seconds), TEXT_TIME_FORMAT)
+    # A cast, unlike date_format, does not go through the session time zone and its clock changes.
+    return _utc_wall_time(seconds).cast("string")
 
 
 def epoch_ms_to_date(column: str | Column) -> Column:

@@ -10,7 +10,7 @@ starts at the written files.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
@@ -32,7 +32,7 @@ from riftlake.plans import timelines as timeline_plans
 from riftlake.plans import warehouse as warehouse_plans
 from riftlake.session import workspace
 from riftlake.sources import tables
-from riftlake.sources.jdbc import embedded_warehouse_url, read_jdbc, write_jdbc
+from riftlake.sources.jdbc import column_bounds, embedded_warehouse_url, read_jdbc, write_jdbc
 from riftlake.sources.json import (CORRUPT_COLUMN, scan_json_inferred, scan_json_schema, scan_json_tree,
                                    scan_partition_columns)
 from riftlake.sources.tables import scan_table, write_parquet_once, write_table
@@ -45,6 +45,10 @@ class Lake:
 
     root: str
     warehouse_url: str | None = None
+    # Options of the warehouse connection (`user`, `password`, `driver`) and the most connections
+    # that a publish or a read-back opens.
+    warehouse_options: Mapping[str, str] | None = None
+    warehouse_connections: int = 8
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
@@ -75,17 +79,17 @@ class Lake:
 
     @property
     def gold_match(self) -> str:
-        return self.path("gold/matchs")
+        return self.path("gold/matches")
 
-    @property
-    def jdbc_url(self) -> str:
-        """The warehouse URL given, else an embedded warehouse inside the lake folder."""
-        return self.warehouse_url or embedded_warehouse_url(self.path("warehouse"))
+    def jdbc_url(self, spark: SparkSession) -> str:
+        """The warehouse URL given, else, on a local master, an embedded warehouse in the lake folder."""
+        return self.warehouse_url or embedded_warehouse_url(spark, self.path("warehouse"))
 
 
-def open_lake(spark: SparkSession, lake_dir: str | None, name: str, warehouse_url: str | None = None) -> Lake:
+def open_lake(spark: SparkSession, lake_dir: str | None, name: str, warehouse_url: str | None = None,
+              warehouse_options: Mapping[str, str] | None = None) -> Lake:
     """The lake at `lake_dir`, or at a fresh work folder named after `name` when it is None."""
-    return Lake(lake_dir or workspace(spark, name), warehouse_url)
+    return Lake(lake_dir or workspace(spark, name), warehouse_url, warehouse_options)
 
 
 def _publish(df: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True) -> DataFrame:
@@ -174,10 +178,11 @@ def write_gold_match(spark: SparkSession, silver: DataFrame, gold_path: str, tea
     return _publish(rows, gold_path, partition_by, rebalance=False)
 
 
-def _gold_match_job(spark: SparkSession, bronze_dir: str, lake_dir: str | None, teams: str, per_day: bool,
-                    partition_by: Sequence[str]) -> DataFrame:
-    lake = open_lake(spark, lake_dir, "gold-match")
-    table = write_gold_match(spark, _silver_matches(spark, bronze_dir), lake.gold_match, teams, per_day, partition_by)
+def _gold_match_job(spark: SparkSession, bronze_dir: str, lake_dir: str | None, variant: str, teams: str,
+                    per_day: bool, partition_by: Sequence[str]) -> DataFrame:
+    # Each variant has a table of its own, so building one never replaces another.
+    path = open_lake(spark, lake_dir, "gold-match").gold_match + variant
+    table = write_gold_match(spark, _silver_matches(spark, bronze_dir), path, teams, per_day, partition_by)
     return _summary(table, schemas.GOLD_MATCH_SUMMARY)
 
 
@@ -185,19 +190,19 @@ def gold_match(spark: SparkSession, bronze_dir: str, lake_dir: str | None = None
                partition_by: Sequence[str] = ("extracted_at",)) -> DataFrame:
     """Writes the gold match table (one document per match, participants crossed with both
     teams, 144 columns) and returns its summary columns."""
-    return _gold_match_job(spark, bronze_dir, lake_dir, "all", False, partition_by)
+    return _gold_match_job(spark, bronze_dir, lake_dir, "", "all", False, partition_by)
 
 
 def gold_match_by_day(spark: SparkSession, bronze_dir: str, lake_dir: str | None = None,
                       partition_by: Sequence[str] = ("extracted_at",)) -> DataFrame:
     """As `gold_match`, keeping one document per match and fetch day."""
-    return _gold_match_job(spark, bronze_dir, lake_dir, "all", True, partition_by)
+    return _gold_match_job(spark, bronze_dir, lake_dir, "_by_day", "all", True, partition_by)
 
 
 def gold_match_own_team(spark: SparkSession, bronze_dir: str, lake_dir: str | None = None,
                         partition_by: Sequence[str] = ("extracted_at",)) -> DataFrame:
     """As `gold_match`, pairing each participant only with its own team's objectives."""
-    return _gold_match_job(spark, bronze_dir, lake_dir, "own", False, partition_by)
+    return _gold_match_job(spark, bronze_dir, lake_dir, "_own_team", "own", False, partition_by)
 
 
 def gold_match_append_new(spark: SparkSession, silver: DataFrame, gold_path: str,
@@ -238,35 +243,47 @@ def gold_summoner(spark: SparkSession, bronze_dir: str, lake_dir: str | None = N
 
 # Warehouse jobs.
 
-def publish_match_detail(spark: SparkSession, gold: DataFrame, url: str, table: str = "match_detail") -> DataFrame:
-    """Replaces the warehouse match table with the converted gold rows; returns it read back."""
-    write_jdbc(warehouse_plans.warehouse_match_detail(gold), url, table)
-    return read_jdbc(spark, url, table)
+def publish_match_detail(spark: SparkSession, gold: DataFrame, url: str, table: str = "match_detail",
+                         options: Mapping[str, str] | None = None, connections: int = 8) -> DataFrame:
+    """Replaces the warehouse match table with the converted gold rows; returns it read back.
+
+    At most `connections` connections are open at a time, for writing as for reading back.
+    """
+    write_jdbc(warehouse_plans.warehouse_match_detail(gold), url, table, options, connections)
+    return read_jdbc(spark, url, table, options, "gameId", column_bounds(gold, "gameId"), connections)
 
 
 def publish_summoner_detail(spark: SparkSession, gold: DataFrame, url: str,
-                            table: str = "summoner_detail") -> DataFrame:
+                            table: str = "summoner_detail", options: Mapping[str, str] | None = None,
+                            connections: int = 8) -> DataFrame:
     """Replaces the warehouse player table with the gold player rows; returns it read back."""
-    write_jdbc(warehouse_plans.warehouse_summoner_detail(gold), url, table)
-    return read_jdbc(spark, url, table)
+    write_jdbc(warehouse_plans.warehouse_summoner_detail(gold), url, table, options, connections)
+    return read_jdbc(spark, url, table, options, "summonerLevel", column_bounds(gold, "summonerLevel"), connections)
 
 
 def warehouse_match_detail(spark: SparkSession, bronze_dir: str, lake_dir: str | None = None,
-                           warehouse_url: str | None = None) -> DataFrame:
+                           warehouse_url: str | None = None,
+                           warehouse_options: Mapping[str, str] | None = None) -> DataFrame:
     """Builds the gold match table and publishes it to the warehouse; returns the summary
     columns of the warehouse table."""
-    lake = open_lake(spark, lake_dir, "warehouse-match", warehouse_url)
+    lake = open_lake(spark, lake_dir, "warehouse-match", warehouse_url, warehouse_options)
+    url = lake.jdbc_url(spark)
     gold = write_gold_match(spark, _silver_matches(spark, bronze_dir), lake.gold_match)
-    return _summary(publish_match_detail(spark, gold, lake.jdbc_url), schemas.WAREHOUSE_MATCH_SUMMARY)
+    published = publish_match_detail(spark, gold, url, options=lake.warehouse_options,
+                                     connections=lake.warehouse_connections)
+    return _summary(published, schemas.WAREHOUSE_MATCH_SUMMARY)
 
 
 def warehouse_summoner_detail(spark: SparkSession, bronze_dir: str, lake_dir: str | None = None,
                               now: dt.datetime | str | None = None,
-                              warehouse_url: str | None = None) -> DataFrame:
+                              warehouse_url: str | None = None,
+                              warehouse_options: Mapping[str, str] | None = None) -> DataFrame:
     """Builds the gold player table and publishes it to the warehouse; returns it read back."""
-    lake = open_lake(spark, lake_dir, "warehouse-summoner", warehouse_url)
+    lake = open_lake(spark, lake_dir, "warehouse-summoner", warehouse_url, warehouse_options)
+    url = lake.jdbc_url(spark)
     gold = gold_summoner(spark, bronze_dir, lake.root, now=now)
-    return publish_summoner_detail(spark, gold, lake.jdbc_url)
+    return publish_summoner_detail(spark, gold, url, options=lake.warehouse_options,
+                                   connections=lake.warehouse_connections)
 
 # Reports over the bronze collections. Each reads only the collections it needs.
 
@@ -459,14 +476,15 @@ def table_partition_stats(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 def match_file_stats(spark: SparkSession, bronze_dir: str, lake_dir: str | None = None,
                      partition_by: Sequence[str] = ("extracted_at",)) -> DataFrame:
-    """Writes the silver match table and returns per-file column statistics, as a table log
+    """Writes the flat columns of the silver match table and returns per-file column statistics, as a table log
     records them for data skipping: rows, min and max creation time and match id, and rows
     without an end time. Files are labelled by fetch day and their ordinal within the day
     (by file name), not by their storage path."""
     lake = open_lake(spark, lake_dir, "match-file-stats")
     silver = silver_plans.silver_match_detail(_documents(spark, bronze_dir))
-    write_table(silver.select(*schemas.SILVER_MATCH_FLAT), lake.silver_match, partition_by)
-    per_file = stats.file_stats(spark, lake.silver_match, ["gameCreation", "match"], ["gameEndTimestamp"])
+    path = lake.path("silver/match/flat")  # the silver match table itself keeps its nested columns
+    write_table(silver.select(*schemas.SILVER_MATCH_FLAT), path, partition_by)
+    per_file = stats.file_stats(spark, path, ["gameCreation", "match"], ["gameEndTimestamp"])
     with_day = per_file.withColumn("extracted_at", F.to_date(F.regexp_extract(
         "file_path", "extracted_at=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), "yyyy-MM-dd"))
     name = F.regexp_extract("file_path", "([^/]+)$", 1)
@@ -548,13 +566,14 @@ def stream_match_detail(spark: SparkSession, bronze_dir: str, lake_dir: str | No
     returns the stream table's flat columns."""
     lake = open_lake(spark, lake_dir, "match-stream")
     target = lake.path("silver/stream/match/detail")
-    source = as_glob(f"{bronze_dir.rstrip('/')}/match_details.parquet")
-    run_match_stream(spark, source, target, lake.path("checkpoints/match-stream"), partition_by=partition_by)
+    source, fmt = tables.bronze_files(spark, bronze_dir, "match_details")
+    run_match_stream(spark, as_glob(source), target, lake.path("checkpoints/match-stream"), fmt, partition_by)
     return _summary(scan_table(spark, target, schema=schemas.SILVER_MATCH), schemas.SILVER_MATCH_FLAT)
 
 
 def refresh_lakehouse(spark: SparkSession, bronze_dir: str, lake_dir: str | None = None,
-                      now: dt.datetime | str | None = None, warehouse_url: str | None = None) -> DataFrame:
+                      now: dt.datetime | str | None = None, warehouse_url: str | None = None,
+                      warehouse_options: Mapping[str, str] | None = None) -> DataFrame:
     """The whole refresh as one application: the four silver jobs, then the two gold jobs
     over the written silver tables, then both warehouse tables.
 
@@ -565,7 +584,8 @@ def refresh_lakehouse(spark: SparkSession, bronze_dir: str, lake_dir: str | None
     after the previous one is fully written, so a failure leaves the later layers as they
     were. Returns the summary columns of the warehouse match table.
     """
-    lake = open_lake(spark, lake_dir, "lakehouse", warehouse_url)
+    lake = open_lake(spark, lake_dir, "lakehouse", warehouse_url, warehouse_options)
+    url, options, connections = lake.jdbc_url(spark), lake.warehouse_options, lake.warehouse_connections
     _run_together([
         lambda: silver_summoner_detail(spark, bronze_dir, lake.root, now=now),
         lambda: silver_summoner_matches(spark, bronze_dir, lake.root),
@@ -580,8 +600,8 @@ def refresh_lakehouse(spark: SparkSession, bronze_dir: str, lake_dir: str | None
     ])
 
     published = _run_together([
-        lambda: publish_summoner_detail(spark, gold_players, lake.jdbc_url),
-        lambda: publish_match_detail(spark, gold_matches, lake.jdbc_url),
+        lambda: publish_summoner_detail(spark, gold_players, url, options=options, connections=connections),
+        lambda: publish_match_detail(spark, gold_matches, url, options=options, connections=connections),
     ])
     return _summary(published[1], schemas.WAREHOUSE_MATCH_SUMMARY)
 
@@ -608,7 +628,7 @@ def match_documents_from_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def snapshots_from_json(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
-    """Lands snapshot documents from JSON lines, with an inferred schema, as a Parquet table.
+    """Lands snapshot documents from JSON lines, with every field that they have, as a Parquet table.
 
     Malformed lines are kept with their text in `_corrupt_record` (a null column when every
     line parsed). The parsed rows are written to `target` (default: a fresh folder under the
@@ -618,8 +638,7 @@ def snapshots_from_json(spark: SparkSession, path: str, target: str | None = Non
     docs = scan_json_inferred(spark, path)
     if CORRUPT_COLUMN not in docs.columns:
         docs = docs.withColumn(CORRUPT_COLUMN, F.lit(None).cast("string"))
-    landed = docs.select("summoner_detail", "summoner_data", "matches", "extracted_at", CORRUPT_COLUMN)
-    return _publish(landed, target or workspace(spark, "landed-snapshots"), ())
+    return _publish(docs, target or workspace(spark, "landed-snapshots"), ())
 
 
 def match_ids_from_day_folders(spark: SparkSession, path: str) -> DataFrame:

@@ -125,7 +125,7 @@ def match_roster_conflicts(documents: DataFrame) -> DataFrame:
     known_puuids = F.filter("puuids", lambda x: x.isNotNull())
     checked = kept.select(
         "match",
-        F.coalesce(F.size("puuids"), F.lit(0)).cast("int").alias("participants"),
+        F.coalesce(F.array_size("puuids"), F.lit(0)).cast("int").alias("participants"),
         (F.size(F.array_distinct(known_puuids)) < F.size(known_puuids)).alias("repeated_player"),
         F.coalesce(F.exists("team_of", lambda t: t.isNotNull() & ~F.exists(
             F.coalesce("team_ids", F.array()), lambda x: x.eqNullSafe(t))), F.lit(False)).alias("orphan_team"),

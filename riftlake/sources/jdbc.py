@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _NESTED = (T.StructType, T.ArrayType, T.MapType)
@@ -15,7 +16,8 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str
     """Drops, recreates and fills a warehouse table.
 
     Warehouse tables are flat, so a nested column is refused before anything is dropped.
-    `num_partitions` bounds the number of concurrent connections the insert opens.
+    `properties` takes the connection's `user`, `password` and `driver`. `num_partitions` bounds
+    the number of concurrent connections the insert opens.
     """
     nested = [f.name for f in df.schema.fields if isinstance(f.dataType, _NESTED)]
     if nested:
@@ -26,24 +28,38 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str
     df.write.mode("overwrite").options(**options).jdbc(url, table)
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str,
-              properties: Mapping[str, str] | None = None) -> DataFrame:
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None,
+              split_on: str | None = None, bounds: tuple[int, int] | None = None,
+              num_partitions: int = 8) -> DataFrame:
     """Reads a warehouse table back.
 
-    Predicates are evaluated by Spark, not the database: some warehouses store long text as
-    large objects that cannot be compared in SQL.
+    With `split_on`, a numeric column, the table is read over `num_partitions` connections, each
+    taking a range of the column between `bounds`; rows outside them and nulls are read too. Other
+    predicates are evaluated by Spark, not the database: some warehouses store long text as large
+    objects that cannot be compared in SQL.
     """
     options = {"pushDownPredicate": "false", **dict(properties or {})}
-    return spark.read.options(**options).jdbc(url, table)
+    reader = spark.read.options(**options)
+    if split_on is None or bounds is None or bounds[0] >= bounds[1]:
+        return reader.jdbc(url, table)
+    return reader.jdbc(url, table, column=split_on, lowerBound=bounds[0], upperBound=bounds[1],
+                       numPartitions=num_partitions)
 
 
-def embedded_warehouse_url(folder: str) -> str:
-    """JDBC URL of an embedded Derby database stored in `folder`.
+def column_bounds(df: DataFrame, column: str) -> tuple[int, int] | None:
+    """Smallest and largest value of a numeric column, or None when it has none."""
+    low, high = df.agg(F.min(column), F.max(column)).first()
+    return None if low is None else (int(low), int(high))
 
-    Embedded Derby runs inside the driver's JVM and opens no port; it suits single-machine
-    runs on a local folder (a `file:` URI is accepted). A cluster publishes to a warehouse
-    server by passing its URL instead.
+
+def embedded_warehouse_url(spark: SparkSession, folder: str) -> str:
+    """JDBC URL of an embedded Derby database stored in `folder`, for a local master only.
+
+    Embedded Derby runs inside the driver's JVM and opens no port (a `file:` URI is accepted).
+    Executors of a cluster cannot share it, so there the warehouse's own URL has to be given.
     """
+    if not (spark.sparkContext.master or "").startswith("local"):
+        raise RuntimeError("pass the URL of a warehouse that every executor can reach")
     for prefix in ("file://", "file:"):
         if folder.startswith(prefix):
             folder = folder[len(prefix):]

@@ -11,13 +11,29 @@ from pyspark.sql.utils import AnalysisException
 from riftlake import schemas
 
 
+def bronze_files(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Where a bronze collection lies and in which format: the folder `root/<name>` of JSON lines if
+    there is one, else Parquet at `root/<name>.parquet`."""
+    path = f"{root.rstrip('/')}/{name}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return path, "json"
+    return f"{path}.parquet", "parquet"
+
+
 def read_bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Reads one bronze collection stored as Parquet under `root/<name>.parquet`.
+    """Reads one bronze collection, stored as Parquet or as JSON lines.
 
-    The declared schema is applied so that only the fields a job uses are read from disk and
-    a collection with a drifted layout fails at analysis.
+    The declared schema is applied, so only the fields a job uses are read from disk. Spark fills
+    a column that the files lack with nulls, which would pass for missing data, so a Parquet
+    collection without a declared column raises. JSON leaves out null fields and is not checked.
     """
-    return spark.read.schema(schemas.BRONZE[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    (path, fmt), declared = bronze_files(spark, root, name), schemas.BRONZE[name]
+    if fmt == "parquet":
+        missing = set(declared.fieldNames()) - set(spark.read.parquet(path).columns)
+        if missing:
+            raise ValueError(f"{name} lacks the declared columns {sorted(missing)}")
+    return spark.read.schema(declared).format(fmt).load(path)
 
 
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -57,15 +73,21 @@ def scan_table(spark: SparkSession, path: str, fmt: str = "parquet",
 
 
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """True when `path` holds a readable table; false only when nothing is there.
+    """True when `path` holds a readable table; false when nothing is there, or a table that was
+    written without rows.
 
-    A folder that exists but cannot be read as a table raises, so that a corrupt target is
+    A folder with data files that cannot be read as a table raises, so that a corrupt target is
     never mistaken for a first load and overwritten.
     """
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return False
+    # A partitioned table written without rows has a success marker and no data file.
+    entries = [entry.getPath().getName() for entry in fs.listStatus(jvm_path)]
+    if fmt == "parquet" and entries and all(name.startswith("_SUCCESS") or name.startswith("._SUCCESS")
+                                            for name in entries):
+        return False
     try:
         spark.read.format(fmt).load(path).schema
     except AnalysisException as exc:

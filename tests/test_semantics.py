@@ -151,7 +151,7 @@ def test_missing_target_is_a_first_load_and_a_corrupt_one_raises(spark, scratch)
 def test_mixed_root_gives_null_profiles_for_other_documents(spark, scratch):
     snapshots_frame(spark, [snapshot("X", "2026-01-01")]).write.json(f"{scratch}/root/summoners")
     documents_frame(spark, [match_document("BR1_1", "2026-01-01", full_roster(), [])]).write.json(
-        f"{scratch}/root/matchs")
+        f"{scratch}/root/matches")
     got = jobs.summoner_profile_extract(spark, f"{scratch}/root", f"{scratch}/profiles").collect()
     assert sorted((r.summoner_detail is None) for r in got) == [False, True]
     with pytest.raises(AnalysisException):
@@ -190,7 +190,7 @@ def test_malformed_json_lines_are_kept(spark, scratch):
 
 
 def test_jdbc_publish_twice_leaves_one_copy(spark, scratch):
-    url = embedded_warehouse_url(f"{scratch}/warehouse")
+    url = embedded_warehouse_url(spark, f"{scratch}/warehouse")
     # Made-up names with leading spaces and accents.
     df = spark.createDataFrame([(" Zé", 1), ("Ñandú ", 2)], "name string, n bigint")
     write_jdbc(df, url, "players")
