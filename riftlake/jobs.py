@@ -24,10 +24,12 @@ from riftlake.operators.merge import merge_insert_by_key, merge_insert_guarded
 from riftlake.plans import gold as gold_plans
 from riftlake.plans import mastery as mastery_plans
 from riftlake.plans import matches as match_plans
+from riftlake.plans import matchups as matchup_plans
 from riftlake.plans import players as player_plans
 from riftlake.plans import quality as quality_plans
 from riftlake.plans import replay as replay_plans
 from riftlake.plans import silver as silver_plans
+from riftlake.plans import standings as standing_plans
 from riftlake.plans import timelines as timeline_plans
 from riftlake.plans import warehouse as warehouse_plans
 from riftlake.session import workspace
@@ -370,6 +372,26 @@ def champion_pick_rates(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return match_plans.champion_pick_rates(_documents(spark, bronze_dir))
 
 
+def lane_matchup_win_rates(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """How each champion fares against each direct opponent in the same position."""
+    return matchup_plans.lane_matchup_win_rates(_documents(spark, bronze_dir))
+
+
+def champion_item_win_rates(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Win rate of each champion with each item, next to its usual win rate."""
+    return matchup_plans.champion_item_win_rates(_documents(spark, bronze_dir))
+
+
+def weekly_ladder_standings(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Every player's place on the ladder each week, and how far they moved."""
+    return standing_plans.weekly_ladder_standings(_snapshots(spark, bronze_dir))
+
+
+def player_state_periods(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Validity periods of each player's name and division."""
+    return standing_plans.player_state_periods(_snapshots(spark, bronze_dir))
+
+
 def champion_ban_rates(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Bans per champion and the share of matches where it was banned."""
     return match_plans.champion_ban_rates(_documents(spark, bronze_dir))

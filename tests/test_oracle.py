@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from riftlake import jobs
-from riftlake.plans import gold, mastery, matches, players, quality, silver, timelines, warehouse
+from riftlake.plans import (gold, mastery, matches, matchups, players, quality, silver, standings, timelines,
+                             warehouse)
 from riftlake.streaming import match_stream
 from tests.oracle import compare
 
@@ -44,6 +45,10 @@ REPORTS = {
     "timeline_participant_curves": (jobs.timeline_participant_curves, timelines.TIMELINE_PARTICIPANT_CURVES_SQL),
     "timeline_participant_frames": (jobs.timeline_participant_frames, silver.TIMELINE_PARTICIPANT_FRAMES_SQL),
     "table_partition_stats": (jobs.table_partition_stats, jobs.TABLE_PARTITION_STATS_SQL),
+    "lane_matchup_win_rates": (jobs.lane_matchup_win_rates, matchups.LANE_MATCHUP_WIN_RATES_SQL),
+    "champion_item_win_rates": (jobs.champion_item_win_rates, matchups.CHAMPION_ITEM_WIN_RATES_SQL),
+    "weekly_ladder_standings": (jobs.weekly_ladder_standings, standings.WEEKLY_LADDER_STANDINGS_SQL),
+    "player_state_periods": (jobs.player_state_periods, standings.PLAYER_STATE_PERIODS_SQL),
     "preview_rows": (jobs.preview_rows, jobs.PREVIEW_ROWS_SQL),
 }
 
