@@ -131,9 +131,11 @@ def silver_summoner_matches(spark: SparkSession, bronze_dir: str, lake_dir: str
 
 def silver_match_detail(spark: SparkSession, bronze_dir: str, lake_dir: str | None = None,
                         partition_by: Sequence[str] = ("match", "extracted_at")) -> DataFrame:
-    """Writes the silver match table; returns its flat columns (the arrays stay in the table)."""
+    """Writes the silver match table; returns its flat columns (the arrays stay in the table).
+
+    Fields that the game has added to its documents become columns or stay in their arrays."""
     lake = open_lake(spark, lake_dir, "silver-match")
-    silver = silver_plans.silver_match_detail(tables.match_documents(spark, bronze_dir))
+    silver = silver_plans.silver_match_detail(tables.match_documents(spark, bronze_dir, new_fields=True))
     return _summary(_publish(silver, lake.silver_match, partition_by), schemas.SILVER_MATCH_FLAT)
 
 

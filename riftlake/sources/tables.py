@@ -21,18 +21,39 @@ def bronze_files(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
     return f"{path}.parquet", "parquet"
 
 
-def read_bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
+def with_new_fields(declared: T.DataType, found: T.DataType) -> T.DataType:
+    """The declared type with the fields that only `found` has, at every level of structs and arrays.
+
+    Declared fields keep their type and come first. Names that differ only in case are the same
+    field, as Spark resolves them.
+    """
+    if isinstance(declared, T.ArrayType) and isinstance(found, T.ArrayType):
+        return T.ArrayType(with_new_fields(declared.elementType, found.elementType))
+    if not (isinstance(declared, T.StructType) and isinstance(found, T.StructType)):
+        return declared
+    theirs, known = {f.name: f.dataType for f in found.fields}, {f.name.lower() for f in declared.fields}
+    fields = [T.StructField(f.name, with_new_fields(f.dataType, theirs.get(f.name))) for f in declared.fields]
+    return T.StructType([*fields, *(f for f in found.fields if f.name.lower() not in known)])
+
+
+def read_bronze(spark: SparkSession, root: str, name: str, new_fields: bool = False) -> DataFrame:
     """Reads one bronze collection, stored as Parquet or as JSON lines.
 
     The declared schema is applied, so only the fields a job uses are read from disk. Spark fills
     a column that the files lack with nulls, which would pass for missing data, so a Parquet
     collection without a declared column raises. JSON leaves out null fields and is not checked.
+
+    With `new_fields`, fields that the declared schema does not know yet are read too. Parquet
+    files name them in their footers; finding them in JSON takes one more pass over the files.
     """
     (path, fmt), declared = bronze_files(spark, root, name), schemas.BRONZE[name]
     if fmt == "parquet":
         missing = set(declared.fieldNames()) - set(spark.read.parquet(path).columns)
         if missing:
             raise ValueError(f"{name} lacks the declared columns {sorted(missing)}")
+    if new_fields:
+        found = spark.read.format(fmt).option("mergeSchema", "true").load(path).schema
+        declared = with_new_fields(declared, found)
     return spark.read.schema(declared).format(fmt).load(path)
 
 
@@ -41,9 +62,9 @@ def snapshots(spark: SparkSession, root: str) -> DataFrame:
     return read_bronze(spark, root, "summoner_snapshots")
 
 
-def match_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The `match_details` collection under `root`."""
-    return read_bronze(spark, root, "match_details")
+def match_documents(spark: SparkSession, root: str, new_fields: bool = False) -> DataFrame:
+    """The `match_details` collection under `root`, with fields not declared yet on request."""
+    return read_bronze(spark, root, "match_details", new_fields)
 
 
 def mastery(spark: SparkSession, root: str) -> DataFrame:

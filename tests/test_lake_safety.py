@@ -90,3 +90,13 @@ def test_a_cluster_needs_a_warehouse_url():
 
     with pytest.raises(RuntimeError, match="URL"):
         embedded_warehouse_url(Session(), "/tmp/warehouse")
+
+
+def test_fields_added_by_the_game_reach_the_silver_match_table(spark, data_root, scratch):
+    docs = tables.match_documents(spark, f"{data_root}/sf0.001").where("info IS NOT NULL").limit(20)
+    placed = F.transform("info.participants", lambda p: p.withField("placement", p["participantId"]))
+    info = F.col("info").withField("queueId", F.lit(420)).withField("participants", placed)
+    docs.withColumn("info", info).write.parquet(f"{scratch}/bronze/match_details.parquet")
+    jobs.silver_match_detail(spark, f"{scratch}/bronze", f"{scratch}/lake", partition_by=())
+    written = spark.read.parquet(jobs.open_lake(spark, f"{scratch}/lake", "").silver_match)
+    assert written.where("queueId = 420 AND participants.placement <=> participants.participantId").count() == 20
