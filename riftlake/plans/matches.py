@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riftlake import schemas
@@ -112,39 +112,47 @@ def fetch_lag_by_day(documents: DataFrame) -> DataFrame:
     return lags.groupBy("lag_days").agg(F.count(F.lit(1)).alias("matches"))
 
 
+def _matches_with_each(kept: DataFrame, values: Column, name: str, *keys: str) -> DataFrame:
+    """Per element of the array `values` and per `keys`: `entries`, how often it stands there, `matches`,
+    in how many rows of `kept`, and `share`, that number among all rows with the same keys.
+
+    Every row also counts once under null, which gives the totals in the same aggregation. The
+    window that spreads them runs over one row per element and keys. Null elements do not count.
+    """
+    present = F.coalesce(F.filter(values, lambda v: v.isNotNull()), F.array())
+    counted = (kept.select(*keys, present.alias("__all"))
+               .select(*keys, "__all", F.posexplode(F.array_append("__all", F.lit(None))).alias("__at", name))
+               .withColumn("__first", F.col(name).isNull() | (F.array_position("__all", F.col(name)) == F.col("__at") + 1))
+               .groupBy(name, *keys).agg(F.count(F.lit(1)).alias("entries"), F.count_if("__first").alias("matches")))
+    total = F.max(F.when(F.col(name).isNull(), F.col("matches"))).over(Window.partitionBy(*keys))
+    return counted.withColumn("share", F.col("matches") / total).where(F.col(name).isNotNull())
+
+
 def champion_ban_rates(documents: DataFrame) -> DataFrame:
     """Per banned champion: ban entries, matches where either team banned it, and the share
     of kept matches with that ban.
 
     A negative champion id is the collector's marker for a skipped ban and is not a ban.
-    The number of kept matches is an uncorrelated scalar subquery: Spark computes it once and
-    uses it as a value, so no join or single-task window is needed.
     """
     kept = fetched_matches(documents, [F.col("info.teams.bans").alias("bans")])
-    bans = (kept.select("match", F.explode(F.flatten("bans")).alias("__b"))
-            .select("match", F.col("__b.championId").alias("championId"))
-            .where(F.col("championId") >= 0))
-    matches_kept = kept.select(F.count(F.lit(1))).scalar()
-    return (bans.groupBy("championId")
-            .agg(F.count(F.lit(1)).alias("bans"), F.count_distinct("match").alias("matches_banned"))
-            .withColumn("ban_rate", F.col("matches_banned") / matches_kept))
+    champions = F.flatten(F.filter("bans", lambda team: team.isNotNull()))["championId"]
+    bans = F.filter(champions, lambda champion: champion >= 0)
+    return _matches_with_each(kept, bans, "championId").select(
+        "championId", F.col("entries").alias("bans"), F.col("matches").alias("matches_banned"),
+        F.col("share").alias("ban_rate"))
+
 
 def champion_pick_rates(documents: DataFrame) -> DataFrame:
     """Per champion and game mode: picks, matches where the champion was picked, and the
     share of that mode's kept matches with the pick.
 
-    Participants with a null champion name are not picks. The matches of each mode are
-    counted separately and joined on the mode, a table of a few rows.
+    Participants with a null champion name are not picks.
     """
-    players = match_participants(documents, ["championName"], [F.col("info.gameMode").alias("gameMode")])
-    picks = (players.where(F.col("championName").isNotNull())
-             .groupBy("championName", "gameMode")
-             .agg(F.count(F.lit(1)).alias("picks"), F.count_distinct("match").alias("matches_picked")))
-    per_mode = (fetched_matches(documents, [F.col("info.gameMode").alias("gameMode")])
-                .groupBy("gameMode").agg(F.count(F.lit(1)).alias("__mode_matches")))
-    joined = picks.join(per_mode, picks["gameMode"].eqNullSafe(per_mode["gameMode"]))
-    return joined.select("championName", picks["gameMode"], "picks", "matches_picked",
-                         (F.col("matches_picked") / F.col("__mode_matches")).alias("pick_rate"))
+    kept = fetched_matches(documents, [F.col("info.gameMode").alias("gameMode"),
+                                       F.col("info.participants.championName").alias("champions")])
+    return _matches_with_each(kept, F.col("champions"), "championName", "gameMode").select(
+        "championName", "gameMode", F.col("entries").alias("picks"), F.col("matches").alias("matches_picked"),
+        F.col("share").alias("pick_rate"))
 
 
 # Reference SQL (DuckDB dialect) of the exact reports above, for tests.
