@@ -37,9 +37,10 @@ def replay_daily_merges(snapshots: DataFrame) -> DataFrame:
     """The silver player table after one guarded merge per extraction day, oldest first."""
     candidates = daily_candidates(snapshots)
     games = F.col("wins") + F.col("losses")
-    earlier = (Window.partitionBy("summonerId").orderBy(F.unix_date("extracted_at"))
+    # Rows without a summoner are never blocked; their account spreads them over the tasks.
+    alone = F.when(F.col("summonerId").isNull(), F.col("accountId"))
+    earlier = (Window.partitionBy("summonerId", alone).orderBy(F.unix_date("extracted_at"))
                .rangeBetween(Window.unboundedPreceding, -1))
-    keyed = candidates.where(F.col("summonerId").isNotNull())
-    scored = keyed.withColumn("__best_before", F.max(games).over(earlier))
-    kept = scored.where(~F.coalesce(F.col("__best_before") > games, F.lit(False))).select(*candidates.columns)
-    return kept.unionByName(candidates.where(F.col("summonerId").isNull()))
+    blocked = F.col("summonerId").isNotNull() & (F.col("__best_before") > games)
+    return (candidates.withColumn("__best_before", F.max(games).over(earlier))
+            .where(~F.coalesce(blocked, F.lit(False))).drop("__best_before"))
