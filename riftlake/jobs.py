@@ -30,6 +30,7 @@ from riftlake.plans import quality as quality_plans
 from riftlake.plans import replay as replay_plans
 from riftlake.plans import silver as silver_plans
 from riftlake.plans import standings as standing_plans
+from riftlake.plans import strength as strength_plans
 from riftlake.plans import timelines as timeline_plans
 from riftlake.plans import warehouse as warehouse_plans
 from riftlake.session import workspace
@@ -394,6 +395,16 @@ def player_state_periods(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return standing_plans.player_state_periods(_snapshots(spark, bronze_dir))
 
 
+def objective_win_model(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """By how much one more kill of each objective raises the odds of winning."""
+    return strength_plans.objective_win_model(_documents(spark, bronze_dir))
+
+
+def player_ratings(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Playing strength of everyone seen in matches, rated week by week."""
+    return strength_plans.player_ratings(_documents(spark, bronze_dir))
+
+
 def champion_ban_rates(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Bans per champion and the share of matches where it was banned."""
     return match_plans.champion_ban_rates(_documents(spark, bronze_dir))
