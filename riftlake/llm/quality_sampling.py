@@ -13,31 +13,53 @@ from pyspark.sql import functions as F
 from riftlake.llm.ngrams import MIX, slot_counts
 from riftlake.session import workspace
 
-BITS = 16  # n-grams are hashed to this many bits
+# A word or pair counts as typical of the target as far as it is more frequent there than expected. So
+# many occurrences as expected are added to both numbers, which keeps rare ones near no weight.
+WORD_PRIOR, PAIR_PRIOR = 3.0, 50.0
 
 
-def word_grams(text: str | None) -> np.ndarray:
-    """Slots of all words and word pairs of `text`; signs count as part of their word."""
+def slot_bits(texts: DataFrame) -> int:
+    """Words are hashed to 2 to the power of this many slots, and pairs to as many of their own.
+
+    A vocabulary grows about with the square root of the text, and so do the slots. They end at 2 ** 22,
+    since the driver and each task hold them all; in a corpus beyond about 1 GB, rare words share theirs.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(22, max(16, math.ceil(math.log2(128 * math.sqrt(size + 1)))))
+
+
+def word_grams(text: str | None, bits: int) -> np.ndarray:
+    """Slots of all words of `text`, followed by those of all word pairs, which lie above the words'.
+    Signs count as part of their word."""
     words = (text or "").split()
     if not words:
         return np.empty(0, dtype=np.int64)
     single = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
     pairs = (single[:-1] * np.uint64(3) + single[1:]) * MIX
-    return (np.concatenate((single, pairs)) >> np.uint64(64 - BITS)).astype(np.int64)
+    slots = (np.concatenate((single, pairs)) >> np.uint64(64 - bits)).astype(np.int64)
+    slots[len(words):] += 1 << bits
+    return slots
 
 
-def gram_shares(texts: DataFrame) -> np.ndarray:
-    """Log share of each slot among the n-grams of all `texts`, with one added to every count."""
+def gram_counts(texts: DataFrame, bits: int) -> np.ndarray:
+    """Occurrences in all `texts`: a row for the slots of words and one for those of pairs."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = slot_counts((word_grams(text) for batch in batches for text in batch["text"]), BITS)
+        total = slot_counts((word_grams(text, bits) for batch in batches for text in batch["text"]), bits + 1)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"slot": used, "n": total[used]})
 
     found = (texts.select("text").mapInPandas(count, "slot int, n long")
-             .groupBy("slot").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.ones(1 << BITS)
-    counts[found["slot"]] += found["n"]
-    return np.log(counts / counts.sum())
+             .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(2 << bits)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts.reshape(2, -1)
+
+
+def gram_weights(target: np.ndarray, everything: np.ndarray) -> np.ndarray:
+    """For each slot, the log of how much more frequent it is in the target than in all texts."""
+    prior = np.array([[WORD_PRIOR], [PAIR_PRIOR]])
+    part = target.sum(axis=1, keepdims=True) / np.maximum(1, everything.sum(axis=1, keepdims=True))
+    return np.log((target + prior) / (everything * part + prior)).astype(np.float32).ravel()
 
 
 def sample_by_importance(docs: DataFrame, target: DataFrame, share: float = 0.8, seed: int = 0,
@@ -46,26 +68,29 @@ def sample_by_importance(docs: DataFrame, target: DataFrame, share: float = 0.8,
 
     Two models give the probability of a text as the product over its hashed words and word pairs:
     one counts the texts of `target`, the other all of `docs`. The log of their ratio is a document's
-    weight, per n-gram, so that long texts do not win by length. Adding Gumbel noise and taking the
-    largest keys samples without replacement in proportion to the weights. The noise depends on the
-    id and `seed` only.
+    weight, divided by the square root of its number of n-grams. Chance adds up at that rate, so long
+    texts do not win by length, and a few telling words still count among many others. Adding Gumbel
+    noise and taking the largest keys samples without replacement in proportion to the weights. The
+    noise depends on the id and `seed` only.
 
     Returns one row per input row: the id column, `n_grams`, `log_weight`, `sample_key` and `selected`.
     Exactly `share` of the rows, rounded up, are selected; equal keys are ordered by id. Null and empty
     texts come last. Rows equal in id and key are ordered arbitrarily. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    ratio = gram_shares(target.select(F.col(text_col).alias("text"))) - gram_shares(texts)
+    bits = slot_bits(texts)
+    ratio = gram_weights(gram_counts(target.select(F.col(text_col).alias("text")), bits), gram_counts(texts, bits))
 
     @F.pandas_udf("n_grams long, log_weight double")
     def weigh(text: pd.Series) -> pd.DataFrame:
-        slots = [word_grams(t) for t in text]
+        slots = [word_grams(t, bits) for t in text]
         return pd.DataFrame({"n_grams": [len(s) for s in slots],
-                             "log_weight": [float(ratio[s].mean()) if len(s) else -math.inf for s in slots]})
+                             "log_weight": [float(ratio[s].sum() / math.sqrt(len(s))) if len(s) else -math.inf
+                                            for s in slots]})
 
     # A uniform number strictly between 0 and 1 from the id.
     uniform = (F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(2 ** 52)) + 0.5) / 2.0 ** 52
-    temperature = 0.02  # spread of the noise, in log weight per n-gram
+    temperature = 0.02  # spread of the noise, in log weight
     weighed = (texts.select("id", weigh("text").alias("w")).select("id", "w.*")
                .withColumn("sample_key", F.col("log_weight") - temperature * F.log(-F.log(uniform))))
     # Written once, since finding the cut reads the keys several times.

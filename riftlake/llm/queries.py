@@ -7,6 +7,7 @@ needs) whole, and returns its full result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riftlake.llm.decontaminate import contamination_report
 from riftlake.llm.exact_dedup import exact_duplicates
@@ -74,7 +75,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents sampled to resemble those labelled as good and not toxic."""
+    """Documents sampled to resemble those labelled as good and not toxic, as many as the labels lead to
+    expect. Without labels, nothing speaks against any document, and all are selected."""
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
-    good = labels.where("quality = 1 AND toxic = 0").select("doc_id")
-    return sample_by_importance(docs, docs.join(good, "doc_id", "left_semi"))
+    good = F.expr("quality = 1 AND toxic = 0")
+    share = labels.agg(F.avg(good.cast("int"))).first()[0]
+    # Ids are small next to texts, so they are sent to the texts, which stay where they are.
+    target = docs.join(F.broadcast(labels.where(good).select("doc_id")), "doc_id", "left_semi")
+    return sample_by_importance(docs, target, share=1.0 if share is None else share)

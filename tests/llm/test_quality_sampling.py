@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from riftlake.llm.queries import quality_sample
 from riftlake.llm.quality_sampling import sample_by_importance
 
 
@@ -34,3 +36,28 @@ def test_odd_rows(make_docs):
     rows = sample_by_importance(docs, docs, share=0.6).collect()
     assert {r["doc_id"] for r in rows if r["selected"]} == {2, 3, None}
     assert sample_by_importance(make_docs(), make_docs()).count() == 0
+
+
+def test_labelled_documents_left_out_of_the_target(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{table}.parquet") for table in ("documents", "labels"))
+    left_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    good = labels.where("quality = 1 AND toxic = 0")
+    rows = sample_by_importance(docs, docs.join(good.where(~left_out), "doc_id", "left_semi"),
+                                share=good.count() / labels.count())
+    labelled = rows.join(labels, "doc_id")
+
+    def selected(which):
+        return labelled.where(which).agg(F.avg(F.col("selected").cast("int"))).first()[0]
+
+    # Toxic and bad documents are never in the target, so all of them count as left out.
+    assert selected(left_out & F.expr("quality = 1 AND toxic = 0")) > 0.9
+    assert selected("quality = 1 AND toxic = 1") < 0.35
+    assert selected("quality = 0") < 0.05
+
+
+def test_share_follows_the_labels(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    share = labels.where("quality = 1 AND toxic = 0").count() / labels.count()
+    rows = quality_sample(spark, folder)
+    assert rows.where("selected").count() == math.ceil(share * rows.count())
