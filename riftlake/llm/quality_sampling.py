@@ -75,7 +75,8 @@ def sample_by_importance(docs: DataFrame, target: DataFrame, share: float = 0.8,
 
     Returns one row per input row: the id column, `n_grams`, `log_weight`, `sample_key` and `selected`.
     Exactly `share` of the rows, rounded up, are selected; equal keys are ordered by id. Null and empty
-    texts come last. Rows equal in id and key are ordered arbitrarily. Other columns are ignored.
+    texts come last, in the order of a hash of their id. Rows equal in id and key are ordered arbitrarily.
+    Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     bits = slot_bits(texts)
@@ -92,7 +93,8 @@ def sample_by_importance(docs: DataFrame, target: DataFrame, share: float = 0.8,
     uniform = (F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(2 ** 52)) + 0.5) / 2.0 ** 52
     temperature = 0.02  # spread of the noise, in log weight
     weighed = (texts.select("id", weigh("text").alias("w")).select("id", "w.*")
-               .withColumn("sample_key", F.col("log_weight") - temperature * F.log(-F.log(uniform))))
+               .withColumn("sample_key", F.col("log_weight") - temperature * F.log(-F.log(uniform)))
+               .withColumn("row", F.monotonically_increasing_id()))
     # Written once, since finding the cut reads the keys several times.
     path = f"{workspace(docs.sparkSession, 'quality')}/weights"
     weighed.write.parquet(path)
@@ -103,15 +105,18 @@ def top_share(rows: DataFrame, key: str, share: float, slices: int = 4096) -> Da
     """Adds `selected`, true for the `share` of `rows` with the largest `key`.
 
     Rows are counted in slices of the key's range. Slices above the cut are selected whole, and only
-    the slice that the cut falls in is sorted.
+    the slice that the cut falls in is sorted. Rows with an infinite key come last; they may be many, so
+    they have as many slices of their own, by the hash of `id` or, without one, of `row`, which is dropped.
     """
     finite = F.when(F.abs(key) < math.inf, F.col(key))
     low, high, total = rows.agg(F.min(finite), F.max(finite), F.count("*")).first()
     wanted = math.ceil(share * total)
     width = ((high - low) / slices or 1.0) if low is not None else 1.0
-    place = F.when(finite.isNull(), -1).otherwise(F.floor((F.col(key) - F.lit(low or 0.0)) / width)).cast("int")
+    hashed = F.pmod(F.xxhash64("id", F.when(F.col("id").isNull(), F.col("row"))), F.lit(slices))
+    place = (F.when(finite.isNull(), hashed - slices)
+             .otherwise(F.floor((F.col(key) - F.lit(low or 0.0)) / width)).cast("int"))
     placed = rows.withColumn("slice", place)
-    taken, cut = 0, -2
+    taken, cut = 0, -slices - 1
     for row in placed.groupBy("slice").count().orderBy(F.desc("slice")).collect():
         if taken + row["count"] > wanted:
             cut = row["slice"]
@@ -120,4 +125,4 @@ def top_share(rows: DataFrame, key: str, share: float, slices: int = 4096) -> Da
     rank = F.row_number().over(Window.partitionBy("slice").orderBy(F.desc(key), "id"))
     whole = placed.where(F.col("slice") != cut).withColumn("selected", F.col("slice") > cut)
     split = placed.where(F.col("slice") == cut).withColumn("selected", rank <= wanted - taken)
-    return whole.unionByName(split).drop("slice")
+    return whole.unionByName(split).drop("slice", "row")

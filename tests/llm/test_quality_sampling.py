@@ -61,3 +61,10 @@ def test_share_follows_the_labels(spark, data_root):
     share = labels.where("quality = 1 AND toxic = 0").count() / labels.count()
     rows = quality_sample(spark, folder)
     assert rows.where("selected").count() == math.ceil(share * rows.count())
+
+
+def test_textless_documents_are_drawn_by_the_hash_of_their_id(make_docs):
+    docs = make_docs(*[None, ""] * 500, *[(None, None)] * 100)
+    chosen = [r["doc_id"] for r in sample_by_importance(docs, docs, share=0.5).where("selected").collect()]
+    assert len(chosen) == 550
+    assert 200 < sum(i is not None and i >= 500 for i in chosen) < 350
