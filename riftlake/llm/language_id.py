@@ -155,6 +155,9 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def drop_unidentified(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                       id_col: str = "doc_id") -> DataFrame:
-    """`docs` without the documents in no language: null texts and texts without a letter."""
+    """`docs` without the documents in no language: null texts and texts without a letter. This needs no
+    labelled documents."""
     model = train(docs.where(~held_out(id_col)), text_col, lang_col, id_col)
+    if not model.languages:
+        return docs.where(F.pandas_udf(lambda texts: texts.map(has_letter).astype(bool), "boolean")(text_col))
     return docs.where(predict(F.col(text_col), model)["lang_pred"] != UNKNOWN)

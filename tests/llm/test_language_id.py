@@ -46,3 +46,8 @@ def test_one_language_no_labels_and_no_rows(make_docs):
     assert {r["lang_pred"] for r in identify_languages(one).collect()} == {"en"}
     assert {r["lang_pred"] for r in identify_languages(make_docs("the house")).collect()} == {"und"}
     assert identify_languages(make_docs()).count() == 0
+
+
+def test_filter_without_labels_keeps_texts_with_letters(make_docs):
+    docs = make_docs("the house", None, "", "123 ... !", "é", (None, "das Haus"), (0, "the house"))
+    assert sorted(r["text"] for r in drop_unidentified(docs).collect()) == ["das Haus", "the house", "the house", "é"]
