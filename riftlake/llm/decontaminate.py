@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riftlake.llm.words import without_ids, words_of
+from riftlake.llm.words import keyed_rows, without_ids, words_of
 
 
 def item_windows(items: DataFrame, width: int = 10, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -92,8 +92,8 @@ def contamination_report(docs: DataFrame, items: DataFrame, width: int = 10, id_
                          (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated"))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 10, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """`docs` without the documents in which a window of an item occurs."""
-    return without_ids(docs, occurrences(docs, items, width, id_col=id_col, text_col=text_col).select("id").distinct(),
-                       id_col)
+def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 10, text_col: str = "text") -> DataFrame:
+    """`docs` without the rows in whose text a window of an item occurs, whatever their ids."""
+    keyed, row = keyed_rows(docs)
+    return without_ids(keyed, occurrences(keyed, items, width, id_col=row, text_col=text_col).select("id").distinct(),
+                       row).drop(row)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riftlake.llm.words import without_ids
+from riftlake.llm.words import free_name, keyed_rows, without_ids
 
 # Two texts count as equal when all of these agree: a cryptographic digest, an independent
 # hash and the length in bytes.
@@ -59,6 +59,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs` with one document of each text, all columns unchanged."""
-    decided = exact_duplicates(docs, id_col, text_col)
-    return without_ids(docs, decided.where(~F.col("kept")).select(id_col), id_col)
+    """`docs` with one row of each text, the one with the largest id, all columns unchanged.
+
+    Null ids give way to others; of rows that share the id, or have none, one stays.
+    """
+    keyed, row = keyed_rows(docs)
+    key = free_name("key", keyed)
+    decided = exact_duplicates(keyed.withColumn(key, F.struct(F.col(id_col).alias("id"), F.col(row).alias("row"))),
+                               key, text_col)
+    return without_ids(keyed, decided.where(~F.col("kept")).select(F.col(key)["row"]), row).drop(row)

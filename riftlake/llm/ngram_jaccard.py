@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riftlake.llm.components import connected_components
 from riftlake.llm.ngrams import MIX, slot_counts
-from riftlake.llm.words import without_ids
+from riftlake.llm.words import keyed_rows, without_ids
 from riftlake.session import workspace
 
 BASE = np.uint64(0xD6E8FEB86659FD93)  # odd, so powers have an inverse modulo 2 ** 64
@@ -243,6 +243,14 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_c
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """`docs` with one document of each group, the one with the smallest id."""
-    groups = near_duplicates(docs, similarity, id_col, text_col)
-    return without_ids(docs, groups.where(F.col("component_id") != F.col(id_col)).select(id_col), id_col)
+    """`docs` with one row of each group, the one with the smallest id. Null ids give way to others; of
+    rows that share the id, or have none, one stays."""
+    keyed, row = keyed_rows(docs)
+    ids = keyed.select(F.col(row).alias("row"), F.col(id_col).alias("id"))
+    groups = near_duplicates(keyed, similarity, row, text_col).select(F.col(row).alias("row"), "component_id")
+    # Only groups of several rows take part; all others stay.
+    copies = groups.where(F.col("component_id") != F.col("row"))
+    members = copies.union(copies.select(F.col("component_id").alias("row"), "component_id").distinct())
+    order = F.struct(F.col("id").isNull().alias("missing"), "id", "row")
+    kept = members.join(ids, "row").groupBy("component_id").agg(F.min(order)["row"].alias("row")).select("row")
+    return without_ids(keyed, members.join(kept, "row", "left_anti").select("row"), row).drop(row)

@@ -7,6 +7,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riftlake.session import workspace
+
 # Every ASCII character that is neither a digit nor a lower-case letter.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -30,6 +32,17 @@ def free_name(name: str, *frames: DataFrame) -> str:
     return name
 
 
+def keyed_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with a number of its own for every row, and the name of that column.
+
+    Ids may be missing or repeated, so filters decide by row. The table is written once, because
+    numbers given anew on every reading could differ.
+    """
+    row, path = free_name("row_key", docs), f"{workspace(docs.sparkSession, 'rows')}/keyed"
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path), row
+
+
 def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of `docs` whose id is not in the only column of `dropped`; null ids stay."""
     name = free_name("dropped_id", docs)

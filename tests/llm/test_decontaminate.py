@@ -57,3 +57,9 @@ def test_filter_and_empty_tables(make_docs, make_items):
     assert sorted(r[0] for r in drop_contaminated(docs, make_items(("1", "The marked passage."))).collect()) == [0, 2]
     assert drop_contaminated(docs, make_items()).count() == 3
     assert contamination_report(make_docs(), make_items(("1", "x"))).count() == 0
+
+
+def test_filter_decides_by_row_with_repeated_and_null_ids(make_docs, make_items):
+    docs = make_docs((1, "x the marked passage"), (1, "clean"), (None, "the marked passage y"), (None, "clean too"))
+    kept = drop_contaminated(docs, make_items(("1", "The marked passage."))).collect()
+    assert sorted(r["text"] for r in kept) == ["clean", "clean too"]

@@ -43,6 +43,12 @@ def test_filter_keeps_columns_even_with_clashing_names(make_docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 3]
 
 
+def test_filter_decides_by_row_with_repeated_and_null_ids(make_docs):
+    docs = make_docs((1, "a"), (1, "a"), (2, "b"), (2, "only here"), (3, "b"), (None, "b"), (None, "c"), (None, "c"))
+    kept = [(r["doc_id"], r["text"]) for r in drop_exact_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == [(1, "a"), (2, "only here"), (3, "b"), (None, "c")]
+
+
 def test_empty_table(make_docs):
     assert exact_duplicates(make_docs()).count() == 0
     assert drop_exact_duplicates(make_docs()).count() == 0

@@ -69,10 +69,17 @@ def test_odd_rows(make_docs):
     assert got == {0: (0, 0), 1: (0, 1), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (1, 5), 6: (1, 6), 7: (1, 7), 8: (3, 8),
                    None: (1, None)}
     kept = drop_near_duplicates(docs.withColumn("dropped_id", F.lit(0)))
-    assert kept.count() == 9 and kept.columns == [*docs.columns, "dropped_id"]
+    assert kept.count() == 8 and kept.columns == [*docs.columns, "dropped_id"]
     assert near_duplicates(make_docs()).count() == 0
 
 
+def test_filter_decides_by_row_with_repeated_and_null_ids(make_docs):
+    docs = make_docs((1, "a b c"), (1, "a b c"), (1, "only here"), (2, "A b  c"), (None, "a b c"), (None, "x"), (None, "X"),
+                     (3, ""), (3, ""))
+    kept = [(r["doc_id"], r["text"].lower()) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == [(1, "a b c"), (1, "only here"), (3, ""), (3, ""), (None, "x")]
+
+
 def test_components_of_a_long_chain(spark, tmp_path):
     edges = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(
         spark.createDataFrame([(500, 400)], "a long, b long"))
