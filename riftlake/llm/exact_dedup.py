@@ -63,7 +63,7 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Null ids give way to others; of rows that share the id, or have none, one stays.
     """
-    keyed, row = keyed_rows(docs)
+    keyed, row = keyed_rows(docs, id_col)
     key = free_name("key", keyed)
     decided = exact_duplicates(keyed.withColumn(key, F.struct(F.col(id_col).alias("id"), F.col(row).alias("row"))),
                                key, text_col)

@@ -245,7 +245,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
                          text_col: str = "text") -> DataFrame:
     """`docs` with one row of each group, the one with the smallest id. Null ids give way to others; of
     rows that share the id, or have none, one stays."""
-    keyed, row = keyed_rows(docs)
+    keyed, row = keyed_rows(docs, id_col)
     ids = keyed.select(F.col(row).alias("row"), F.col(id_col).alias("id"))
     groups = near_duplicates(keyed, similarity, row, text_col).select(F.col(row).alias("row"), "component_id")
     # Only groups of several rows take part; all others stay.

@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riftlake.llm.collocations import collocations
 from riftlake.llm.decontaminate import contamination_report
 from riftlake.llm.exact_dedup import exact_duplicates
 from riftlake.llm.language_id import identify_languages
 from riftlake.llm.license_scan import license_report
+from riftlake.llm.line_dedup import drop_common_lines
+from riftlake.llm.merkle_manifest import dataset_manifest, fold, leaf_digest, siblings
 from riftlake.llm.ngram_jaccard import Similarity, near_duplicates
 from riftlake.llm.packing import pack
 from riftlake.llm.quality_sampling import sample_by_importance
@@ -20,6 +23,7 @@ from riftlake.llm.secret_scan import secret_report
 from riftlake.llm.token_counts import section_token_counts
 from riftlake.llm.token_files import read_token_files, write_token_files
 from riftlake.llm.tokens import tokenizer_path
+from riftlake.llm.words import ascii_lower
 from riftlake.session import workspace
 
 
@@ -83,3 +87,27 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     # Ids are small next to texts, so they are sent to the texts, which stay where they are.
     target = docs.join(F.broadcast(labels.where(good).select("doc_id")), "doc_id", "left_semi")
     return sample_by_importance(docs, target, share=1.0 if share is None else share)
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that ten or more documents have, as a digest."""
+    kept = drop_common_lines(read(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def fixed_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations(read(spark, folder, "documents"))
+
+
+def manifest_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Proves every document against the manifest of the table. A third of the documents, chosen by the
+    checksum of their ids, is presented in lower case, which must show unless it changes nothing."""
+    docs = read(spark, folder, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    text = F.when(altered, ascii_lower(F.col("text"))).otherwise(F.col("text"))
+    presented = leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    return (dataset_manifest(docs, presented=presented)
+            .select("doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"),
+                    fold(F.col("presented"), F.col("proof")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))

@@ -32,13 +32,19 @@ def free_name(name: str, *frames: DataFrame) -> str:
     return name
 
 
-def keyed_rows(docs: DataFrame) -> tuple[DataFrame, str]:
-    """`docs` with a number of its own for every row, and the name of that column.
+def keyed_rows(docs: DataFrame, id_col: str = "doc_id") -> tuple[DataFrame, str]:
+    """`docs` with a whole number of its own for every row, and the name of that column.
 
-    Ids may be missing or repeated, so filters decide by row. The table is written once, because
-    numbers given anew on every reading could differ.
+    Filters decide by row, since ids may be missing or repeated. Whole-number ids that are neither are
+    used as they are. Otherwise rows are numbered and the table is written once, because numbers given
+    anew on every reading could differ.
     """
-    row, path = free_name("row_key", docs), f"{workspace(docs.sparkSession, 'rows')}/keyed"
+    row = free_name("row_key", docs)
+    if dict(docs.dtypes).get(id_col) in ("bigint", "int", "smallint", "tinyint"):
+        ids = docs.groupBy(F.col(id_col).cast("long").alias("id")).agg(F.count("*").alias("rows"))
+        if ids.where("rows > 1 OR id IS NULL").isEmpty():
+            return docs.withColumn(row, F.col(id_col).cast("long")), row
+    path = f"{workspace(docs.sparkSession, 'rows')}/keyed"
     docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
     return docs.sparkSession.read.parquet(path), row
 
