@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from riftlake import schemas
 from riftlake.operators import preview, stats
 from riftlake.operators.merge import merge_insert_by_key, merge_insert_guarded
+from riftlake.plans import erasure as erasure_plans
 from riftlake.plans import gold as gold_plans
 from riftlake.plans import mastery as mastery_plans
 from riftlake.plans import matches as match_plans
@@ -80,6 +81,10 @@ class Lake:
     def gold_summoner(self) -> str:
         return self.path("gold/summoner/detail")
 
+    @property
+    def erased(self) -> str:
+        return self.path("erased/players")
+
     @property
     def gold_match(self) -> str:
         return self.path("gold/matches")
@@ -99,7 +104,18 @@ def _publish(df: DataFrame, path: str, partition_by: Sequence[str], rebalance: b
     """Writes `df` as a table replacing `path` and returns the table read back."""
     schema = df.schema
     write_table(df, path, partition_by, rebalance=rebalance)
-    return scan_table(df.sparkSession, path, schema=schema)
+    return scan_table(df.sparkSession, path, schema=schema, partition_by=partition_by)
+
+
+def erased_players(spark: SparkSession, lake: Lake) -> DataFrame | None:
+    """Digests of the ids that the lake must not take in again, if any player was erased."""
+    return scan_table(spark, lake.erased) if tables.table_exists(spark, lake.erased) else None
+
+
+def incoming(spark: SparkSession, lake: Lake, name: str, rows: DataFrame) -> DataFrame:
+    """`rows` of the bronze collection `name` as the lake may take them in: without erased players."""
+    ids = erased_players(spark, lake)
+    return rows if ids is None else erasure_plans.erased_from(name, rows, ids)
 
 
 def _summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -116,17 +132,18 @@ def silver_summoner_detail(spark: SparkSession, bronze_dir: str, lake_dir: str |
     creates the silver player table or is merged into it. Returns the whole table."""
     lake = open_lake(spark, lake_dir, "silver-summoner")
     source = snapshots if snapshots is not None else tables.snapshots(spark, bronze_dir)
-    candidates = silver_plans.silver_summoner_candidates(source, now)
+    candidates = silver_plans.silver_summoner_candidates(incoming(spark, lake, "summoner_snapshots", source), now)
     schema = candidates.schema
     silver_plans.write_silver_summoner(spark, candidates, lake.silver_summoner, partition_by, skip_unchanged)
-    return scan_table(spark, lake.silver_summoner, schema=schema)
+    return scan_table(spark, lake.silver_summoner, schema=schema, partition_by=partition_by)
 
 
 def silver_summoner_matches(spark: SparkSession, bronze_dir: str, lake_dir: str | None = None,
                             partition_by: Sequence[str] = ("puuid", "extracted_at")) -> DataFrame:
     """Writes the player-to-match bridge and returns it."""
     lake = open_lake(spark, lake_dir, "silver-bridge")
-    bridge = silver_plans.silver_summoner_matches(tables.snapshots(spark, bronze_dir))
+    snapshots = incoming(spark, lake, "summoner_snapshots", tables.snapshots(spark, bronze_dir))
+    bridge = silver_plans.silver_summoner_matches(snapshots)
     return _publish(bridge, lake.silver_summoner_matches, partition_by)
 
 
@@ -136,7 +153,8 @@ def silver_match_detail(spark: SparkSession, bronze_dir: str, lake_dir: str | No
 
     Fields that the game has added to its documents become columns or stay in their arrays."""
     lake = open_lake(spark, lake_dir, "silver-match")
-    silver = silver_plans.silver_match_detail(tables.match_documents(spark, bronze_dir, new_fields=True))
+    documents = tables.match_documents(spark, bronze_dir, new_fields=True)
+    silver = silver_plans.silver_match_detail(incoming(spark, lake, "match_details", documents))
     return _summary(_publish(silver, lake.silver_match, partition_by), schemas.SILVER_MATCH_FLAT)
 
 
@@ -144,7 +162,8 @@ def silver_mastery(spark: SparkSession, bronze_dir: str, lake_dir: str | None =
                    partition_by: Sequence[str] = ("puuid", "extracted_at")) -> DataFrame:
     """Writes the silver mastery table: mastery rows of known players, tagged with `id`."""
     lake = open_lake(spark, lake_dir, "silver-mastery")
-    rows = silver_plans.silver_mastery(tables.mastery(spark, bronze_dir), tables.snapshots(spark, bronze_dir))
+    mastery = incoming(spark, lake, "champion_mastery", tables.mastery(spark, bronze_dir))
+    rows = silver_plans.silver_mastery(mastery, tables.snapshots(spark, bronze_dir))
     return _publish(rows, lake.silver_mastery, partition_by)
 
 
@@ -233,7 +252,7 @@ def gold_match_append_new(spark: SparkSession, silver: DataFrame, gold_path: str
 def gold_summoner_from_silver(spark: SparkSession, silver_path: str, gold_path: str,
                               partition_by: Sequence[str] = ("puuid",)) -> DataFrame:
     """Builds the gold player table from the silver player table and returns it."""
-    silver = scan_table(spark, silver_path, schema=schemas.SILVER_SUMMONER)
+    silver = scan_table(spark, silver_path, schema=schemas.SILVER_SUMMONER, partition_by=partition_by)
     return _publish(gold_plans.gold_summoner(silver), gold_path, partition_by)
 
 
@@ -621,7 +640,7 @@ def refresh_lakehouse(spark: SparkSession, bronze_dir: str, lake_dir: str | None
     """
     lake = open_lake(spark, lake_dir, "lakehouse", warehouse_url, warehouse_options)
     url, options, connections = lake.jdbc_url(spark), lake.warehouse_options, lake.warehouse_connections
-    _run_together([
+    run_together([
         lambda: silver_summoner_detail(spark, bronze_dir, lake.root, now=now),
         lambda: silver_summoner_matches(spark, bronze_dir, lake.root),
         lambda: silver_match_detail(spark, bronze_dir, lake.root),
@@ -629,19 +648,19 @@ def refresh_lakehouse(spark: SparkSession, bronze_dir: str, lake_dir: str | None
     ])
 
     silver_matches = scan_table(spark, lake.silver_match, schema=schemas.SILVER_MATCH)
-    gold_players, gold_matches = _run_together([
+    gold_players, gold_matches = run_together([
         lambda: gold_summoner_from_silver(spark, lake.silver_summoner, lake.gold_summoner),
         lambda: write_gold_match(spark, silver_matches, lake.gold_match),
     ])
 
-    published = _run_together([
+    published = run_together([
         lambda: publish_summoner_detail(spark, gold_players, url, options=options, connections=connections),
         lambda: publish_match_detail(spark, gold_matches, url, options=options, connections=connections),
     ])
     return _summary(published[1], schemas.WAREHOUSE_MATCH_SUMMARY)
 
 
-def _run_together(steps: list) -> list:
+def run_together(steps: list) -> list:
     """Runs independent steps as concurrent Spark jobs and waits for all of them.
 
     Results come back in order. If any step fails, its error is raised after every step

@@ -5,10 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from riftlake import schemas
+from riftlake.session import workspace
+
+# The folder of empty text in a text partition column. Spark files it with the nulls otherwise.
+EMPTY_TEXT = "__EMPTY_TEXT__"
 
 
 def bronze_files(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
@@ -78,19 +83,26 @@ def timelines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_table(spark: SparkSession, path: str, fmt: str = "parquet",
-               schema: T.StructType | None = None) -> DataFrame:
+               schema: T.StructType | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Reads the current contents of a lake table.
 
+    Name the partition columns in `partition_by` to get empty text in them back as `write_table` took it.
+
     With a schema, columns come back in the schema's order and partition values keep the
     declared type (a directory named `007` stays the text `007`), and an empty partitioned
     table still has its columns.
     """
     reader = spark.read.format(fmt)
     if schema is not None:
-        reader = reader.schema(schema)
+        df = reader.schema(schema).load(path).select(*[f.name for f in schema.fields])
+    else:
         df = reader.load(path)
-        return df.select(*[f.name for f in schema.fields])
-    return reader.load(path)
+    return df.withColumns({name: F.when(F.col(name) == EMPTY_TEXT, "").otherwise(F.col(name))
+                           for name in _text_columns(df, partition_by)})
+
+
+def _text_columns(df: DataFrame, names: Sequence[str]) -> list[str]:
+    return [name for name, kind in df.dtypes if name in names and kind == "string"]
 
 
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
@@ -126,6 +138,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt:
     rebalanced on those columns earlier in the plan.
     """
     partition_by = list(partition_by)
+    df = df.withColumns({name: F.when(F.col(name) == "", EMPTY_TEXT).otherwise(F.col(name))
+                         for name in _text_columns(df, partition_by)})
     if partition_by and rebalance:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format(fmt)
@@ -142,3 +156,21 @@ def write_parquet_partitioned(df: DataFrame, path: str, partition_by: Sequence[s
 def write_parquet_once(df: DataFrame, path: str) -> None:
     """Writes nested Parquet to a new path; raises if anything is already there."""
     df.write.mode("errorifexists").parquet(path)
+
+
+def rewrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
+    """Replaces the table at `path` by rows that were computed from it.
+
+    The new rows are written to a work folder first, where they stay, so an interrupted run loses none.
+    """
+    spark, staged = df.sparkSession, f"{workspace(df.sparkSession, 'rewrite')}/table"
+    schema = df.schema
+    df.write.format(fmt).save(staged)
+    write_table(spark.read.schema(schema).format(fmt).load(staged), path, partition_by, fmt)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in `path`, in order; none if it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(e.getPath().getName() for e in fs.listStatus(folder) if e.isDirectory()) if fs.exists(folder) else []
