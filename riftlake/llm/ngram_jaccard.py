@@ -23,7 +23,9 @@ from riftlake.session import workspace
 BASE = np.uint64(0xD6E8FEB86659FD93)  # odd, so powers have an inverse modulo 2 ** 64
 COUNT_BITS = 18  # n-gram counts are kept in this many slots, as powers of two
 LOOKUP_COST = 20  # comparing a candidate on its whole set, in written keys
-SETS = "id long, size long, sum long, mix long, keys array<long>"
+SKETCH = 512  # bits that bound how much two sets differ
+MOST_SENT = 1_000_000  # ids sent to every executor at once; more are joined by shuffle
+SETS = "id long, size long, sum long, mix long, sketch array<long>, subsets int, keys array<long>"
 
 
 @dataclass(frozen=True)
@@ -102,22 +104,29 @@ def ngram_counts(texts: DataFrame, words: int) -> np.ndarray:
     return counts
 
 
-def join_keys(shingles: np.ndarray, similarity: Similarity, boundary: int, counts: np.ndarray) -> np.ndarray:
-    """The keys under which a set meets every set that it may be linked with."""
-    size, parts = len(shingles), []
+def join_keys(shingles: np.ndarray, similarity: Similarity, boundary: int, counts: np.ndarray) -> tuple[int, np.ndarray]:
+    """The keys under which a set meets every set that it may be linked with: first those of subsets, whose
+    number comes with them, then its rarest n-grams in order."""
+    size, subsets, rarest = len(shingles), shingles[:0], shingles[:0]
     if 0 < size <= boundary:
         # A subset is the sum of its elements: the whole set, and the set without each of them if a
         # set of that size can still be similar enough.
         without = shingles if 100 * (size - 1) >= similarity.percent * size else shingles[:0]
-        parts.append(scatter(shingles.sum(dtype=np.uint64) - np.append(np.uint64(0), without)))
+        subsets = scatter(shingles.sum(dtype=np.uint64) - np.append(np.uint64(0), without))
     if 100 * size >= similarity.percent * (boundary + 1):  # large, or small with large partners
-        rarest = np.argsort(counts[slots_of(shingles)], kind="stable")
-        parts.append(shingles[rarest[:similarity.prefix(size)]])
-    return np.concatenate(parts).view(np.int64) if parts else np.empty(0, dtype=np.int64)
+        rarest = shingles[np.argsort(counts[slots_of(shingles)], kind="stable")[:similarity.prefix(size)]]
+    return len(subsets), np.concatenate((subsets, rarest)).view(np.int64)
+
+
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """For every bit, whether an odd number of elements falls on it. Common elements cancel out between two
+    sets, so their sketches differ in at most as many bits as the sets differ in elements."""
+    odd = np.bincount((shingles % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Size, fingerprint and join keys of every document's set."""
+    """Size, fingerprint, sketch and join keys of every document's set."""
     counts, boundary = ngram_counts(texts, similarity.words), similarity.boundary()
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -129,30 +138,53 @@ def shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 rows.append((None if pd.isna(number) else int(number), len(shingles),
                              int(shingles.sum(dtype=np.uint64).view(np.int64)),
                              int(scatter(shingles + MIX).sum(dtype=np.uint64).view(np.int64)),
-                             join_keys(shingles, similarity, boundary, counts)))
-            yield pd.DataFrame(rows, columns=["id", "size", "sum", "mix", "keys"]).astype({"id": "Int64"})
+                             sketch(shingles), *join_keys(shingles, similarity, boundary, counts)))
+            columns = ["id", "size", "sum", "mix", "sketch", "subsets", "keys"]
+            yield pd.DataFrame(rows, columns=columns).astype({"id": "Int64"})
 
     return texts.mapInPandas(build, SETS)
 
 
-def enough_shared_keys(size_a: Column, size_b: Column, shared: Column, similarity: Similarity, boundary: int) -> Column:
-    """Whether two sets that share so many keys can be linked.
+def common_least(similarity: Similarity) -> Column:
+    """How many elements linked sets of `size_a` and `size_b` have in common, at least."""
+    return F.ceil(similarity.percent * (F.col("size_a") + F.col("size_b")) / (100 + similarity.percent))
+
+
+def may_meet(similarity: Similarity) -> Column:
+    """Whether sets that share the elements at `place_a` and `place_b` can be linked if these are the first that
+    they share in order of rarity. Linked sets pass at least there; what follows must hold enough elements."""
+    left = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    return left >= common_least(similarity)
+
 
-    Linked sets have a least number of common n-grams. A set lists more of its rarest n-grams than it
-    may have of its own, and both sides order them alike, so the surplus is listed by both.
+def may_differ(similarity: Similarity) -> Column:
+    """Whether `sketch_a` and `sketch_b` differ in no more bits than linked sets may differ in elements."""
+    bits = sum(F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH // 64))
+    return bits <= F.col("size_a") + F.col("size_b") - 2 * common_least(similarity)
+
+
+def enough_shared_keys(similarity: Similarity) -> Column:
+    """Whether sets with the keys `keys_a` and `keys_b` share enough of them to be linked.
+
+    A large set lists more of its rarest n-grams than it may have for itself, and both sides order them
+    alike, so the surplus is listed by both.
     """
-    percent = F.lit(similarity.percent)
-    common = F.ceil(percent * (size_a + size_b) / (100 + similarity.percent))
+    def surplus(size: str) -> Column:
+        return common_least(similarity) - F.ceil(similarity.percent * F.col(size) / 100) + 1
+
+    large = F.least("size_a", "size_b") > similarity.boundary()
+    least = F.when(large, F.least(surplus("size_a"), surplus("size_b"))).otherwise(1)
+    return F.size(F.array_intersect("keys_a", "keys_b")) >= least
 
-    def surplus(size: Column) -> Column:
-        return common - F.ceil(percent * size / 100) + 1
 
-    least = F.when(F.least(size_a, size_b) > boundary, F.least(surplus(size_a), surplus(size_b))).otherwise(1)
-    close = F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent
-    return close & (shared >= least)
+def members(rows: DataFrame, pairs: DataFrame, path: str) -> DataFrame:
+    """The `rows` whose `id` is in `pairs`. Few ids are sent to the rows, which then stay where they are."""
+    pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().write.parquet(path)
+    ids = rows.sparkSession.read.parquet(path)
+    return rows.join(F.broadcast(ids) if ids.count() <= MOST_SENT else ids, "id", "left_semi")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity, path: str) -> DataFrame:
+def verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, similarity: Similarity, path: str) -> DataFrame:
     """Those of `pairs` (`a`, `b`) whose whole sets are similar enough. Written under `path`."""
     spark, words = texts.sparkSession, similarity.words
 
@@ -161,10 +193,14 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity, path: s
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "shingles": [shingler(t).view(np.int64) for t in batch["text"]]})
 
-    pairs.write.parquet(f"{path}/pairs")
+    pairs.write.parquet(f"{path}/close")
+    pairs = spark.read.parquet(f"{path}/close")
+    listed = members(sets.select("id", "size", "keys"), pairs, f"{path}/close-ids")
+    (pairs.join(listed.toDF("a", "size_a", "keys_a"), "a").join(listed.toDF("b", "size_b", "keys_b"), "b")
+     .where(enough_shared_keys(similarity)).select("a", "b").write.parquet(f"{path}/pairs"))
     pairs = spark.read.parquet(f"{path}/pairs")
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts.join(wanted, "id", "left_semi").mapInPandas(build, "id long, shingles array<long>").write.parquet(f"{path}/sets")
+    (members(texts, pairs, f"{path}/ids").mapInPandas(build, "id long, shingles array<long>")
+     .write.parquet(f"{path}/sets"))
     sets = spark.read.parquet(f"{path}/sets")
     common = F.size(F.array_intersect("left", "right"))
     union = F.size("left") + F.size("right") - common
@@ -175,36 +211,40 @@ def verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity, path: s
 
 def link_components(texts: DataFrame, sets: DataFrame, lists: DataFrame, similarity: Similarity,
                     folder: str) -> DataFrame:
-    """Components (`node`, `component`) of all links between sets in `lists` (`key`, `id`, `size`).
+    """Components (`node`, `component`) of all links between sets in `lists` (`key`, `id`, `size`, `place`).
 
     A list of m similar sets holds m * m pairs, but m - 1 links join them. So each list first compares
     its members with two of them only. Members that are still in different components after that
-    are compared pair by pair, which leaves no link out.
+    are compared pair by pair, which leaves no link out. Pairs that differ too much by their place in
+    the list or by their sketches are never formed.
     """
-    boundary, by_key = similarity.boundary(), Window.partitionBy("key")
-    firsts = lists
-    for turn, rank in enumerate((F.col("id"), F.xxhash64("id"))):
-        firsts = firsts.withColumn(f"first{turn}", F.min(F.struct(rank.alias("rank"), "id")).over(by_key)["id"])
-    pairs = (firsts.select("id", F.explode(F.array("first0", "first1")).alias("other")).where("id != other")
-             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-    listed = sets.select("id", "size", "keys")
-    shared = F.size(F.array_intersect("keys_a", "keys_b"))
-    pairs = (pairs.join(listed.toDF("a", "size_a", "keys_a"), "a").join(listed.toDF("b", "size_b", "keys_b"), "b")
-             .where(enough_shared_keys(F.col("size_a"), F.col("size_b"), shared, similarity, boundary)).select("a", "b"))
-    links = verified(pairs, texts, similarity, f"{folder}/first")
+    sketches = sets.select("id", "sketch")
+    entry = F.struct("id", "size", "place")
+    firsts = (lists.groupBy("key").agg(F.min(entry).alias("first"), F.min_by(entry, F.xxhash64("id")).alias("second"))
+              .select("key", F.explode(F.array("first", "second")).alias("b")))
+    pairs = (lists.toDF("key", "a", "size_a", "place_a").join(firsts, "key")
+             .select("a", "size_a", "place_a", F.col("b.id").alias("b"), F.col("b.size").alias("size_b"),
+                     F.col("b.place").alias("place_b"))
+             .where(may_meet(similarity) & (F.col("a") != F.col("b")))
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+                     F.when(F.col("a") < F.col("b"), F.col("size_a")).otherwise(F.col("size_b")).alias("size_a"),
+                     F.when(F.col("a") < F.col("b"), F.col("size_b")).otherwise(F.col("size_a")).alias("size_b")).distinct())
+    pairs = (pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
+             .where(may_differ(similarity)).select("a", "b"))
+    links = verified(pairs, texts, sets, similarity, f"{folder}/first")
     components = connected_components(links, f"{folder}/first/components")
 
-    rest = (lists.join(components, F.col("id") == F.col("node"), "left")
-            .select("key", "id", "size", F.coalesce("component", "id").alias("component"))
-            .withColumn("low", F.min("component").over(by_key)).withColumn("high", F.max("component").over(by_key))
-            .where("low < high").drop("low", "high"))
-    pairs = (rest.toDF("key", "a", "size_a", "component_a").join(rest.toDF("key", "b", "size_b", "component_b"), "key")
+    lists = (lists.join(components, F.col("id") == F.col("node"), "left")
+             .select("key", "id", "size", "place", F.coalesce("component", "id").alias("component")))
+    mixed = lists.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    lists.join(mixed.select("key"), "key", "left_semi").join(sketches, "id").write.parquet(f"{folder}/mixed")
+    rest = texts.sparkSession.read.parquet(f"{folder}/mixed").select("key", "id", "size", "place", "component", "sketch")
+    pairs = (rest.toDF("key", "a", "size_a", "place_a", "component_a", "sketch_a")
+             .join(rest.toDF("key", "b", "size_b", "place_b", "component_b", "sketch_b"), "key")
              .where((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
-                    & enough_shared_keys(F.col("size_a"), F.col("size_b"), F.lit(2 ** 40), similarity, boundary))
-             .groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("shared"))
-             .where(enough_shared_keys(F.col("size_a"), F.col("size_b"), F.col("shared"), similarity, boundary))
-             .select("a", "b"))
-    more = verified(pairs, texts, similarity, f"{folder}/rest")
+                    & may_meet(similarity) & may_differ(similarity))
+             .select("a", "b").distinct())
+    more = verified(pairs, texts, sets, similarity, f"{folder}/rest")
     return components if more.isEmpty() else connected_components(links.union(more), f"{folder}/rest/components")
 
 
@@ -225,17 +265,18 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), id_c
     equal = ["size", "sum", "mix"]
     first = (sets.where("size > 0 AND id IS NOT NULL").groupBy(*equal)
              .agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
-    members = sets.drop("keys").join(first, equal, "left").withColumn("first", F.coalesce("first", "id"))
-    copies = members.where("id != first").select("id")
+    grouped = sets.select("id", *equal).join(first, equal, "left").withColumn("first", F.coalesce("first", "id"))
+    copies = grouped.where("id != first").select("id")
     entries = (without_ids(sets.where("id IS NOT NULL"), copies, "id")
-               .select("id", "size", F.explode("keys").alias("key")))
+               .select("id", "size", "subsets", F.posexplode("keys").alias("at", "key"))
+               .select("id", "size", F.greatest(F.col("at") - F.col("subsets"), F.lit(0)).alias("place"), "key"))
     # An entry stays if the next smaller or next larger set of its list is close enough in size.
     in_order = Window.partitionBy("key").orderBy("size", "id")
     near = ((F.lag("size").over(in_order) * 100 >= F.col("size") * similarity.percent)
             | (F.col("size") * 100 >= F.lead("size").over(in_order) * similarity.percent))
-    entries.withColumn("near", near).where("near").drop("near").select("key", "id", "size").write.parquet(f"{folder}/lists")
+    entries.withColumn("near", near).where("near").drop("near").select("key", "id", "size", "place").write.parquet(f"{folder}/lists")
     components = link_components(texts, sets, spark.read.parquet(f"{folder}/lists"), similarity, folder)
-    found = (members.join(components, F.col("first") == F.col("node"), "left")
+    found = (grouped.join(components, F.col("first") == F.col("node"), "left")
              .withColumn("component_id", F.coalesce("component", "first")))
     component = F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id")
     return found.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), component)
