@@ -73,7 +73,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     """Encodes every document of `docs` into record files under `folder`, in ascending order of id.
 
     Each range of ids goes to one file, sorted; `folder/index` gets one row per document with the
-    file and the offset of its record. The index is the list of what counts: a task that is run
+    file and the offset of its record. Rows that share an id, or have none, are ordered by a hash of
+    their text. The index is the list of what counts: a task that is run
     again writes a file of its own, and only files of finished tasks are in it. Null text counts
     as empty, null ids come first, `end_id` closes every document, and other columns are ignored.
     `tokenizer` is a file that every executor can read. Returns the index.
@@ -100,7 +101,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     system, root = open_folder(folder)
     system.create_dir(root, recursive=True)
     ordered = (docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-               .repartitionByRange("id").sortWithinPartitions("id"))
+               .withColumn("tie", F.xxhash64("text")).repartitionByRange("id", "tie").sortWithinPartitions("id", "tie"))
     (ordered.withColumn("shard", F.spark_partition_id()).mapInPandas(write, INDEX)
      .write.parquet(f"{folder}/index"))
     return docs.sparkSession.read.parquet(f"{folder}/index")
@@ -135,8 +136,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     files = index.groupBy("file", "shard").agg(F.sum("n_tokens").alias("n_tokens"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     firsts = files.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("first"))
-    # One row per file: each is read by one task, and the first positions fit any executor.
-    found = files.select("file", "shard").repartition("file").mapInPandas(
+    # One row per file: each is read by a task of its own, and the first positions fit any executor.
+    found = files.select("file", "shard").repartitionByRange(max(1, files.count()), "shard").mapInPandas(
         read, "doc_id long, shard int, within long, n_tokens long, ids_crc32 long")
     return (found.join(F.broadcast(firsts), "shard")
             .select("doc_id", (F.col("first") + F.col("within")).alias("start"), "n_tokens", "ids_crc32"))

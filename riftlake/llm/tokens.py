@@ -38,25 +38,32 @@ def byte_characters() -> dict[int, str]:
 
 
 class PieceEncoder(dict):
-    """Encodes texts as a `tokenizers` file does, without its special tokens.
+    """Encodes texts as a `tokenizers` file does, without adding special tokens.
 
     Natural text repeats its words, so each distinct piece is encoded once and looked up from then
-    on. `most_pieces` bounds the memory: a full table is emptied. Whole texts are encoded, of any
-    length; the result equals encoding each text in one call.
+    on. `most_pieces` bounds the memory: a full table is emptied, and pieces of more than `longest`
+    characters, such as paragraphs without spaces, are not kept. Whole texts are encoded, of any
+    length; the result equals encoding each text in one call. Special tokens that stand in a text, such as
+    its end mark, get their own id, as the library gives them.
     """
 
-    def __init__(self, path: str, pieces: str, most_pieces: int = 400_000):
+    def __init__(self, path: str, pieces: str, most_pieces: int = 400_000, longest: int = 64):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.tokenize = self.tokenizer.model.tokenize
         self.find_pieces = re.compile(pieces).findall
         self.byte_level = pieces == BYTE_LEVEL_PIECES
         self.characters = byte_characters()
-        self.most_pieces = most_pieces
+        self.most_pieces, self.longest = most_pieces, longest
+        self.special = {token.content: np.array([number], dtype="<u4").tobytes()
+                        for number, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of `text` as unsigned 32-bit little-endian integers."""
+        if any(token in text for token in self.special):
+            parts = [self.special.get(part) or self.encode(part).tobytes() for part in self.split_special(text)]
+            return np.frombuffer(b"".join(parts), dtype="<u4")
         return np.frombuffer(b"".join(map(self.__getitem__, self.find_pieces(text))), dtype="<u4")
 
     def __missing__(self, piece: str) -> bytes:
@@ -66,9 +73,11 @@ class PieceEncoder(dict):
             ids = [token.id for token in self.tokenize(word.encode().decode("latin-1").translate(self.characters))]
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        if len(self) >= self.most_pieces:
-            self.clear()
-        self[piece] = data = np.array(ids, dtype="<u4").tobytes()
+        data = np.array(ids, dtype="<u4").tobytes()
+        if len(piece) <= self.longest:
+            if len(self) >= self.most_pieces:
+                self.clear()
+            self[piece] = data
         return data
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from riftlake.llm.cutting_stock import pack_histogram
 from riftlake.llm.packing import pack
@@ -45,6 +46,14 @@ def test_any_white_space_encodes_like_whole_texts(encoders, text):
         assert encoder.encode(text).tolist() == whole(encoder, text)
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS], ids=["byte-level", "words"])
+def test_special_tokens_in_texts_encode_as_the_library_does(encoders, path):
+    fresh = Tokenizer.from_file(path)
+    for text in ("a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|><|startoftext|> Y  z", "<|ENDOFTEXT|> <|endoftext|", "一" * 500):
+        assert encoders[path].encode(text).tolist() == fresh.encode(text, add_special_tokens=False).ids
+    assert max(map(len, encoders[path])) <= 64
+
+
 def test_every_token_is_counted_once(corpus, encoders):
     got = defaultdict(int)
     for row in section_token_counts(corpus, BYTES, ["source", "text"]).collect():
@@ -145,3 +154,24 @@ def test_plan_uses_up_the_histogram(histogram):
     least = -(-sum(size * count for size, count in histogram.items()) // 32)
     large = sum(count for size, count in histogram.items() if size > 16)
     assert sum(times for _, times in plan) >= max(least, large)
+
+
+def test_short_documents_fill_sequences(make_docs):
+    packed = pack(make_docs(*["a"] * 2000), WORDS).collect()
+    assert {r["length"] for r in packed} == {2} and {r["sequence_id"] for r in packed} == {0}
+    assert sorted(r["offset"] for r in packed) == list(range(0, 4000, 2))
+
+
+def test_files_are_read_by_tasks_of_their_own_and_repeated_ids_keep_their_order(make_docs, spark, tmp_path, request):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"  # small ranges would share a file
+    spark.conf.set(coalesce, "false")
+    request.addfinalizer(lambda: spark.conf.set(coalesce, "true"))
+    docs = make_docs(*[(k // 3 if k % 7 else None, f"text {k}") for k in range(600)])
+    starts = []
+    for turn, parts in enumerate((3, 11)):
+        folder = str(tmp_path / f"files-{turn}")
+        files = write_token_files(docs.repartition(parts), folder, BYTES).select("file").distinct().count()
+        read = read_token_files(spark, folder)
+        assert files > 1 and read.rdd.getNumPartitions() == files
+        starts.append(sorted(map(str, read.collect())))
+    assert starts[0] == starts[1]
