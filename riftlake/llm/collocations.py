@@ -21,22 +21,34 @@ from riftlake.llm.ngrams import MIX
 from riftlake.session import workspace
 
 LONGEST = 4  # words in a phrase
-SLOT_BITS = 16  # leading pairs are counted in this many slots to find the ones to divide
-CHUNK = 1 << 24  # bytes of text whose suffixes are counted together
+SLOT_BITS = 12  # leading pairs are counted in this many slots to find the ones to divide
+CHUNK = 1 << 21  # bytes of text whose suffixes are counted together
 BREAK = b"\n"  # ends a piece of text; no phrase crosses it
 # A-Z become a-z, the signs that end a piece a line feed, and tabs a space.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 9 + b" ")
 
 
-def suffixes(data: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words of a text, the distinct suffixes as rows of word numbers (-1 after the end of a piece)
-    and how often each occurs."""
-    tokens = pc.split_pattern(pa.array([data.translate(PLAIN).replace(BREAK, b" \n ")], pa.large_binary()), b" ")
-    coded = tokens.values.dictionary_encode()
+def word_codes(data: bytes) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words of `data`, which are divided by spaces, and their numbers in order; a word that is
+    a line feed has the number -1."""
+    coded = pc.split_pattern(pa.array([data], pa.large_binary()), b" ").values.dictionary_encode()
     words, codes = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
     ends, nothing = (pc.index(words, pa.scalar(token, pa.large_binary())).as_py() for token in (BREAK, b""))
-    codes = np.append(codes[codes != nothing], np.full(LONGEST, ends))
+    codes = codes[codes != nothing]
     codes[codes == ends] = -1
+    return words, codes
+
+
+def pieces(text: bytes) -> bytes:
+    """`text` in lower case, with a line feed between spaces for everything that ends a piece."""
+    return text.translate(PLAIN).replace(BREAK, b" \n ")
+
+
+def suffixes(data: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of a text, the distinct suffixes as rows of word numbers (-1 after the end of a piece)
+    and how often each occurs."""
+    words, codes = word_codes(pieces(data))
+    codes = np.append(codes, np.full(LONGEST, -1))
     columns = [codes[:-LONGEST]]
     for ahead in range(1, LONGEST):
         columns.append(np.where(columns[-1] < 0, -1, codes[ahead:ahead - LONGEST]))
@@ -57,8 +69,8 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     waiting: dict[str, list[bytes]] = {}
     sizes: dict[str, int] = {}
     for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
-            waiting.setdefault(lang, []).append(text)
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):  # one text at a time
+            waiting.setdefault(lang, []).append(text := text.as_py().encode())
             sizes[lang] = sizes.get(lang, 0) + len(text)
             if sizes[lang] >= CHUNK:
                 yield lang, BREAK.join(waiting.pop(lang))
@@ -72,20 +84,24 @@ def scattered(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def routes(lang: str, words: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of each suffix's leading pair, and a hash of its third word."""
-    known = np.append(pd.util.hash_array(np.array(words.to_pylist(), dtype=object), categorize=False), np.uint64(0))
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A hash for each word, and 0 for the number -1."""
+    return np.append(pd.util.hash_array(np.array(words.to_pylist(), dtype=object), categorize=False), np.uint64(0))
+
+
+def pair_slots(lang: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The slots of word pairs, by the hashes of their words."""
     seed = pd.util.hash_array(np.array([lang], dtype=object))[0]
-    slots = scattered(known[rows[:, 0]] * np.uint64(3) + known[rows[:, 1]] + seed) >> np.uint64(64 - SLOT_BITS)
-    return slots.astype(np.int64), (known[rows[:, 2]] >> np.uint64(32)).astype(np.int64)
+    return (scattered(first * np.uint64(3) + second + seed) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
 def pair_loads(texts: DataFrame) -> DataFrame:
     """Words of each language by the slot of the pair that they open: `lang`, `slot` and `n`."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, data in chunks(batches):
-            words, rows, n = suffixes(data)
-            total = np.bincount(routes(lang, words, rows)[0], weights=n, minlength=1 << SLOT_BITS).astype(np.int64)
+            words, codes = word_codes(pieces(data))
+            hashes = word_hashes(words)[np.append(codes, -1)]
+            total = np.bincount(pair_slots(lang, hashes[:-1], hashes[1:])[codes >= 0], minlength=1 << SLOT_BITS)
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(used), "slot": used, "n": total[used]})
 
@@ -93,22 +109,32 @@ def pair_loads(texts: DataFrame) -> DataFrame:
 
 
 def routed_suffixes(texts: DataFrame, parts: np.ndarray) -> DataFrame:
-    """Distinct suffixes of every chunk with their number and their route. `parts` says by slot over how
-    many routes its suffixes are dealt, by their third word."""
+    """Distinct suffixes of every chunk and their numbers, by the slot of their leading pair. `parts` says by
+    slot over how many routes its suffixes are dealt, by their third word.
+
+    A row holds all suffixes that a chunk has for a route, as one text. They are in order, so equal
+    beginnings stand together and compress well.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, data in chunks(batches):
             words, rows, n = suffixes(data)
-            slots, third = routes(lang, words, rows)
-            for start in range(0, len(rows), 100_000):
-                part = slice(start, start + 100_000)
-                columns = [words.take(pa.array(np.maximum(column, 0), mask=column < 0)) for column in rows[part].T]
-                joined = pc.binary_join_element_wise(*columns, pa.scalar(b" ", pa.large_binary()), null_handling="skip")
-                here = slots[part]
-                yield pa.RecordBatch.from_pydict({
-                    "lang": [lang] * len(here), "suffix": joined.cast(pa.binary()), "n": n[part],
-                    "route": here + (third[part] % parts[here] << SLOT_BITS), "divided": parts[here] > 1})
-
-    return texts.mapInArrow(read, "lang string, suffix binary, n long, route long, divided boolean")
+            hashes = word_hashes(words)
+            slots = pair_slots(lang, hashes[rows[:, 0]], hashes[rows[:, 1]])
+            third = (hashes[rows[:, 2]] >> np.uint64(32)).astype(np.int64)
+            route = slots + (third % parts[slots] << SLOT_BITS)
+            order = np.argsort(route, kind="stable")
+            route, rows, n = route[order], rows[order], n[order].astype(np.int32)
+            columns = [words.take(pa.array(np.maximum(column, 0), mask=column < 0)) for column in rows.T]
+            joined = pc.binary_join_element_wise(*columns, pa.scalar(b" ", pa.large_binary()), null_handling="skip")
+            used, starts = np.unique(route, return_index=True)
+            ends = np.append(starts, len(route))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), joined)
+            yield pa.RecordBatch.from_pydict({
+                "lang": [lang] * len(used), "suffixes": pc.binary_join(lists, pa.scalar(b" \n ", pa.large_binary())).cast(pa.binary()),
+                "n": [n[start:end].tobytes() for start, end in zip(ends, ends[1:])],
+                "route": used, "divided": parts[used % len(parts)] > 1})
+
+    return texts.mapInArrow(read, "lang string, suffixes binary, n binary, route long, divided boolean")
 
 
 def equal_partitions(keys: np.ndarray, n: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
@@ -125,7 +151,7 @@ def equal_partitions(keys: np.ndarray, n: np.ndarray, least: int) -> Iterator[tu
         pivot = column[len(column) // 2]
         for side in (column < pivot, column > pivot, column == pivot):
             part = pointers[side]
-            total = int(n[part].sum())
+            total = int(n[part].sum(dtype=np.int64))
             if total < least:
                 continue
             if side[len(column) // 2]:  # the equal partition
@@ -145,23 +171,26 @@ def phrase_counts(routed: DataFrame, least: int) -> DataFrame:
         if not (here := list(batches)):
             return
         table = pa.Table.from_batches(here)
-        n, divided = table["n"].to_numpy(), table["divided"].to_numpy()
+        numbers = [np.frombuffer(n, dtype=np.int32) for n in table["n"].to_pylist()]
+        in_row, n = [len(row) for row in numbers], np.concatenate(numbers)
+        divided = np.repeat(table["divided"].to_numpy(), in_row)
         langs = table["lang"].combine_chunks().dictionary_encode()
-        split = pc.split_pattern(table["suffix"].combine_chunks().cast(pa.large_binary()), b" ")
-        offsets, coded = split.offsets.to_numpy(), split.values.dictionary_encode()
-        words, codes = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-        lengths = np.diff(offsets)
+        lang = np.repeat(langs.indices.to_numpy().astype(np.int64), in_row)
+        words, codes = word_codes(b" \n ".join([*table["suffixes"].to_pylist(), b""]))
+        ends = np.flatnonzero(codes < 0)
+        starts = np.append(0, ends[:-1] + 1)
+        lengths = ends - starts
         keys = np.full((len(n), LONGEST), -1)
         for place in range(LONGEST):
             has = lengths > place
-            keys[has, place] = codes[offsets[:-1][has] + place]
-        lead = langs.indices.to_numpy().astype(np.int64) * len(words) + keys[:, 0]
+            keys[has, place] = codes[starts[has] + place]
+        lead = lang * len(words) + keys[:, 0]
 
         def phrases(pointers: np.ndarray, length: int, totals: np.ndarray) -> pa.RecordBatch:
             columns = [words.take(pa.array(keys[pointers, place])) for place in range(length)]
             joined = pc.binary_join_element_wise(*columns, pa.scalar(b" ", pa.large_binary()))
             return pa.RecordBatch.from_pydict({
-                "lang": langs.dictionary.take(langs.indices.take(pa.array(pointers))), "phrase": joined.cast(pa.string()),
+                "lang": langs.dictionary.take(pa.array(lang[pointers])), "phrase": joined.cast(pa.string()),
                 "words": np.full(len(pointers), length, dtype=np.int32), "n": totals.astype(np.int64)})
 
         def totals(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -215,7 +244,7 @@ def contained(frequent: DataFrame, percent: int) -> DataFrame:
 
 
 def collocations(docs: DataFrame, least: int = 30, most: int = 2000, contained_percent: int = 80,
-                 text_col: str = "text", lang_col: str = "lang", route_size: int = 2_000_000) -> DataFrame:
+                 text_col: str = "text", lang_col: str = "lang", route_size: int = 1_000_000) -> DataFrame:
     """The strongest phrases of two to four words in each language.
 
     Texts are lower-cased (A-Z), divided into pieces at `. , ; : ! ?` and line breaks, and pieces into words
