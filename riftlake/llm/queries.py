@@ -84,8 +84,7 @@ def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
     good = F.expr("quality = 1 AND toxic = 0")
     share = labels.agg(F.avg(good.cast("int"))).first()[0]
-    # Ids are small next to texts, so they are sent to the texts, which stay where they are.
-    target = docs.join(F.broadcast(labels.where(good).select("doc_id")), "doc_id", "left_semi")
+    target = docs.join(labels.where(good).select("doc_id"), "doc_id", "left_semi")
     return sample_by_importance(docs, target, share=1.0 if share is None else share)
 
 

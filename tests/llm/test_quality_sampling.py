@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riftlake.llm.queries import quality_sample
-from riftlake.llm.quality_sampling import sample_by_importance
+from riftlake.llm.quality_sampling import gram_counts, sample_by_importance, top_rows, word_grams
 
 
 @pytest.fixture()
@@ -68,3 +69,32 @@ def test_textless_documents_are_drawn_by_the_hash_of_their_id(make_docs):
     chosen = [r["doc_id"] for r in sample_by_importance(docs, docs, share=0.5).where("selected").collect()]
     assert len(chosen) == 550
     assert 200 < sum(i is not None and i >= 500 for i in chosen) < 350
+
+
+def test_documents_of_equal_weight_are_chosen_equally_often(make_docs):
+    docs, seeds = make_docs(*["the same few words"] * 400), 12
+    times = [0] * 400
+    for seed in range(seeds):
+        for row in sample_by_importance(docs, docs, share=0.25, seed=seed, bits=12).where("selected").collect():
+            times[row["doc_id"]] += 1
+    # A fair draw of a quarter: 3 of 12 on average, with a variance of 2.25.
+    assert sum(times) == 100 * seeds
+    assert 1.8 < sum((n - 3) ** 2 for n in times) / 400 < 2.7
+
+
+def test_counts_of_many_tasks_add_up(make_docs):
+    texts = [f"word{i % 7} other {'x ' * i}" for i in range(60)]
+    expected = np.bincount(np.concatenate([word_grams(t, 12) for t in texts]), minlength=2 << 12)
+    assert (gram_counts(make_docs(*texts).repartition(5), 12).ravel() == expected).all()
+
+
+def test_a_crowded_cut_is_sliced_again(spark):
+    # Nine tenths of the keys lie close together, next to one far away; some are equal, some infinite.
+    keys = [1e6, *[n % 450 / 1e6 for n in range(900)], *[-math.inf] * 99]
+    rows = spark.createDataFrame([(i, i, key) for i, key in enumerate(keys)], "id long, row long, key double")
+    order = sorted(range(901), key=lambda i: (-keys[i], i))
+    for wanted in (0, 1, 2, 333, 900, 901):
+        found = top_rows(rows, "key", wanted, slices=8, sortable=20)
+        assert found.count() == 1000
+        assert {r["id"] for r in found.where("selected").collect()} == set(order[:wanted])
+    assert top_rows(rows, "key", 950, slices=8, sortable=5).where("selected").count() == 950
