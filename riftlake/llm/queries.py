@@ -78,13 +78,17 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read(spark, folder, "documents"), Similarity(words=3, percent=90))
 
 
-def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+def quality_sample(spark: SparkSession, folder: str, most_labels: int = 200_000) -> DataFrame:
     """Documents sampled to resemble those labelled as good and not toxic, as many as the labels lead to
-    expect. Without labels, nothing speaks against any document, and all are selected."""
+    expect. Without labels, nothing speaks against any document, and all are selected.
+
+    The target is learned from about `most_labels` good documents, chosen by the hash of their id where
+    there are more. Their ids are then few enough to send to the texts, which stay where they are."""
     docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
     good = F.expr("quality = 1 AND toxic = 0")
-    share = labels.agg(F.avg(good.cast("int"))).first()[0]
-    target = docs.join(labels.where(good).select("doc_id"), "doc_id", "left_semi")
+    share, found = labels.agg(F.avg(good.cast("int")), F.count_if(good)).first()
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < (1 << 30) * most_labels / max(found, most_labels)
+    target = docs.join(F.broadcast(labels.where(good & chosen).select("doc_id")), "doc_id", "left_semi")
     return sample_by_importance(docs, target, share=1.0 if share is None else share)
 
 
