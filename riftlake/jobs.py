@@ -23,6 +23,7 @@ from riftlake.operators import preview, stats
 from riftlake.operators.merge import merge_insert_by_key, merge_insert_guarded
 from riftlake.plans import erasure as erasure_plans
 from riftlake.plans import gold as gold_plans
+from riftlake.plans import influence as influence_plans
 from riftlake.plans import mastery as mastery_plans
 from riftlake.plans import matches as match_plans
 from riftlake.plans import matchups as matchup_plans
@@ -33,6 +34,7 @@ from riftlake.plans import silver as silver_plans
 from riftlake.plans import standings as standing_plans
 from riftlake.plans import strength as strength_plans
 from riftlake.plans import timelines as timeline_plans
+from riftlake.plans import together as together_plans
 from riftlake.plans import warehouse as warehouse_plans
 from riftlake.session import workspace
 from riftlake.sources import tables
@@ -424,6 +426,26 @@ def player_ratings(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return strength_plans.player_ratings(_documents(spark, bronze_dir))
 
 
+def player_influence(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Players ranked by whom they beat."""
+    return influence_plans.player_influence(_documents(spark, bronze_dir))
+
+
+def ladder_player_traits(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """What sets the players of the ladder apart from everyone they play with."""
+    return influence_plans.ladder_player_traits(_documents(spark, bronze_dir), _snapshots(spark, bronze_dir))
+
+
+def items_bought_together(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Items that are often held together at the end of a match."""
+    return together_plans.items_bought_together(_documents(spark, bronze_dir))
+
+
+def champion_compositions(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Champions that are often picked together in one team, and how often such teams win."""
+    return together_plans.champion_compositions(_documents(spark, bronze_dir))
+
+
 def champion_ban_rates(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Bans per champion and the share of matches where it was banned."""
     return match_plans.champion_ban_rates(_documents(spark, bronze_dir))

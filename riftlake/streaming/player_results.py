@@ -35,16 +35,18 @@ def day_results(games: DataFrame) -> DataFrame:
                                             F.sum("kills").alias("kills"))
 
 
-def update_results(folder: str) -> Callable[[DataFrame, int], None]:
-    """The micro-batch function. `folder` gets the tables `games` and `results`."""
+def update_results(folder: str, extract: Callable[[DataFrame], DataFrame] = player_games, schema: str = GAMES,
+                   summarise: Callable[[DataFrame], DataFrame] = day_results) -> Callable[[DataFrame, int], None]:
+    """The micro-batch function. `folder` gets the tables `games`, which `extract` takes from the documents
+    and `schema` describes, and `results`, which `summarise` makes of the games of whole days."""
     def run(batch: DataFrame, number: int) -> None:
         spark, path = batch.sparkSession, f"{folder}/games/batch={number}"
-        player_games(batch).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
-        new = spark.read.schema(GAMES.replace("batch long, ", "")).parquet(path)
+        extract(batch).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
+        new = spark.read.schema(schema.replace("batch long, ", "")).parquet(path)
         days = [row["day"] for row in new.select("day").distinct().collect()]  # at most the days of the batch
         if days:
-            games = spark.read.schema(GAMES).parquet(f"{folder}/games").where(F.col("day").isin(days))
-            (day_results(games).hint("rebalance", "day").write.mode("overwrite")
+            games = spark.read.schema(schema).parquet(f"{folder}/games").where(F.col("day").isin(days))
+            (summarise(games).hint("rebalance", "day").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{folder}/results"))
     return run
 
