@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,3 +66,63 @@ def embedded_warehouse_url(spark: SparkSession, folder: str) -> str:
             folder = folder[len(prefix):]
             break
     return f"jdbc:derby:{folder};create=true"
+
+
+def merge_jdbc(changes: DataFrame, url: str, table: str, key: str, columns: Mapping[str, str],
+               properties: Mapping[str, str] | None = None, num_partitions: int = 8) -> None:
+    """Applies `changes` to a warehouse table in place, all at once for its readers.
+
+    `columns` gives the SQL type of every column of the table, `key` among them. Rows of `changes` whose column
+    `change` is `deleted` remove the row with their key; all others update or insert it. The changes are first
+    written to `<table>_changes` over up to `num_partitions` connections. One MERGE statement then applies them,
+    in the transaction that creates the table where it is missing. Applying the same changes again alters nothing.
+    """
+    options, staged = dict(properties or {}), f"{table}_changes"
+    types = ", ".join(f"{name} {kind}" for name, kind in {**columns, "change": "VARCHAR(10)"}.items())
+    (changes.select(*columns, "change").coalesce(num_partitions).write.mode("overwrite")
+     .option("createTableColumnTypes", types).options(**options).jdbc(url, staged))
+    values = [name for name in columns if name != key]
+    merge = f"""
+        MERGE INTO {table} AS t USING {staged} AS c ON t."{key}" = c."{key}"
+        WHEN MATCHED AND c."change" = 'deleted' THEN DELETE
+        WHEN MATCHED THEN UPDATE SET {", ".join(f'"{name}" = c."{name}"' for name in values)}
+        WHEN NOT MATCHED AND c."change" <> 'deleted' THEN INSERT ({", ".join(f'"{name}"' for name in columns)})
+            VALUES ({", ".join(f'c."{name}"' for name in columns)})"""
+    declared = ", ".join(f'"{name}" {kind} NOT NULL' for name, kind in columns.items())
+    with _transaction(changes.sparkSession, url, options) as connection:
+        statement = connection.createStatement()
+        if not _has_table(connection, table):
+            statement.executeUpdate(f'CREATE TABLE {table} ({declared}, PRIMARY KEY ("{key}"))')
+        statement.executeUpdate(merge)
+
+
+def has_jdbc_table(spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None) -> bool:
+    """True when the warehouse has a table of that name."""
+    with _transaction(spark, url, properties) as connection:
+        return _has_table(connection, table)
+
+
+def _has_table(connection, table: str) -> bool:
+    facts = connection.getMetaData()
+    stored = table.upper() if facts.storesUpperCaseIdentifiers() else table
+    return facts.getTables(None, None, stored, None).next()
+
+
+@contextmanager
+def _transaction(spark: SparkSession, url: str, properties: Mapping[str, str] | None = None) -> Iterator:
+    """A connection of this process to the warehouse, committed at the end and rolled back after an error."""
+    options = spark._jvm.java.util.Properties()
+    for name, value in dict(properties or {}).items():
+        options.setProperty(name, value)
+    if "driver" in dict(properties or {}):
+        spark._jvm.java.lang.Class.forName(properties["driver"])
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url, options)
+    try:
+        connection.setAutoCommit(False)
+        yield connection
+        connection.commit()
+    except BaseException:
+        connection.rollback()
+        raise
+    finally:
+        connection.close()
