@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riftlake.llm.words import free_name, keyed_rows, without_ids
+from riftlake.session import workspace
 
 # Two texts count as equal when all of these agree: a cryptographic digest, an independent
 # hash and the length in bytes.
@@ -19,23 +20,26 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                        F.xxhash64(text).alias("check"), F.octet_length(text).alias("bytes"))
 
 
-def merge_runs(digests: DataFrame, fan_in: int = 32, rounds: int = 2, keep: str = "largest") -> DataFrame:
-    """One row per distinct fingerprint with `keep_id` and `group_size`.
+def merge_runs(runs: DataFrame, fan_in: int = 32, rounds: int = 2, keep: str = "largest") -> DataFrame:
+    """One row per `run` and fingerprint of a text that occurs more than once anywhere, with the `keep_id` and
+    `group_size` of all its copies.
 
-    Each input partition is a run, reduced to one row per fingerprint before anything is
-    exchanged. In every round, runs whose numbers agree modulo the remaining width meet and are
-    merged: `fan_in ** (rounds - 1)` runs are left after the first round, one after the last.
-    Rows are spread by run and fingerprint, so a text that fills a third of the corpus reaches
-    a reducer as one row per run.
+    `runs` are fingerprints with a `run` from 0 up to `fan_in ** rounds`. Each run is sorted and reduced to one
+    row per text. In every round, `fan_in` runs meet and are merged in order, keeping the best id of each
+    text, until one run is left. Its findings then go back to the runs that have the text. A text that fills a
+    third of the corpus thus travels as one row per run and never comes together in one task.
     """
     best = {"largest": F.max, "smallest": F.min}[keep]
-    runs = digests.select(F.spark_partition_id().alias("run"), *FINGERPRINT,
-                          F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
+    # As a struct, the id cannot be updated in a hash table, so Spark sorts the runs and merges them in order.
+    kept = F.when(F.col("id").isNotNull(), F.struct("id")).alias("kept")
+    first = (runs.select("run", *FINGERPRINT, kept).groupBy("run", *FINGERPRINT)
+             .agg(best("kept").alias("kept"), F.count("*").alias("group_size")))
+    merged = first
     for left in range(rounds - 1, -1, -1):
-        runs = (runs.withColumn("run", F.col("run") % F.lit(fan_in ** left))
-                .groupBy("run", *FINGERPRINT)
-                .agg(best("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")))
-    return runs.drop("run")
+        merged = (merged.withColumn("run", F.col("run") % F.lit(fan_in ** left)).groupBy("run", *FINGERPRINT)
+                  .agg(best("kept").alias("kept"), F.sum("group_size").alias("group_size")))
+    copied = merged.where("group_size > 1").select(*FINGERPRINT, F.col("kept.id").alias("keep_id"), "group_size")
+    return first.select("run", *FINGERPRINT).join(copied, list(FINGERPRINT))
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", fan_in: int = 32,
@@ -48,10 +52,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     chosen over another id; a group of null ids only is kept whole. Other columns are ignored,
     and an empty table gives an empty result.
     """
-    digests = fingerprints(docs, id_col, text_col)
+    # Texts are read once. All else works on their fingerprints, which are written down.
+    path = f"{workspace(docs.sparkSession, 'fingerprints')}/runs"
+    run = F.pmod(F.xxhash64("id"), F.lit(fan_in ** rounds)).alias("run")
+    fingerprints(docs, id_col, text_col).select("*", run).write.parquet(path)
+    digests = docs.sparkSession.read.parquet(path)
     # Only texts with copies take part in the join; all others stand for themselves.
-    copied = merge_runs(digests, fan_in, rounds, keep).where("group_size > 1")
-    joined = digests.join(copied, list(FINGERPRINT), "left")
+    joined = digests.join(merge_runs(digests, fan_in, rounds, keep), ["run", *FINGERPRINT], "left")
     keep_id = F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id"))
     return joined.select(F.col("id").alias(id_col), keep_id.alias("keep_id"),
                          F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from riftlake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from riftlake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, fingerprints, merge_runs
 
 
 def expected(rows):
@@ -30,6 +30,16 @@ def test_rounds_do_not_change_the_result(make_docs):
             expected(docs.collect())
 
 
+def test_runs_are_sorted_and_merged_and_copies_stay_apart(make_docs):
+    docs = make_docs(*["same"] * 500, "other")
+    plan = exact_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortAggregate") == 6  # each of three levels, before and after its exchange
+    digests = fingerprints(docs).withColumn("run", F.col("id") % 16)
+    findings = merge_runs(digests, fan_in=4).collect()
+    assert sorted(r["run"] for r in findings) == list(range(16))
+    assert {(r["keep_id"], r["group_size"]) for r in findings} == {(docs.where("text = 'same'").agg(F.max("doc_id")).first()[0], 500)}
+
+
 def test_smallest_id_can_stay_and_null_ids_give_way(make_docs):
     docs = make_docs((5, "a"), (3, "a"), (None, "a"), (None, "b"))
     got = {(r["doc_id"], r["keep_id"], r["kept"]) for r in exact_duplicates(docs, keep="smallest").collect()}
