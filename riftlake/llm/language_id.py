@@ -20,12 +20,14 @@ PREDICTION = "lang_pred string, score double, ambiguous boolean"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Codewords (languages x bits, -1 or 1), n-gram weights (bits x slots) and decoding weights."""
+    """Codewords (languages x bits, -1 or 1), n-gram weights (bits x slots), decoding weights, and how much more
+    likely each of the longest n-grams is in each language than in noise (log odds, languages x slots)."""
 
     languages: tuple[str, ...]
     codes: np.ndarray
     weights: np.ndarray
     trust: np.ndarray
+    likeness: np.ndarray
 
 
 def codewords(classes: int, longest: int = 63, seed: int = 0) -> np.ndarray:
@@ -111,7 +113,9 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
             k = languages.index(row["lang"])
             right[k] += np.array(row["signs"]) == (codes[k] > 0)
             seen[k] += 1
-    return LanguageModel(languages, codes, weights.astype(np.float32), right / seen)
+    # In noise, the longest n-grams, one in LONGEST of all, fall on every slot alike.
+    likeness = (np.log(shares) + np.log(LONGEST << BITS)).astype(np.float32)
+    return LanguageModel(languages, codes, weights.astype(np.float32), right / seen, likeness)
 
 
 def predict(text: Column, model: LanguageModel, clear: float = 0.6) -> Column:
@@ -153,11 +157,26 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             .select(id_col, "held_out", "p.*"))
 
 
+def in_some_language(text: str | None, model: LanguageModel, short: int = 50) -> bool:
+    """False for texts without a letter, and for those that look like noise rather than any language of the
+    model: on average, each of the longest n-grams is e times as likely in noise. `short` n-grams that favour
+    neither side are added, so a few odd words do not decide. A model without languages accepts every letter."""
+    if not has_letter(text):
+        return False
+    data = letter_bytes(text)
+    slots = byte_grams(data, LONGEST, BITS)[LONGEST - 1 - len(data):]
+    counts = np.bincount(slots, minlength=1 << BITS)
+    return not model.languages or bool((model.likeness @ counts).max() > -(len(slots) + short))
+
+
 def drop_unidentified(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                       id_col: str = "doc_id") -> DataFrame:
-    """`docs` without the documents in no language: null texts and texts without a letter. This needs no
-    labelled documents."""
+    """`docs` without the documents in no language: null texts, texts without a letter, and noise such as
+    random letters or encoded data (see `in_some_language`).
+
+    Scripts that no labelled document has count as noise, but for very short texts. Without labelled
+    documents, every text with a letter stays.
+    """
     model = train(docs.where(~held_out(id_col)), text_col, lang_col, id_col)
-    if not model.languages:
-        return docs.where(F.pandas_udf(lambda texts: texts.map(has_letter).astype(bool), "boolean")(text_col))
-    return docs.where(predict(F.col(text_col), model)["lang_pred"] != UNKNOWN)
+    belongs = F.pandas_udf(lambda texts: texts.map(lambda text: in_some_language(text, model)).astype(bool), "boolean")
+    return docs.where(belongs(text_col))

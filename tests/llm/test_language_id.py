@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import base64
+import random
+import string
 import zlib
 
 import pytest
@@ -51,3 +54,15 @@ def test_one_language_no_labels_and_no_rows(make_docs):
 def test_filter_without_labels_keeps_texts_with_letters(make_docs):
     docs = make_docs("the house", None, "", "123 ... !", "é", (None, "das Haus"), (0, "the house"))
     assert sorted(r["text"] for r in drop_unidentified(docs).collect()) == ["das Haus", "the house", "the house", "é"]
+
+
+def test_filter_drops_noise_and_keeps_every_clean_document(spark, data_root):
+    """The noise is made up: repeated and random letters, and encoded bytes."""
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    draw = random.Random(5)
+    noise = ["xqzk" * 200, "xqzk " * 200, "".join(draw.choices(string.ascii_lowercase + " ", k=5_000)),
+             base64.b64encode(draw.randbytes(3_000)).decode()]
+    added = spark.createDataFrame([(-1 - number, text) for number, text in enumerate(noise)], "doc_id long, text string")
+    kept = drop_unidentified(docs.unionByName(added, allowMissingColumns=True)).select("doc_id")
+    assert kept.where("doc_id < 0").count() == 0
+    assert kept.count() == docs.where("text rlike '[a-zA-Z]'").count()
