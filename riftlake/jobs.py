@@ -41,8 +41,8 @@ from riftlake.sources import tables
 from riftlake.sources.jdbc import column_bounds, embedded_warehouse_url, read_jdbc, write_jdbc
 from riftlake.sources.json import (CORRUPT_COLUMN, scan_json_inferred, scan_json_schema, scan_json_tree,
                                    scan_partition_columns)
-from riftlake.sources.tables import scan_table, write_parquet_once, write_table
-from riftlake.streaming.match_stream import as_glob, run_match_stream
+from riftlake.sources.tables import Buckets, scan_table, write_parquet_once, write_table
+from riftlake.streaming.match_stream import BY_MATCH, as_glob, run_match_stream
 
 
 @dataclass(frozen=True)
@@ -637,7 +637,7 @@ def summoner_detail_daily_replay(spark: SparkSession, bronze_dir: str, lake_dir:
 
 
 def stream_match_detail(spark: SparkSession, bronze_dir: str, lake_dir: str | None = None,
-                        partition_by: Sequence[str] = ("extracted_at",)) -> DataFrame:
+                        partition_by: Sequence[str | Buckets] = BY_MATCH) -> DataFrame:
     """Ingests the bronze match documents as a file stream until no unread file remains;
     returns the stream table's flat columns."""
     lake = open_lake(spark, lake_dir, "match-stream")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -16,6 +17,24 @@ from riftlake.session import workspace
 EMPTY_TEXT = "__EMPTY_TEXT__"
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A partition column by hash, for keys with too many values for a folder each.
+
+    Given among the partition columns of a table, it files every row under one of `number` folders by its value
+    of `column`. Merges by that column then read only the folders that can hold the incoming keys."""
+
+    column: str
+    number: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.column}_bucket"
+
+    def value(self) -> Column:
+        return F.pmod(F.xxhash64(self.column), F.lit(self.number)).cast("int").alias(self.name)
+
+
 def bronze_files(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
     """Where a bronze collection lies and in which format: the folder `root/<name>` of JSON lines if
     there is one, else Parquet at `root/<name>.parquet`."""
@@ -83,10 +102,11 @@ def timelines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_table(spark: SparkSession, path: str, fmt: str = "parquet",
-               schema: T.StructType | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+               schema: T.StructType | None = None, partition_by: Sequence[str | Buckets] = ()) -> DataFrame:
     """Reads the current contents of a lake table.
 
-    Name the partition columns in `partition_by` to get empty text in them back as `write_table` took it.
+    Name the partition columns in `partition_by` to get empty text in them back as `write_table` took it, and
+    the rows without their buckets.
 
     With a schema, columns come back in the schema's order and partition values keep the
     declared type (a directory named `007` stays the text `007`), and an empty partitioned
@@ -96,7 +116,7 @@ def scan_table(spark: SparkSession, path: str, fmt: str = "parquet",
     if schema is not None:
         df = reader.schema(schema).load(path).select(*[f.name for f in schema.fields])
     else:
-        df = reader.load(path)
+        df = reader.load(path).drop(*[part.name for part in partition_by if isinstance(part, Buckets)])
     return df.withColumns({name: F.when(F.col(name) == EMPTY_TEXT, "").otherwise(F.col(name))
                            for name in _text_columns(df, partition_by)})
 
@@ -128,7 +148,7 @@ def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     return True
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str | Buckets] = (), fmt: str = "parquet",
                 mode: str = "overwrite", rebalance: bool = True) -> None:
     """Writes a lake table, replacing it by default.
 
@@ -137,7 +157,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt:
     of sending all of its rows to one. Pass `rebalance=False` when the rows were already
     rebalanced on those columns earlier in the plan.
     """
-    partition_by = list(partition_by)
+    df = df.withColumns({part.name: part.value() for part in partition_by if isinstance(part, Buckets)})
+    partition_by = [part.name if isinstance(part, Buckets) else part for part in partition_by]
     df = df.withColumns({name: F.when(F.col(name) == "", EMPTY_TEXT).otherwise(F.col(name))
                          for name in _text_columns(df, partition_by)})
     if partition_by and rebalance:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from riftlake import jobs, schemas, upkeep
 from riftlake.operators import compaction
+from riftlake.operators.merge import merge_insert_by_key, rows_to_compare
 from riftlake.plans.form import player_form
 from riftlake.plans.identity import player_identity_map
 from riftlake.plans.silver import silver_match_detail
 from riftlake.sources.jdbc import read_jdbc
-from riftlake.sources.tables import match_documents, write_table
+from riftlake.sources.tables import Buckets, match_documents, scan_table, subfolders, write_table
 from tests.builders import documents_frame, full_roster, match_document, participant, snapshot, snapshots_frame, team
 
 TEAMS = [team(100, True, "tower"), team(200, False)]
@@ -159,3 +160,39 @@ def test_only_differences_reach_the_warehouse(spark, scratch):
     assert published() == afresh
     assert {change for _, change, *_ in publish(second)} == {"unchanged"}
     assert published() == afresh and not published("player_form_changes")
+
+
+# Tables with buckets of players or matches in place of a folder for each.
+
+def test_player_table_in_buckets_has_the_same_rows_in_few_folders(spark, scratch):
+    bronze = f"{scratch}/bronze"
+    first = [snapshot(f"P{n}", "2026-03-01") for n in range(60)] + [snapshot("", "2026-03-01", summoner_id="no player id")]
+    more = [snapshot(f"P{n}", "2026-04-01", wins=5 + n % 9) for n in range(30, 90)]
+
+    def run_twice(lake, partition_by):
+        for now, seen in (("2026-03-02 00:00:00", first), ("2026-04-02 00:00:00", more)):
+            table = jobs.silver_summoner_detail(spark, bronze, f"{scratch}/{lake}", now=now, partition_by=partition_by,
+                                                snapshots=snapshots_frame(spark, seen))
+        return Counter(map(str, table.collect()))
+
+    assert run_twice("buckets", (Buckets("puuid", 4),)) == run_twice("folders", ("puuid",))
+    assert len(subfolders(spark, jobs.open_lake(spark, f"{scratch}/buckets", "").silver_summoner)) == 4
+
+
+def test_a_merge_reads_only_the_buckets_of_incoming_matches(spark, scratch):
+    path, layout = f"{scratch}/matches", (Buckets("match", 16),)
+
+    def silver(*numbers):
+        return silver_match_detail(documents_frame(spark, [match_document(f"BR1_{n}", "2026-03-01", info=False) for n in numbers]))
+
+    write_table(silver(*range(100)), path, layout)
+    incoming = silver(7, 500)
+    compared = rows_to_compare(spark, incoming, path, ["match"], layout)
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [match_bucket" in plan
+    assert compared.select("match_bucket").distinct().count() <= 2 and compared.where("match = 'BR1_7'").count() == 1
+
+    merge_insert_by_key(spark, incoming, path, ["match"], layout)
+    assert Counter(r["match"] for r in scan_table(spark, path, partition_by=layout).collect()) == \
+        Counter(f"BR1_{n}" for n in [*range(100), 500])
+    assert "match_bucket" not in scan_table(spark, path, partition_by=layout).columns
