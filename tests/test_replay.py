@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riftlake.plans import replay, silver
 from riftlake.sources.tables import scan_table
-from riftlake import schemas
+from riftlake import jobs, schemas
 from tests.builders import snapshot, snapshots_frame
 from tests.oracle import normalized
 
@@ -38,3 +38,10 @@ def test_one_pass_replay_equals_day_by_day_runs(spark, scratch):
     one_pass = replay.replay_daily_merges(frame).select(*schemas.SILVER_SUMMONER_COLUMNS).collect()
     assert normalized(one_pass) == normalized(sequential)
     assert len(one_pass) > len(days)
+
+
+def test_the_rebuilt_table_has_no_folder_per_player(spark, scratch):
+    rows = [snapshot(f"P{n}", day) for n in range(300) for day in ("2026-03-01", "2026-03-02")]
+    snapshots_frame(spark, rows).write.parquet(f"{scratch}/summoner_snapshots.parquet")
+    table = jobs.summoner_detail_daily_replay(spark, scratch)
+    assert table.count() == 600 and len({path.rpartition("/")[0] for path in table.inputFiles()}) <= 64
