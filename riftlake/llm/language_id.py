@@ -49,9 +49,13 @@ def codewords(classes: int, longest: int = 63, seed: int = 0) -> np.ndarray:
     return best[:, np.abs(best.sum(axis=0)) < classes]  # a bit that is the same for all says nothing
 
 
-def margins(text: str, weights: np.ndarray) -> np.ndarray:
-    """Each binary classifier's mean log odds over the n-grams of `text`."""
-    slots = byte_grams(letter_bytes(text), LONGEST, BITS)
+def text_grams(text: str) -> np.ndarray:
+    """Slots of all n-grams of `text`."""
+    return byte_grams(letter_bytes(text), LONGEST, BITS)
+
+
+def margins(slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each binary classifier's mean log odds over the n-grams in `slots`."""
     counts = np.bincount(slots, minlength=1 << BITS)
     used = np.flatnonzero(counts)
     return weights[:, used] @ counts[used] / max(1, len(slots))
@@ -63,6 +67,12 @@ def decode(margin: np.ndarray, codes: np.ndarray, trust: np.ndarray) -> np.ndarr
     return (trust * np.logaddexp(0, -codes * margin * 8)).sum(axis=1)
 
 
+def nearest_language(slots: np.ndarray, model: LanguageModel) -> tuple[int, float]:
+    """The language whose codeword has the least loss for the n-grams in `slots`, and its share among all codewords."""
+    losses = decode(margins(slots, model.weights), model.codes, model.trust)
+    return int(losses.argmin()), float(1 / np.exp(losses.min() - losses).sum())
+
+
 def has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
@@ -73,7 +83,7 @@ def gram_counts(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                grams = (byte_grams(letter_bytes(text), LONGEST, BITS) for text in texts)
+                grams = (text_grams(text) for text in texts)
                 totals[lang] = totals.get(lang, 0) + slot_counts(grams, BITS)
         for lang, total in totals.items():
             used = np.flatnonzero(total)
@@ -106,7 +116,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
                             F.col(text_col).alias("text")).dropna()
         last = texts.select("pick").orderBy("pick").limit(probe).agg(F.max("pick")).first()[0]
         # Measured where the rows are; the driver gets one number per bit.
-        signs = F.pandas_udf(lambda text: pd.Series([(margins(t, weights) > 0).tolist() for t in text]),
+        signs = F.pandas_udf(lambda text: pd.Series([(margins(text_grams(t), weights) > 0).tolist() for t in text]),
                              "array<boolean>")
         rows = texts.where(F.col("pick") <= last).select("lang", signs("text").alias("signs")).limit(probe).collect()
         for row in rows:
@@ -131,10 +141,8 @@ def predict(text: Column, model: LanguageModel, clear: float = 0.6) -> Column:
             if not model.languages or not has_letter(text):
                 rows.append((UNKNOWN, 0.0, True))
                 continue
-            losses = decode(margins(text, model.weights), model.codes, model.trust)
-            shares = np.exp(losses.min() - losses)
-            score = float(1 / shares.sum())
-            rows.append((model.languages[losses.argmin()], score, score < clear))
+            language, score = nearest_language(text_grams(text), model)
+            rows.append((model.languages[language], score, score < clear))
         return pd.DataFrame(rows, columns=["lang_pred", "score", "ambiguous"])
 
     return identify(text)
@@ -158,15 +166,19 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def in_some_language(text: str | None, model: LanguageModel, short: int = 50) -> bool:
-    """False for texts without a letter, and for those that look like noise rather than any language of the
-    model: on average, each of the longest n-grams is e times as likely in noise. `short` n-grams that favour
-    neither side are added, so a few odd words do not decide. A model without languages accepts every letter."""
+    """False for texts without a letter, and for those that look like noise rather than the language that the
+    codewords identify in them: on average, each of the longest n-grams is e times as likely in noise. `short`
+    n-grams that favour neither side are added, so a few odd words do not decide. A model without languages
+    accepts every letter."""
     if not has_letter(text):
         return False
+    if not model.languages:
+        return True
     data = letter_bytes(text)
-    slots = byte_grams(data, LONGEST, BITS)[LONGEST - 1 - len(data):]
-    counts = np.bincount(slots, minlength=1 << BITS)
-    return not model.languages or bool((model.likeness @ counts).max() > -(len(slots) + short))
+    slots = byte_grams(data, LONGEST, BITS)
+    language, _ = nearest_language(slots, model)
+    longest = slots[len(slots) - max(0, len(data) - LONGEST + 1):]
+    return bool(model.likeness[language, longest].sum() > -(len(longest) + short))
 
 
 def drop_unidentified(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",

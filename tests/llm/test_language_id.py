@@ -6,11 +6,13 @@ import base64
 import random
 import string
 import zlib
+from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riftlake.llm.language_id import codewords, drop_unidentified, identify_languages
+from riftlake.llm.language_id import codewords, drop_unidentified, identify_languages, in_some_language, train
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -66,3 +68,13 @@ def test_filter_drops_noise_and_keeps_every_clean_document(spark, data_root):
     kept = drop_unidentified(docs.unionByName(added, allowMissingColumns=True)).select("doc_id")
     assert kept.where("doc_id < 0").count() == 0
     assert kept.count() == docs.where("text rlike '[a-zA-Z]'").count()
+
+
+def test_filter_judges_a_text_by_the_language_that_is_identified(make_docs):
+    english, german = "the house is old and the tree is green", "das Haus ist alt und der Baum ist hoch"
+    model = train(labelled(make_docs, [english, german] * 20, ["en", "de"]))
+    assert in_some_language(english, model) and in_some_language(german, model)
+    # In this table every n-gram looks like noise in German and like neither in English.
+    table = np.repeat([[-99.0], [0.0]], model.likeness.shape[1], axis=1)
+    assert in_some_language(english, replace(model, likeness=table))
+    assert not in_some_language(german, replace(model, likeness=table))
