@@ -23,6 +23,7 @@ from riftlake.session import workspace
 BASE = np.uint64(0xD6E8FEB86659FD93)  # odd, so powers have an inverse modulo 2 ** 64
 COUNT_BITS = 18  # n-gram counts are kept in this many slots, as powers of two
 LOOKUP_COST = 20  # comparing a candidate on its whole set, in written keys
+DRAWN = 3  # members of a list that all others are compared with first, beside its smallest set
 SKETCH = 512  # bits that bound how much two sets differ
 MOST_SENT = 1_000_000  # ids sent to every executor at once; more are joined by shuffle
 SETS = "id long, size long, sum long, mix long, sketch array<long>, subsets int, keys array<long>"
@@ -214,14 +215,16 @@ def link_components(texts: DataFrame, sets: DataFrame, lists: DataFrame, similar
     """Components (`node`, `component`) of all links between sets in `lists` (`key`, `id`, `size`, `place`).
 
     A list of m similar sets holds m * m pairs, but m - 1 links join them. So each list first compares
-    its members with two of them only. Members that are still in different components after that
+    its members with a few of them only: its smallest set, and others drawn anew for every list, so that groups
+    in which many pairs fall short are still joined through some list. Members that are still in different components after that
     are compared pair by pair, which leaves no link out. Pairs that differ too much by their place in
     the list or by their sketches are never formed.
     """
     sketches = sets.select("id", "sketch")
     entry = F.struct("id", "size", "place")
-    firsts = (lists.groupBy("key").agg(F.min(entry).alias("first"), F.min_by(entry, F.xxhash64("id")).alias("second"))
-              .select("key", F.explode(F.array("first", "second")).alias("b")))
+    drawn = [F.min_by(entry, F.xxhash64("key", "id", F.lit(draw))) for draw in range(DRAWN)]
+    firsts = (lists.groupBy("key").agg(F.array_distinct(F.array(F.min(entry), *drawn)).alias("firsts"))
+              .select("key", F.explode("firsts").alias("b")))
     pairs = (lists.toDF("key", "a", "size_a", "place_a").join(firsts, "key")
              .select("a", "size_a", "place_a", F.col("b.id").alias("b"), F.col("b.size").alias("size_b"),
                      F.col("b.place").alias("place_b"))

@@ -8,8 +8,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from riftlake.llm.components import connected_components
+from riftlake.llm import ngram_jaccard
 from riftlake.llm.ngram_jaccard import Similarity, drop_near_duplicates, near_duplicates
+from riftlake.operators.components import connected_components
 
 
 def shingles(text, n):
@@ -85,3 +86,17 @@ def test_components_of_a_long_chain(spark, tmp_path):
         spark.createDataFrame([(500, 400)], "a long, b long"))
     got = {r["node"]: r["component"] for r in connected_components(edges, str(tmp_path / "work")).collect()}
     assert got == {**{i: 0 for i in range(201)}, 400: 400, 500: 400}
+
+
+def test_a_group_of_many_unlinked_pairs_is_joined_without_comparing_all(make_docs, tmp_path, monkeypatch):
+    """Every made-up copy has four words replaced, so copies are linked only where the replaced places are close."""
+    draw, words = random.Random(3), [f"w{number}" for number in range(120)]
+    texts = []
+    for copy in range(300):
+        place = draw.randrange(30)
+        texts.append(" ".join(words[:place] + [f"copy{copy}x{k}" for k in range(4)] + words[place + 4:]))
+    docs = make_docs(*texts)
+    monkeypatch.setattr(ngram_jaccard, "workspace", lambda spark, name: str(tmp_path / name))
+    check(docs, Similarity(5, 80))
+    left = docs.sparkSession.read.parquet(str(tmp_path / "near-duplicates/rest/close")).count()
+    assert left < len(texts)
