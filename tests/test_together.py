@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from riftlake import upkeep
-from riftlake.plans.influence import ladder_player_traits, player_influence
+from riftlake.plans.influence import ladder_player_traits, player_influence, write_victories
 from riftlake.plans.together import champion_compositions, items_bought_together
 from riftlake.streaming.play_sessions import PLAY_SESSIONS_SQL
 from tests.builders import documents_frame, match_document, participant, snapshot, snapshots_frame
@@ -94,6 +94,17 @@ def test_no_matches_no_influence(spark):
     assert player_influence(documents_frame(spark, [])).collect() == []
 
 
+def test_victories_hold_numbers_instead_of_long_ids(spark, scratch):
+    rosters = [[participant(puuid=p * 78, teamId=100 + 100 * (p in losers), win=p not in losers) for p in "abcd"]
+               for losers in ("cd", "bd")]
+    players, pairs = write_victories(_documents(spark, rosters), scratch)
+    assert dict(pairs.dtypes) == {"winner": "bigint", "loser": "bigint", "n": "bigint"}
+    names = {r["player"]: r["puuid"][0] for r in players.collect()}
+    assert len(names) == players.count() == 4
+    assert {(names[r["winner"]] + names[r["loser"]], r["n"]) for r in pairs.collect()} == {
+        ("ac", 1), ("ad", 2), ("bc", 1), ("bd", 1), ("ab", 1), ("cb", 1), ("cd", 1)}
+
+
 def test_traits_of_ladder_players(spark):
     kills = {"a": [1, 5, None], "b": [2], "c": [9, 4]}
     roster = [participant(puuid=p, kills=k, deaths=3, teamId=100) for p, values in kills.items() for k in values]
