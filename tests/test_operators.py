@@ -15,7 +15,7 @@ from riftlake.operators.dedup import (dedup_by_key, distinct_keys, greatest_firs
 from riftlake.operators.joins import anti_join_equi, anti_join_guarded, join_known_keys
 from riftlake.operators.sql import sql_over_view
 from riftlake.operators.stats import file_stats, partition_stats
-from riftlake.sources.tables import write_parquet_partitioned
+from riftlake.sources.tables import write_parquet_partitioned, write_table
 
 
 def test_distinct_keys_and_dedup(spark):
@@ -122,3 +122,11 @@ def test_work_folders_live_under_the_checkpoint_root_and_are_fresh(spark):
     root = checkpoint_root(spark)
     first, second = workspace(spark, "job"), workspace(spark, "job")
     assert first.startswith(f"{root}/riftlake/job-") and first != second
+
+
+def test_folders_per_id_are_shared_out_among_tasks(spark, scratch):
+    rows = spark.range(60).select(F.concat(F.lit("P"), "id").alias("puuid"), F.col("id").alias("games"))
+    write_table(rows, f"{scratch}/players", ["puuid"])
+    table = spark.read.parquet(f"{scratch}/players")
+    tasks = {path.rpartition("/part-")[2][:5] for path in table.inputFiles()}
+    assert len(tasks) > 1 and len(table.inputFiles()) == table.count() == 60
