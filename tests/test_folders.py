@@ -7,9 +7,9 @@ import os
 
 import pytest
 
-from riftlake import jobs
+from riftlake import jobs, schemas
 from riftlake.sources.tables import scan_table, write_table
-from tests.builders import snapshot, snapshots_frame
+from tests.builders import documents_frame, match_document, participant, snapshot, snapshots_frame
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +33,18 @@ def test_player_match_bridge_is_not_written_through_a_process_for_each_folder(sp
     assert len(files) == 80 and all(name.endswith(".parquet") for name in files)
 
 
+def test_match_table_is_not_written_through_a_process_for_each_folder(spark, scratch):
+    rows = [match_document(f"BR1_{n}", "2026-04-01", [participant(participantId=1, kills=n)], []) for n in range(40)]
+    documents_frame(spark, rows).write.parquet(f"{scratch}/match_details.parquet")
+    matches = jobs.silver_match_detail(spark, scratch, f"{scratch}/lake")
+    assert matches.columns == list(schemas.SILVER_MATCH_FLAT)
+    assert {(r["match"], r["gameId"]) for r in matches.collect()} == {(f"BR1_{n}", n) for n in range(40)}
+    files = data_files(f"{scratch}/lake")
+    assert len(files) == 40 and all(name.endswith(".parquet") for name in files)
+    table = spark.read.parquet(f"{scratch}/lake/silver/match/detail")
+    assert sorted(r[0] for r in table.selectExpr("participants[0].kills").collect()) == list(range(40))
+
+
 def test_any_id_comes_back_from_the_name_of_its_folder(spark, scratch):
     # Made-up ids with all that needs care in names of folders.
     ids = ["a/b", "a=b", "50%", "%41", "é ü", "a+b", " x ", "007", "", None, "__x", ".y", "[z]^{}", "tab\t", "'\"#?*:\\"]
