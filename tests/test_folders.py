@@ -33,6 +33,13 @@ def test_player_match_bridge_is_not_written_through_a_process_for_each_folder(sp
     assert len(files) == 80 and all(name.endswith(".parquet") for name in files)
 
 
+def test_flat_history_is_not_written_through_a_process_for_each_folder(spark, players, scratch):
+    history = jobs.summoner_flat_history(spark, players, scratch)
+    assert history.count() == 80 and history.where("puuid = 'P7' AND name = 'Player'").count() == 2
+    files = data_files(scratch)
+    assert len(files) == 80 and all(name.endswith(".parquet") for name in files)
+
+
 def test_match_table_is_not_written_through_a_process_for_each_folder(spark, scratch):
     rows = [match_document(f"BR1_{n}", "2026-04-01", [participant(participantId=1, kills=n)], []) for n in range(40)]
     documents_frame(spark, rows).write.parquet(f"{scratch}/match_details.parquet")
