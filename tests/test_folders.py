@@ -52,6 +52,18 @@ def test_match_table_is_not_written_through_a_process_for_each_folder(spark, scr
     assert sorted(r[0] for r in table.selectExpr("participants[0].kills").collect()) == list(range(40))
 
 
+def test_mastery_table_is_not_written_through_a_process_for_each_folder(spark, scratch):
+    day = dt.date(2026, 4, 1)
+    rows = [(f"SP{n}", f"P{n}", champion, 1, 10, 0, True, 0, day) for n in range(50) for champion in (1, 2)]  # made up
+    spark.createDataFrame(rows, schemas.CHAMPION_MASTERY).write.parquet(f"{scratch}/champion_mastery.parquet")
+    snapshots_frame(spark, [snapshot(f"P{n}", "2026-03-01") for n in range(40)]).write.parquet(
+        f"{scratch}/summoner_snapshots.parquet")
+    mastery = jobs.silver_mastery(spark, scratch, f"{scratch}/lake")
+    assert {tuple(r) for r in mastery.collect()} == {(*row, row[0]) for row in rows[:80]}
+    files = data_files(f"{scratch}/lake")
+    assert len(files) == 40 and all(name.endswith(".parquet") for name in files)
+
+
 def test_any_id_comes_back_from_the_name_of_its_folder(spark, scratch):
     # Made-up ids with all that needs care in names of folders.
     ids = ["a/b", "a=b", "50%", "%41", "é ü", "a+b", " x ", "007", "", None, "__x", ".y", "[z]^{}", "tab\t", "'\"#?*:\\"]
