@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from riftlake import jobs, schemas
@@ -26,6 +27,13 @@ def data_files(folder):
     return [name for path, _, names in os.walk(folder) if "=" in path for name in names]
 
 
+def dictionaries(folder):
+    """For each file in the folders of partitions: its rows, and whether any of its columns has a dictionary."""
+    for path, _, names in os.walk(folder):
+        for data in (pq.read_metadata(f"{path}/{name}") for name in names if "=" in path):
+            yield data.num_rows, any(data.row_group(0).column(n).has_dictionary_page for n in range(data.num_columns))
+
+
 def test_player_match_bridge_is_not_written_through_a_process_for_each_folder(spark, players, scratch):
     bridge = jobs.silver_summoner_matches(spark, players, scratch)
     assert bridge.count() == 80
@@ -40,6 +48,23 @@ def test_flat_history_is_not_written_through_a_process_for_each_folder(spark, pl
     assert len(files) == 80 and all(name.endswith(".parquet") for name in files)
 
 
+def test_flat_history_has_dictionaries_only_where_a_file_has_many_rows(spark, scratch):
+    rows = [snapshot("P1", "2026-03-01") for _ in range(500)] + [snapshot("P2", "2026-03-01")]  # made up
+    snapshots_frame(spark, rows).write.parquet(f"{scratch}/summoner_snapshots.parquet")
+    history = jobs.summoner_flat_history(spark, scratch, f"{scratch}/lake")
+    assert {tuple(r) for r in history.groupBy("puuid").count().collect()} == {("P1", 500), ("P2", 1)}
+    assert sorted(dictionaries(f"{scratch}/lake")) == [(1, False), (500, True)]
+
+
+def test_files_of_old_loads_may_lack_columns_or_have_narrower_types(spark, scratch):
+    path, layout = f"{scratch}/t", ("id",)
+    write_table(spark.createDataFrame([("a", 1)], "id string, n int"), path, layout)
+    new = spark.createDataFrame([("a", 2, "x"), ("b", 3, None)], "id string, n long, note string")
+    write_table(new, path, layout, mode="append")
+    assert set(scan_table(spark, path, schema=new.schema, partition_by=layout).collect()) == {
+        ("a", 1, None), ("a", 2, "x"), ("b", 3, None)}
+
+
 def test_match_table_is_not_written_through_a_process_for_each_folder(spark, scratch):
     rows = [match_document(f"BR1_{n}", "2026-04-01", [participant(participantId=1, kills=n)], []) for n in range(40)]
     documents_frame(spark, rows).write.parquet(f"{scratch}/match_details.parquet")
