@@ -75,6 +75,7 @@ def test_match_table_is_not_written_through_a_process_for_each_folder(spark, scr
     assert len(files) == 40 and all(name.endswith(".parquet") for name in files)
     table = spark.read.parquet(f"{scratch}/lake/silver/match/detail")
     assert sorted(r[0] for r in table.selectExpr("participants[0].kills").collect()) == list(range(40))
+    assert set(dictionaries(f"{scratch}/lake")) == {(1, False)}
 
 
 def test_mastery_table_is_not_written_through_a_process_for_each_folder(spark, scratch):
